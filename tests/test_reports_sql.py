@@ -1,17 +1,24 @@
-"""Every report equals its reference SQL evaluated by DuckDB over the same tables."""
+"""Every report and Parquet-input job equals its reference SQL evaluated by DuckDB over the
+same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from cartwright.plans import reference_sql, reports
+from cartwright.plans import exports, loads, reference_sql, reports
 from tests.compare import assert_same_rows, duck
 
-REPORTS = {name: getattr(reports, f"run_{name}") for name in reference_sql.names()}
+
+def _runner(name: str):
+    for module in (reports, exports, loads):
+        fn = getattr(module, f"run_{name}", None)
+        if fn is not None:
+            return fn
+    raise LookupError(name)
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_sql(spark, data_dir, scale, name):
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_matches_sql(spark, data_dir, scale, name):
     folder = f"{data_dir}/{scale}"
-    assert_same_rows(REPORTS[name](spark, folder), duck(folder), reference_sql.load(name))
+    assert_same_rows(_runner(name)(spark, folder), duck(folder), reference_sql.load(name))
