@@ -80,9 +80,9 @@ def year_bounds(year: int) -> tuple[datetime, datetime]:
 
 # Order-date text layouts of the order feed, read as UTC: `yyyy-MM-dd HH:mm:ss[.f]` and
 # `yyyy-MM-ddTHH:mm:ssZ`.
-_SPACE_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
-_ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
-_EPOCH_MILLIS = r"^\d{1,15}$"
+_SPACE_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\z"
+_ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+_EPOCH_MILLIS = r"^\d{1,15}\z"
 
 
 def _from_layout(text: Column, layout: str) -> Column:

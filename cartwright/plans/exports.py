@@ -227,32 +227,32 @@ def _pattern_layout(sep_fields: list[tuple[str, T.DataType, str]], pattern: str,
 
 # `category|max_price`, price with two decimals.
 MAX_PRICE_LINES = _pattern_layout(
-    [("product_category_id", L, ""), ("max_price", D, "")], r"^([^|]*)\|([^|]*)$",
+    [("product_category_id", L, ""), ("max_price", D, "")], r"^([^|]*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", money_text("max_price")])))
 
 # `category|name|price|rank`; the name may itself contain `|`.
 PRICIEST_LINES = _pattern_layout(
     [("product_category_id", L, ""), ("product_name", S, ""), ("product_price", D, ""), ("rank", I, "")],
-    r"^([^|]*)\|(.*)\|([^|]*)\|([^|]*)$",
+    r"^([^|]*)\|(.*)\|([^|]*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", "product_name",
                                                         money_text("product_price"), "rank"])))
 
 # `category|name|price`.
 TOP_PRICED_LINES = _pattern_layout(
     [("product_category_id", L, ""), ("product_name", S, ""), ("product_price", D, "")],
-    r"^([^|]*)\|(.*)\|([^|]*)$",
+    r"^([^|]*)\|(.*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", "product_name",
                                                         money_text("product_price")])))
 
 # `product_id:revenue`.
 REVENUE_LINES = _pattern_layout(
-    [("product_id", L, ""), ("revenue", D, "")], r"^([^:]*):(.*)$",
+    [("product_id", L, ""), ("revenue", D, "")], r"^([^:]*):(.*)\z",
     lambda df: df.withColumn("value", join_fields(":", ["product_id", money_text("revenue")])))
 
 # `fname<TAB>lname:city`.
 NAMED_LIKE_LINES = _pattern_layout(
     [("customer_fname", S, ""), ("customer_lname", S, ""), ("customer_city", S, "")],
-    r"^([^\t]*)\t([^:]*):(.*)$",
+    r"^([^\t]*)\t([^:]*):(.*)\z",
     lambda df: df.withColumn("value", F.concat(F.coalesce("customer_fname", F.lit("")), F.lit("\t"),
                                                join_fields(":", ["customer_lname", "customer_city"]))))
 

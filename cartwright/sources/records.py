@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cartwright.functions.lines import _regex_literal
 from cartwright.schemas import CUSTOMERS
 
-_WHOLE_NUMBER = r"^-?[0-9]+$"
+_WHOLE_NUMBER = r"^-?[0-9]+\z"
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
 
@@ -37,7 +37,7 @@ def parse_delimited_records(lines: DataFrame, schema: T.StructType, sep: str = "
     otherwise kept as is. ``rejects`` holds the other lines unchanged, blank lines included.
     """
     n = len(schema.fields)
-    line = F.regexp_replace(F.col(line_col), r"\r$", "")
+    line = F.regexp_replace(F.col(line_col), r"\r\z", "")
     fields = F.split(line, _regex_literal(sep), -1)
     parts = [fields.getItem(i) for i in range(n)]
     checks = [F.size(fields) == n]
