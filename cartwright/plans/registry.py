@@ -20,26 +20,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.plans.exports import JOBS, run_job
-from cartwright.plans.io import Input, Output
+from cartwright.plans.io import INPUT_FORMATS, Input
 from cartwright.session import scratch_path
 
 
 def parse_input(spec: str | Input, default: Input | None = None) -> Input:
-    """``path[:format[:sep]]``; format and separator default to the job's usual input."""
+    """``path[:format[:sep]]``; format and separator default to the job's usual input.
+
+    The format is recognised from the right, so paths may themselves hold colons
+    (``hdfs://namenode:8020/shop/orders:csv``). Separators may be named: tab, pipe, comma, colon.
+    """
     if isinstance(spec, Input):
         return spec
-    path, _, rest = spec.partition(":") if "://" not in spec else _split_uri(spec)
-    fmt, _, sep = rest.partition(":")
+    parts = spec.split(":")
+    path, fmt, sep = spec, None, None
+    if len(parts) >= 2 and parts[-1] in INPUT_FORMATS:
+        path, fmt = ":".join(parts[:-1]), parts[-1]
+    elif len(parts) >= 3 and parts[-2] in INPUT_FORMATS:
+        path, fmt, sep = ":".join(parts[:-2]), parts[-2], parts[-1]
     base = default or Input(path)
     return Input(path, fmt or base.format, _unescape(sep) if sep else base.sep, base.header, base.row_tag)
 
 
-def _split_uri(spec: str) -> tuple[str, str, str]:
-    scheme, _, rest = spec.partition("://")
-    path, sep, tail = rest.partition(":")
-    return f"{scheme}://{path}", sep, tail
-
-
 def _unescape(sep: str) -> str:
     return {"\\t": "\t", "tab": "\t", "pipe": "|", "comma": ",", "colon": ":"}.get(sep, sep)
 
