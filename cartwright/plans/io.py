@@ -117,7 +117,10 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
     if out.single_file:
         df = df.repartition(1).sortWithinPartitions(*order_by)
     elif order_by:
-        df = df.orderBy(*order_by)
+        # Rows with equal sort keys may come in any order, so a hash of the whole row breaks
+        # ties: the range partitioner can then split a hot key (a city holding a third of all
+        # customers) over several tasks instead of sending it to one.
+        df = df.orderBy(*order_by, F.xxhash64(*[F.col(c) for c in df.columns]))
     if fmt == "text":
         df = df.select("value")
     comp = out.compression

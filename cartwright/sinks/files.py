@@ -94,13 +94,19 @@ def write_sequence_file(pairs: DataFrame, path: str) -> None:
     cross into Python. The writer has no save mode, so ``path`` must not exist yet.
     """
     key, value = pairs.columns[:2]
-    (pairs.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd
-     .map(tuple).saveAsSequenceFile(path))
+    pairs = pairs.select(F.col(key).cast("string"), F.col(value).cast("string"))
+    # Python work is the slow part here: when the input has fewer partitions than the cluster
+    # has cores (a few large row groups, say), spread the rows out before they cross over.
+    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
+    if pairs.rdd.getNumPartitions() < parallelism:
+        pairs = pairs.repartition(parallelism)
+    pairs.rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, names: Sequence[str] = ("key", "value")) -> DataFrame:
     """A Text/Text SequenceFile as a two-column DataFrame."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text",
+                                          minSplits=spark.sparkContext.defaultParallelism)
     return spark.createDataFrame(rdd, f"{names[0]} string, {names[1]} string")
 
 
