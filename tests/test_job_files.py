@@ -156,6 +156,10 @@ def test_catalog_table_jobs_fail_when_the_table_exists(spark, scratch):
     table = f"customer_m_{uuid.uuid4().hex[:8]}"
     out = run(spark, "customers_per_state", {"customers": Input(src, "csv", sep="|")}, table)
     assert [tuple(r) for r in out.collect()] == [("TX", 1)]
+    location = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location"][0]
+    files = [p for p in parts(location.removeprefix("file:")) if p.endswith(".parquet")]
+    assert files and all(".gz." in p and pq.ParquetFile(p).metadata.row_group(0).column(0).compression == "GZIP"
+                         for p in files)
     with pytest.raises(Exception):
         run(spark, "customers_per_state", {"customers": Input(src, "csv", sep="|")}, table)
 
