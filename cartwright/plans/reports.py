@@ -27,7 +27,9 @@ from cartwright.operators.aggregates import copies_of, count_by, order_totals, r
 from cartwright.operators.joins import unknown_reference, unmatched
 from cartwright.operators.ranking import dense_rank_top, top_k
 from cartwright.schemas import MONEY
-from cartwright.sources.feed import with_order_ts
+from cartwright.schemas import CUSTOMERS
+from cartwright.sources.feed import parse_order_feed, with_order_ts
+from cartwright.sources.records import parse_customer_lines, reject_reason
 from cartwright.sources.files import read_tables
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
@@ -230,6 +232,21 @@ def repeated_feed_records(feed: DataFrame) -> DataFrame:
     return copies_of(feed, ["order_id", "order_date", "order_customer_id", "order_status", "received_at"])
 
 
+def customer_line_rejects(lines: DataFrame) -> DataFrame:
+    """Customer export lines that are not customer records, unchanged, with the reason."""
+    _, rejects = parse_customer_lines(lines)
+    return rejects.select("value", reject_reason("value", len(CUSTOMERS.fields)).alias("reason"))
+
+
+def feed_date_rejects(feed: DataFrame) -> DataFrame:
+    """Feed records whose order date cannot be read, unchanged, with the reason: ``missing``
+    (null), ``empty`` or ``unreadable``."""
+    _, rejects = parse_order_feed(feed)
+    reason = (F.when(F.col("order_date").isNull(), F.lit("missing"))
+              .when(F.col("order_date") == "", F.lit("empty")).otherwise(F.lit("unreadable")))
+    return rejects.select(*rejects.columns, reason.alias("reason"))
+
+
 # --- the order feed ------------------------------------------------------------------------------
 
 def latest_order_status(feed: DataFrame) -> DataFrame:
@@ -382,3 +399,11 @@ def run_late_order_records(spark: SparkSession, tables: str, hours: int = 24) ->
 
 def run_product_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return product_revenue(*read_tables(spark, tables, "order_items", "products"))
+
+
+def run_customer_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    return customer_line_rejects(*read_tables(spark, tables, "customer_lines"))
+
+
+def run_feed_date_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_date_rejects(*read_tables(spark, tables, "order_details"))

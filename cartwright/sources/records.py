@@ -56,6 +56,16 @@ def parse_delimited_records(lines: DataFrame, schema: T.StructType, sep: str = "
     return records, rejects
 
 
+def reject_reason(line_col: str, n: int, sep: str = "\t") -> Column:
+    """Why a line is not a record of ``n`` fields: ``blank``, ``field_count`` or ``bad_id``
+    (evaluate on rejected lines only)."""
+    line = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    fields = F.split(line, _regex_literal(sep), -1)
+    return (F.when(line == "", F.lit("blank"))
+            .when(F.size(fields) != n, F.lit("field_count"))
+            .otherwise(F.lit("bad_id")))
+
+
 def parse_customer_lines(lines: DataFrame, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
     """Customer export lines (nine fields in table order) to typed customer rows and rejects."""
     return parse_delimited_records(lines, CUSTOMERS, sep)
