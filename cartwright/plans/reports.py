@@ -173,12 +173,12 @@ def product_quantity_sold(items: DataFrame) -> DataFrame:
 
 
 def product_buyers(items: DataFrame, orders: DataFrame) -> DataFrame:
-    # Distinct (order, product) pairs first: repeated lines and multi-line orders collapse
-    # before the join, and count_distinct then runs as two partial aggregations.
-    pairs = (items.where(F.col("order_item_product_id").isNotNull())
-             .select(F.col("order_item_order_id").alias("order_id"),
-                     F.col("order_item_product_id").alias("product_id")).distinct())
-    return (pairs.join(orders.select("order_id", "order_customer_id"), "order_id")
+    # Join on the order id (the shuffle the join needs anyway), then count distinct customers:
+    # Spark dedupes (product, customer) pairs map-side and shuffles them on both columns, so
+    # a best-selling product is spread over many tasks before its final count.
+    lines = items.where(F.col("order_item_product_id").isNotNull()).select(
+        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"))
+    return (lines.join(orders.select("order_id", "order_customer_id"), "order_id")
             .groupBy("product_id").agg(F.count_distinct("order_customer_id").alias("buyers")))
 
 
