@@ -130,3 +130,26 @@ def test_orders_as_lines(spark):
     assert lines[7] == "8|2014-03-10 00:00:00||COMPLETE"
     assert lines[10] == "11|2014-02-28 23:59:59|6|"
     assert utc("2014-03-01 00:00:00")
+
+
+def test_sql_and_dataframe_rankings_agree(spark, data_dir):
+    import uuid
+
+    from cartwright.sources.files import read_tables
+
+    products_df, = read_tables(spark, f"{data_dir}/odd", "products")
+    view = f"products_{uuid.uuid4().hex[:8]}"
+    products_df.createOrReplaceTempView(view)
+    by_sql = exports.top_priced_per_category_sql(spark, view, 3)
+    by_frame = exports.top_priced_per_category(products_df, 3, with_rank=True)
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_frame.collect()), key=repr)
+
+
+def test_top_k_is_the_head_of_the_full_revenue_list(spark, data_dir):
+    from cartwright.sources.files import read_tables
+
+    items, prods = read_tables(spark, f"{data_dir}/sf0.01", "order_items", "products")
+    full = reports.product_revenue(items, prods).collect()
+    full.sort(key=lambda r: (r.revenue is None, -(r.revenue or 0), r.product_id))
+    top = [tuple(r) for r in reports.top_products_by_revenue(items, prods, 10).collect()]
+    assert top == [tuple(r) for r in full[:10]]
