@@ -80,29 +80,22 @@ def year_bounds(year: int) -> tuple[datetime, datetime]:
 
 # Order-date text layouts of the order feed, read as UTC: `yyyy-MM-dd HH:mm:ss[.f]` and
 # `yyyy-MM-ddTHH:mm:ssZ`.
-_SPACE_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\z"
-_ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
+_SPACE_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+_ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 _EPOCH_MILLIS = r"^\d{1,15}\z"
 
 
-def _from_layout(text: Column, layout: str) -> Column:
-    part = [F.regexp_extract(text, layout, i) for i in range(1, 7)]
-    return F.try_make_timestamp(
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-        part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-
-
 def parse_text_timestamp(text: Column | str) -> Column:
     """A UTC instant from ``yyyy-MM-dd HH:mm:ss[.f]`` or ``yyyy-MM-ddTHH:mm:ssZ`` text.
 
     Anything else (epoch digits, empty text, impossible dates such as ``0000-00-00``, null)
-    gives null.
+    gives null. The text is first matched against the exact layout, then parsed with an explicit
+    UTC offset, so the result does not depend on the session time zone.
     """
     t = _col(text)
-    return (F.when(t.rlike(_SPACE_LAYOUT), _from_layout(t, _SPACE_LAYOUT))
-            .when(t.rlike(_ISO_LAYOUT), _from_layout(t, _ISO_LAYOUT)))
+    return (F.when(t.rlike(_SPACE_LAYOUT),
+                   F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")))
+            .when(t.rlike(_ISO_LAYOUT), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))))
 
 
 def parse_feed_timestamp(text: Column | str) -> Column:
