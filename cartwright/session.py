@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Start shuffles with many partitions and let adaptive execution merge them towards this
+    # size; set spark.sql.shuffle.partitions to about (largest shuffle bytes / 256 MiB).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
 }
 
