@@ -35,13 +35,19 @@ def build_session(app_name: str = "cartwright", master: str | None = None,
     return builder.getOrCreate()
 
 
+SCRATCH_CONF = "cartwright.scratch.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Raises if the
-    cluster names none, rather than falling back to a folder only one machine can see.
+    Read from the session setting ``cartwright.scratch.dir`` when a job wants its scratch output
+    in a folder of its own, else from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory). Raises if neither names a folder, rather than falling back to a folder only one
+    machine can see.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = (spark.conf.get(SCRATCH_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return base.rstrip("/")

@@ -34,8 +34,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine: a local checkpoint folder stands in for the cluster's shared one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.conf.set("cartwright.scratch.dir", f"{scratch}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
