@@ -225,10 +225,12 @@ def unchanged(df: DataFrame) -> DataFrame:
 
 # --- line layouts ---------------------------------------------------------------------------------
 
-def _pattern_layout(sep_fields: list[tuple[str, T.DataType, str]], pattern: str, fmt) -> LineLayout:
+def _pattern_layout(fields: list[tuple[str, T.DataType]], pattern: str, fmt) -> LineLayout:
+    """Lines made by ``fmt``; read back with one regular-expression group per field (an empty
+    group is null)."""
     def parse(raw: DataFrame) -> DataFrame:
         cols = []
-        for i, (name, dtype, _) in enumerate(sep_fields, start=1):
+        for i, (name, dtype) in enumerate(fields, start=1):
             part = F.nullif(F.regexp_extract("value", pattern, i), F.lit(""))
             cols.append((part if isinstance(dtype, T.StringType) else part.try_cast(dtype)).alias(name))
         return raw.select(*cols)
@@ -237,31 +239,31 @@ def _pattern_layout(sep_fields: list[tuple[str, T.DataType, str]], pattern: str,
 
 # `category|max_price`, price with two decimals.
 MAX_PRICE_LINES = _pattern_layout(
-    [("product_category_id", L, ""), ("max_price", D, "")], r"^([^|]*)\|([^|]*)\z",
+    [("product_category_id", L), ("max_price", D)], r"^([^|]*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", money_text("max_price")])))
 
 # `category|name|price|rank`; the name may itself contain `|`.
 PRICIEST_LINES = _pattern_layout(
-    [("product_category_id", L, ""), ("product_name", S, ""), ("product_price", D, ""), ("rank", I, "")],
+    [("product_category_id", L), ("product_name", S), ("product_price", D), ("rank", I)],
     r"^([^|]*)\|(.*)\|([^|]*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", "product_name",
                                                         money_text("product_price"), "rank"])))
 
 # `category|name|price`.
 TOP_PRICED_LINES = _pattern_layout(
-    [("product_category_id", L, ""), ("product_name", S, ""), ("product_price", D, "")],
+    [("product_category_id", L), ("product_name", S), ("product_price", D)],
     r"^([^|]*)\|(.*)\|([^|]*)\z",
     lambda df: df.withColumn("value", join_fields("|", ["product_category_id", "product_name",
                                                         money_text("product_price")])))
 
 # `product_id:revenue`.
 REVENUE_LINES = _pattern_layout(
-    [("product_id", L, ""), ("revenue", D, "")], r"^([^:]*):(.*)\z",
+    [("product_id", L), ("revenue", D)], r"^([^:]*):(.*)\z",
     lambda df: df.withColumn("value", join_fields(":", ["product_id", money_text("revenue")])))
 
 # `fname<TAB>lname:city`.
 NAMED_LIKE_LINES = _pattern_layout(
-    [("customer_fname", S, ""), ("customer_lname", S, ""), ("customer_city", S, "")],
+    [("customer_fname", S), ("customer_lname", S), ("customer_city", S)],
     r"^([^\t]*)\t([^:]*):(.*)\z",
     lambda df: df.withColumn("value", F.concat(F.coalesce("customer_fname", F.lit("")), F.lit("\t"),
                                                join_fields(":", ["customer_lname", "customer_city"]))))
@@ -272,14 +274,13 @@ ORDER_LINES = LineLayout(format=lambda df: df, parse=lambda raw: raw)
 
 # --- the jobs -------------------------------------------------------------------------------------
 
-CUSTOMER_RESULT = CUSTOMERS
 FIRST_NAMES = _schema(("customer_id", L), ("customer_fname", S), ("count", L))
 HIGH_VALUE = _schema(("fname", S), ("lname", S), ("city", S), ("price", D))
 CITY_COUNTS = _schema(("customer_city", S), ("count", L))
 
 
-def _tsv_lines(path_key: str = "customers") -> dict[str, Input]:
-    return {path_key: Input("", "lines", sep="\t")}
+def _tsv_lines() -> dict[str, Input]:
+    return {"customers": Input("", "lines", sep="\t")}
 
 
 JOBS: dict[str, Job] = {}
@@ -320,17 +321,17 @@ MAX_PRICE_PER_CATEGORY = _job(
 
 CITY_CUSTOMERS_AVRO = _job(
     "city_customers_avro", "Customers of one city from a tab-separated export to deflate Avro.",
-    ["customers"], lambda c, city="Caguas": customers_in_city(c, city), CUSTOMER_RESULT,
+    ["customers"], lambda c, city="Caguas": customers_in_city(c, city), CUSTOMERS,
     Output("", "avro", compression="deflate"), inputs=_tsv_lines())
 
 CITY_CUSTOMERS_JSON = _job(
     "city_customers_json", "Customers of one city from a tab-separated export to JSON lines.",
-    ["customers"], lambda c, city="Brownsville": customers_in_city(c, city), CUSTOMER_RESULT,
+    ["customers"], lambda c, city="Brownsville": customers_in_city(c, city), CUSTOMERS,
     Output("", "json"), inputs=_tsv_lines())
 
 CITY_CUSTOMERS_DEFAULT_FORMAT = _job(
     "city_customers_default_format", "Customers of one city from a tab-separated export to the session's default format.",
-    ["customers"], lambda c, city="Brownsville": customers_in_city(c, city), CUSTOMER_RESULT,
+    ["customers"], lambda c, city="Brownsville": customers_in_city(c, city), CUSTOMERS,
     Output("", "default"), inputs=_tsv_lines())
 
 LEADING_FIELDS_EXPORT = _job(
