@@ -127,6 +127,10 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists", file_forma
     spark = df.sparkSession
     writer = df.write.mode(mode)
     if table_provider(spark) == "hive":
+        if partition_by:
+            # Hive writes partitions from the data's values only with dynamic partitioning on.
+            spark.conf.set("hive.exec.dynamic.partition", "true")
+            spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
         writer = writer.format("hive").option("fileFormat", file_format)
         if compression:
             writer = writer.option("compression", compression)

@@ -14,8 +14,8 @@ def key_bounds(spark: SparkSession, url: str, table: str, column: str,
                properties: dict[str, str]) -> tuple[int, int]:
     """Smallest and largest value of ``column``, computed by the database."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=properties).first()
-    lo, hi = row["lo" if "lo" in row else "LO"], row["hi" if "hi" in row else "HI"]
+    # Databases differ in the case of returned column names, so read the two values by position.
+    lo, hi = spark.read.jdbc(url, query, properties=properties).first()[:2]
     return (0, 0) if lo is None else (int(lo), int(hi))
 
 
