@@ -54,6 +54,7 @@ def customer_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
 # --- revenue -----------------------------------------------------------------------------------
 
 def revenue_per_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and number of order lines per product category, over lines of known products."""
     per_product = revenue_by_product(items).join(
         products.select("product_id", "product_category_id"), "product_id")
     return (per_product.groupBy("product_category_id")
@@ -63,6 +64,7 @@ def revenue_per_category(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_per_department(items: DataFrame, products: DataFrame, categories: DataFrame,
                            departments: DataFrame) -> DataFrame:
+    """Revenue per department, following lines to products, categories and departments (all inner)."""
     per_category = revenue_per_category(items, products).where(F.col("product_category_id").isNotNull())
     # Categories and departments are fixed-size reference tables, safe to broadcast.
     cats = F.broadcast(categories.select(F.col("category_id").alias("product_category_id"),
@@ -74,12 +76,14 @@ def revenue_per_department(items: DataFrame, products: DataFrame, categories: Da
 
 
 def monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue and number of orders with lines per UTC month of the order date."""
     return (_joined_order_totals(items, orders, "order_date")
             .groupBy(utc_month("order_date").alias("month"))
             .agg(money_sum("total").alias("revenue"), F.count(F.lit(1)).alias("order_count")))
 
 
 def daily_product_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue per UTC order day and product id, ordered by day, then revenue descending."""
     days = orders.select(F.col("order_id").alias("order_item_order_id"), utc_date("order_date").alias("order_date"))
     return (items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal")
             .join(days, "order_item_order_id")
@@ -101,6 +105,7 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
 
 
 def top_products_per_category_by_revenue(items: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
+    """Per category, the products at the top ``n`` distinct revenues (dense rank, ties kept)."""
     ranked = revenue_by_product(items).join(products.select("product_id", "product_category_id"), "product_id")
     return (dense_rank_top(ranked, ["product_category_id"], "revenue", n)
             .select("product_category_id", "product_id", "revenue", "rank"))
@@ -109,19 +114,23 @@ def top_products_per_category_by_revenue(items: DataFrame, products: DataFrame,
 # --- orders and customers ----------------------------------------------------------------------
 
 def orders_per_status(orders: DataFrame) -> DataFrame:
+    """Orders per status value exactly as stored (null its own group)."""
     return count_by(orders, "order_status")
 
 
 def monthly_orders_per_status(orders: DataFrame) -> DataFrame:
+    """Orders per UTC month and status value."""
     return count_by(orders.select(utc_month("order_date").alias("month"), "order_status"),
                     "month", "order_status")
 
 
 def customers_per_city(customers: DataFrame) -> DataFrame:
+    """Customers per city value exactly as stored."""
     return count_by(customers, "customer_city")
 
 
 def distinct_customers_per_month(orders: DataFrame) -> DataFrame:
+    """Distinct ordering customer ids per UTC month (known or not, any status)."""
     return (orders.groupBy(utc_month("order_date").alias("month"))
             .agg(F.count_distinct("order_customer_id").alias("customers")))
 
@@ -134,6 +143,7 @@ def approx_distinct_customers_per_month(orders: DataFrame, rsd: float = 0.01) ->
 
 
 def monthly_orders_per_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders of known customers per UTC month and customer state; orders are counted per customer and month before customers are attached."""
     per_customer = (orders.where(F.col("order_customer_id").isNotNull())
                     .groupBy(F.col("order_customer_id").alias("customer_id"), utc_month("order_date").alias("month"))
                     .agg(F.count(F.lit(1)).alias("n")))
@@ -142,6 +152,7 @@ def monthly_orders_per_state(orders: DataFrame, customers: DataFrame) -> DataFra
 
 
 def top_customers_by_spend(items: DataFrame, orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known customers with the largest spend; null spend last, ties by smaller id."""
     spend = customer_spend(items, orders).withColumnRenamed("order_customer_id", "customer_id")
     named = spend.join(customers.select("customer_id", "customer_fname", "customer_lname"), "customer_id")
     return top_k(named.select("customer_id", "customer_fname", "customer_lname", "spend"),
@@ -149,6 +160,7 @@ def top_customers_by_spend(items: DataFrame, orders: DataFrame, customers: DataF
 
 
 def top_customers_per_state(items: DataFrame, orders: DataFrame, customers: DataFrame, n: int = 3) -> DataFrame:
+    """Per state, the customers at the top ``n`` distinct spends (dense rank, ties kept)."""
     spend = customer_spend(items, orders).withColumnRenamed("order_customer_id", "customer_id")
     placed = spend.join(customers.select("customer_id", "customer_state"), "customer_id")
     return (dense_rank_top(placed, ["customer_state"], "spend", n)
@@ -156,23 +168,27 @@ def top_customers_per_state(items: DataFrame, orders: DataFrame, customers: Data
 
 
 def order_totals_report(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order with lines, with its line count and exact total."""
     return (_joined_order_totals(items, orders, "order_date", "order_customer_id", "order_status")
             .select(*ORDER_COLUMNS, "item_count", "total"))
 
 
 def max_order_per_customer(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer id's largest single order total."""
     return (_joined_order_totals(items, orders, "order_customer_id")
             .where(F.col("order_customer_id").isNotNull())
             .groupBy("order_customer_id").agg(F.max("total").cast(MONEY).alias("max_order_total")))
 
 
 def product_quantity_sold(items: DataFrame) -> DataFrame:
+    """Units sold per product id (known or not)."""
     return (items.where(F.col("order_item_product_id").isNotNull())
             .groupBy(F.col("order_item_product_id").alias("product_id"))
             .agg(F.sum("order_item_quantity").cast("long").alias("quantity")))
 
 
 def product_buyers(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct customers who bought each product id."""
     # Join on the order id (the shuffle the join needs anyway), then count distinct customers:
     # Spark dedupes (product, customer) pairs map-side and shuffles them on both columns, so
     # a best-selling product is spread over many tasks before its final count.
@@ -183,6 +199,7 @@ def product_buyers(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def preview_orders(orders: DataFrame, rows: int = 20) -> DataFrame:
+    """A bounded preview: the ``rows`` orders with the smallest ids."""
     return top_k(orders.select(*ORDER_COLUMNS), [F.col("order_id").asc()], rows)
 
 
@@ -196,39 +213,48 @@ def orders_to_lines(orders: DataFrame, sep: str = "|", null_token: str = "") ->
 # --- reference checks ----------------------------------------------------------------------------
 
 def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Products no order line refers to."""
     return unmatched(products, items, "product_id", "order_item_product_id").select(*PRODUCT_COLUMNS)
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers who never placed an order."""
     return (unmatched(customers, orders, "customer_id", "order_customer_id")
             .select("customer_id", "customer_fname", "customer_lname", "customer_city"))
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with no order lines."""
     return unmatched(orders, items, "order_id", "order_item_order_id").select(*ORDER_COLUMNS)
 
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines whose order does not exist (repeated rows kept)."""
     return unmatched(items, orders, "order_item_order_id", "order_id").select(*ITEM_COLUMNS)
 
 
 def orders_unknown_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders whose customer id is set but matches no customer."""
     return unknown_reference(orders, customers, "order_customer_id", "customer_id").select(*ORDER_COLUMNS)
 
 
 def items_unknown_product(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose product id is set but matches no product."""
     return unknown_reference(items, products, "order_item_product_id", "product_id").select(*ITEM_COLUMNS)
 
 
 def products_unknown_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products whose category id is set but matches no category."""
     return unknown_reference(products, categories, "product_category_id", "category_id").select(*PRODUCT_COLUMNS)
 
 
 def repeated_order_items(items: DataFrame) -> DataFrame:
+    """Order line ids occurring more than once, with their number of copies."""
     return copies_of(items, ["order_item_id"])
 
 
 def repeated_feed_records(feed: DataFrame) -> DataFrame:
+    """Feed records delivered more than once (all columns equal), with their number of deliveries."""
     return copies_of(feed, ["order_id", "order_date", "order_customer_id", "order_status", "received_at"])
 
 
