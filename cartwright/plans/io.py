@@ -187,11 +187,6 @@ def read_output(spark: SparkSession, out: Output, schema: T.StructType,
     raise ValueError(f"unknown output format {fmt!r}")
 
 
-def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``df`` cast to ``schema``'s types, in its order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 @dataclass(frozen=True)
 class Job:
     """A retail job: the tables it reads, its transform, its typed result and default output."""
