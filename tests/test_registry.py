@@ -34,3 +34,18 @@ def test_run_by_name_with_other_formats(spark, scratch):
 def test_command_line_lists_jobs():
     res = subprocess.run([sys.executable, "-m", "cartwright", "--list"], capture_output=True, text=True, check=True)
     assert "top_products_by_revenue:" in res.stdout and "customer_name_codes:" in res.stdout
+
+
+def test_unknown_names_and_formats_are_refused(spark, scratch):
+    import pytest
+
+    from cartwright.plans.exports import JOBS, run_job
+    from cartwright.plans.io import Input, Output
+
+    with pytest.raises(KeyError):
+        run_job(spark, "no_such_job", {}, Output(f"{scratch}/x"))
+    job = JOBS["product_revenue"]
+    with pytest.raises(ValueError):
+        job.run(spark, {"order_items": Input(f"{scratch}/x", "orc")}, Output(f"{scratch}/y"))
+    with pytest.raises(ValueError):
+        job.run(spark, {"order_items": Input(f"{scratch}/x")}, Output(f"{scratch}/y"))
