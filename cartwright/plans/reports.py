@@ -24,7 +24,7 @@ from cartwright.functions.calendar import parse_text_timestamp, utc_date, utc_mo
 from cartwright.functions.lines import join_fields
 from cartwright.functions.money import money_sum
 from cartwright.operators.aggregates import copies_of, count_by, order_totals, revenue_by_product
-from cartwright.operators.joins import unknown_reference, unmatched
+from cartwright.operators.joins import broadcast_if_small, unknown_reference, unmatched
 from cartwright.operators.ranking import dense_rank_top, top_k
 from cartwright.schemas import MONEY
 from cartwright.schemas import CUSTOMERS
@@ -66,10 +66,11 @@ def revenue_per_department(items: DataFrame, products: DataFrame, categories: Da
                            departments: DataFrame) -> DataFrame:
     """Revenue per department, following lines to products, categories and departments (all inner)."""
     per_category = revenue_per_category(items, products).where(F.col("product_category_id").isNotNull())
-    # Categories and departments are fixed-size reference tables, safe to broadcast.
-    cats = F.broadcast(categories.select(F.col("category_id").alias("product_category_id"),
-                                         F.col("category_department_id").alias("department_id")))
-    deps = F.broadcast(departments.select("department_id", "department_name"))
+    # Categories and departments are small reference tables: broadcast them once their size
+    # is checked.
+    cats = broadcast_if_small(categories.select(F.col("category_id").alias("product_category_id"),
+                                                F.col("category_department_id").alias("department_id")))
+    deps = broadcast_if_small(departments.select("department_id", "department_name"))
     return (per_category.join(cats, "product_category_id").join(deps, "department_id")
             .groupBy("department_id", "department_name")
             .agg(money_sum("revenue").alias("revenue")))
