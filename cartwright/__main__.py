@@ -2,6 +2,7 @@
 
     python -m cartwright JOB --input TABLE=PATH[:FORMAT[:SEP]] ... --output PATH
                          [--format F] [--compression C] [--sep S] [--mode M] [--param K=V ...]
+    python -m cartwright JOB --input ... --explain      (print the physical plan only)
     python -m cartwright --list
 """
 
@@ -32,19 +33,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", choices=["overwrite", "errorifexists"])
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, job in sorted(JOBS.items()):
             print(f"{name}: {job.doc} Reads {', '.join(job.tables)}.")
         return 0
-    if not args.output:
+    if not args.output and not args.explain:
         parser.error("--output is required")
-    from cartwright.plans.registry import run_by_name
+    from cartwright.plans.registry import plan_by_name, run_by_name
     from cartwright.session import build_session
 
     spark = build_session(f"cartwright-{args.job}", args.master)
     inputs = dict(item.split("=", 1) for item in args.input)
     params = {k: _value(v) for k, v in (item.split("=", 1) for item in args.param)}
+    if args.explain:
+        plan_by_name(spark, args.job, inputs, params).explain("formatted")
+        return 0
     result = run_by_name(spark, args.job, inputs, args.output, args.output_format, args.compression,
                          args.sep, args.mode, params)
     print(f"{args.job}: wrote {result.count()} rows to {args.output}")

@@ -30,7 +30,8 @@ class Input:
     ``format`` is one of :data:`INPUT_FORMATS`. ``csv`` is delimited text read with the table's
     declared schema (``sep``, ``header``); ``lines`` is a raw delimited export validated line by
     line (malformed lines are left out); ``text`` is raw lines as one ``value`` column; ``table``
-    reads the catalog table named by ``path``.
+    reads the catalog table named by ``path``. ``multiline`` lets quoted CSV values span lines
+    (such files cannot be split between tasks, so leave it off when values have no line breaks).
     """
 
     path: str
@@ -38,6 +39,7 @@ class Input:
     sep: str = ","
     header: bool = False
     row_tag: str = "row"
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def read_input(spark: SparkSession, table: str, source: Input) -> DataFrame:
         return sources.read_parquet(spark, source.path, schema)
     if fmt == "csv":
         return sources.read_delimited(spark, source.path, schema, sep=source.sep, header=source.header,
-                                      keep_empty_strings=True)
+                                      keep_empty_strings=True, multiline=source.multiline)
     if fmt == "json":
         return sources.read_json(spark, source.path, schema)
     if fmt == "avro":
@@ -201,14 +203,17 @@ class Job:
     lines: LineLayout | None = None
     order_by: Callable[[], Sequence[Column]] | None = None
 
-    def run(self, spark: SparkSession, inputs: dict[str, Input], output: Output, **params) -> DataFrame:
-        """Read ``inputs`` (one per table), transform, write to ``output``; return the written
-        result read back."""
+    def plan(self, spark: SparkSession, inputs: dict[str, Input], **params) -> DataFrame:
+        """The job's typed result as a lazy DataFrame, before anything is written."""
         missing = [t for t in self.tables if t not in inputs]
         if missing:
             raise ValueError(f"{self.name}: no input given for {missing}")
-        frames = [read_input(spark, t, inputs[t]) for t in self.tables]
-        result = self.transform(*frames, **params)
+        return self.transform(*[read_input(spark, t, inputs[t]) for t in self.tables], **params)
+
+    def run(self, spark: SparkSession, inputs: dict[str, Input], output: Output, **params) -> DataFrame:
+        """Read ``inputs`` (one per table), transform, write to ``output``; return the written
+        result read back."""
+        result = self.plan(spark, inputs, **params)
         write_output(result, output, self.lines, self.order_by() if self.order_by else ())
         return read_output(spark, output, self.result_schema(**params), self.lines)
 

@@ -39,7 +39,8 @@ def parse_input(spec: str | Input, default: Input | None = None) -> Input:
     elif len(parts) >= 3 and parts[-2] in INPUT_FORMATS:
         path, fmt, sep = ":".join(parts[:-2]), parts[-2], parts[-1]
     base = default or Input(path)
-    return Input(path, fmt or base.format, _unescape(sep) if sep else base.sep, base.header, base.row_tag)
+    return Input(path, fmt or base.format, _unescape(sep) if sep else base.sep, base.header, base.row_tag,
+                 base.multiline)
 
 
 def _unescape(sep: str) -> str:
@@ -59,6 +60,14 @@ def run_by_name(spark: SparkSession, name: str, inputs: dict[str, str | Input],
     return run_job(spark, name, resolved, job.output.but(**changes), **(params or {}))
 
 
+def plan_by_name(spark: SparkSession, name: str, inputs: dict[str, str | Input],
+                 params: dict | None = None) -> DataFrame:
+    """Job ``name``'s result as a lazy DataFrame, to inspect its plan before running it."""
+    job = JOBS[name]
+    resolved = {t: parse_input(s, job.inputs.get(t)) for t, s in inputs.items()}
+    return job.plan(spark, resolved, **(params or {}))
+
+
 def run_job_by_name(spark: SparkSession, tables: str, name: str = "top_products_by_revenue",
                     target: str | None = None) -> DataFrame:
     """Run job ``name`` over a folder of Parquet retail tables, writing its usual output format."""
