@@ -50,9 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.explain:
         plan_by_name(spark, args.job, inputs, params).explain("formatted")
         return 0
-    result = run_by_name(spark, args.job, inputs, args.output, args.output_format, args.compression,
-                         args.sep, args.mode, params)
-    print(f"{args.job}: wrote {result.count()} rows to {args.output}")
+    run_by_name(spark, args.job, inputs, args.output, args.output_format, args.compression,
+                args.sep, args.mode, params)
+    print(f"{args.job}: wrote {args.output}")
     return 0
 
 
