@@ -1,7 +1,9 @@
 """Validating loads: raw inputs to typed Parquet, with malformed input kept aside unchanged.
 
 Both loads are map-only (no shuffle). Valid rows and rejected input go to separate folders, so a
-rerun with ``mode="overwrite"`` replaces both consistently.
+rerun with ``mode="overwrite"`` replaces both consistently. Each folder is written by its own
+pass over the input rather than from a cached copy: the input is read twice, but nothing has to
+be held on executors, and a lost executor costs only the re-read of its splits.
 """
 
 from __future__ import annotations
