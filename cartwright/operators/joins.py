@@ -10,19 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows. A table over the bound is joined the usual
-    way (shuffled, or broadcast by adaptive execution if its measured size turns out small).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _distinct_keys(right: DataFrame, right_key: str) -> DataFrame:
     return right.where(F.col(right_key).isNotNull()).select(F.col(right_key).alias("_key")).distinct()
 

@@ -9,9 +9,9 @@ Plan shape, chosen for tables far larger than one machine:
   aggregation, so the line table is never joined in full to a dimension and hot keys (a product
   with a tenth of all lines, a walk-in account with a fiftieth of all orders) are combined
   map-side instead of landing on one reducer.
-* Joins carry no broadcast hints except for the fixed-size category and department tables;
-  adaptive execution broadcasts other sides only when their measured size allows it and splits
-  skewed sort-merge partitions otherwise.
+* Joins carry no broadcast hints: Spark broadcasts a side only when its measured size is under
+  the broadcast threshold (adaptive execution re-checks at runtime) and otherwise shuffles,
+  splitting skewed sort-merge partitions.
 * Per-group rankings filter a literal rank bound so Spark limits each group before the shuffle.
 """
 
@@ -24,7 +24,7 @@ from cartwright.functions.calendar import parse_text_timestamp, utc_date, utc_mo
 from cartwright.functions.lines import join_fields
 from cartwright.functions.money import money_sum
 from cartwright.operators.aggregates import copies_of, count_by, order_totals, revenue_by_product
-from cartwright.operators.joins import broadcast_if_small, unknown_reference, unmatched
+from cartwright.operators.joins import unknown_reference, unmatched
 from cartwright.operators.ranking import dense_rank_top, top_k
 from cartwright.schemas import MONEY
 from cartwright.schemas import CUSTOMERS
@@ -66,11 +66,11 @@ def revenue_per_department(items: DataFrame, products: DataFrame, categories: Da
                            departments: DataFrame) -> DataFrame:
     """Revenue per department, following lines to products, categories and departments (all inner)."""
     per_category = revenue_per_category(items, products).where(F.col("product_category_id").isNotNull())
-    # Categories and departments are small reference tables: broadcast them once their size
-    # is checked.
-    cats = broadcast_if_small(categories.select(F.col("category_id").alias("product_category_id"),
-                                                F.col("category_department_id").alias("department_id")))
-    deps = broadcast_if_small(departments.select("department_id", "department_name"))
+    # No broadcast hint: Spark broadcasts the small reference tables by their measured size and
+    # falls back to a shuffle join should they ever grow past the threshold.
+    cats = categories.select(F.col("category_id").alias("product_category_id"),
+                             F.col("category_department_id").alias("department_id"))
+    deps = departments.select("department_id", "department_name")
     return (per_category.join(cats, "product_category_id").join(deps, "department_id")
             .groupBy("department_id", "department_name")
             .agg(money_sum("revenue").alias("revenue")))

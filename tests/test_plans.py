@@ -62,15 +62,7 @@ def test_top_k_is_not_a_full_sort(spark, tables):
     assert "TakeOrderedAndProject" in plan(reports.run_top_products_by_revenue(spark, tables))
 
 
-def test_only_fixed_reference_tables_are_broadcast_by_hint(spark, tables):
+def test_reference_tables_are_broadcast_by_measured_size_without_hints(spark, tables):
     df = reports.run_revenue_per_department(spark, tables)
-    hinted = df._jdf.queryExecution().analyzed().toString().count("ResolvedHint")
-    assert hinted == 2
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from cartwright.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    assert "ResolvedHint" in small.transform(broadcast_if_small)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in broadcast_if_small(small, 5)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in df._jdf.queryExecution().analyzed().toString()
+    assert "BroadcastHashJoin" in plan(df)
