@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.functions.calendar import utc_text, utc_unix_day
+from cartwright.functions.calendar import utc_unix_day
 from cartwright.functions.lines import join_fields
 from cartwright.functions.money import money, money_sum, money_text
 from cartwright.functions.text import prefix
@@ -207,9 +207,7 @@ def large_orders_per_city(orders: DataFrame, items: DataFrame, customers: DataFr
 
 def order_key_values(orders: DataFrame) -> DataFrame:
     """Key ``order_id`` as text; value the four order fields joined by ``|``."""
-    value = join_fields("|", [F.col("order_id"), utc_text("order_date"), F.col("order_customer_id"),
-                              F.col("order_status")])
-    return orders.select(F.col("order_id").cast("string").alias("key"), value.alias("value"))
+    return orders.select(F.col("order_id").cast("string").alias("key"), reports.order_line("|").alias("value"))
 
 
 def customer_name_codes(customers: DataFrame, first: int = 3, last: int = 2) -> DataFrame:

@@ -17,7 +17,7 @@ Plan shape, chosen for tables far larger than one machine:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.calendar import parse_text_timestamp, utc_date, utc_month, utc_text, zone_month
@@ -204,11 +204,16 @@ def preview_orders(orders: DataFrame, rows: int = 20) -> DataFrame:
     return top_k(orders.select(*ORDER_COLUMNS), [F.col("order_id").asc()], rows)
 
 
+def order_line(sep: str = "|", null_token: str = "") -> Column:
+    """An order as one line: id, UTC ``yyyy-MM-dd HH:mm:ss``, customer id and status joined by
+    ``sep``, each null as ``null_token``, so every line has exactly four fields."""
+    return join_fields(sep, [F.col("order_id"), utc_text("order_date"), F.col("order_customer_id"),
+                             F.col("order_status")], null_token)
+
+
 def orders_to_lines(orders: DataFrame, sep: str = "|", null_token: str = "") -> DataFrame:
-    """Every order as one line: id, UTC date-time, customer id, status; nulls as ``null_token``."""
-    return orders.select(join_fields(sep, [F.col("order_id"), utc_text("order_date"),
-                                           F.col("order_customer_id"), F.col("order_status")],
-                                     null_token).alias("value"))
+    """Every order as one delimited line (see :func:`order_line`)."""
+    return orders.select(order_line(sep, null_token).alias("value"))
 
 
 # --- reference checks ----------------------------------------------------------------------------
