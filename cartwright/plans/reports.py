@@ -1,7 +1,8 @@
 """Analytic reports over the retail tables.
 
 Each report is a function from DataFrames to a DataFrame, plus a ``run_<report>(spark, tables)``
-entry point that loads the retail tables from a folder holding ``<table>.parquet`` files.
+entry point that loads the retail tables from a folder holding ``<table>.parquet`` files, or from
+the catalog when ``tables`` is ``catalog:<database>``.
 
 Plan shape, chosen for tables far larger than one machine:
 

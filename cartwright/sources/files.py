@@ -42,9 +42,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return conform(df, schema) if schema is not None else df
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Load retail tables stored as ``<folder>/<name>.parquet``, conformed to their schemas."""
-    return [read_parquet(spark, f"{folder.rstrip('/')}/{n}.parquet", RETAIL_TABLES[n]) for n in names]
+CATALOG_PREFIX = "catalog:"
+
+
+def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+    """Load retail tables, conformed to their declared schemas.
+
+    ``source`` is a folder holding ``<name>.parquet`` for each table, or ``catalog:<database>``
+    for catalog tables named after the retail tables in that database.
+    """
+    if source.startswith(CATALOG_PREFIX):
+        database = source[len(CATALOG_PREFIX):]
+        return [read_table(spark, f"{database}.{n}", RETAIL_TABLES[n]) for n in names]
+    return [read_parquet(spark, f"{source.rstrip('/')}/{n}.parquet", RETAIL_TABLES[n]) for n in names]
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",

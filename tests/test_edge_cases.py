@@ -153,3 +153,14 @@ def test_top_k_is_the_head_of_the_full_revenue_list(spark, data_dir):
     full.sort(key=lambda r: (r.revenue is None, -(r.revenue or 0), r.product_id))
     top = [tuple(r) for r in reports.top_products_by_revenue(items, prods, 10).collect()]
     assert top == [tuple(r) for r in full[:10]]
+
+
+def test_reports_read_catalog_tables(spark):
+    import uuid
+
+    database = f"shop_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for name, make in (("order_items", order_items), ("products", products)):
+        make(spark).write.saveAsTable(f"{database}.{name}")
+    got = rows(reports.run_product_revenue(spark, f"catalog:{database}"))
+    assert got == sorted([(1, Dec("800.00")), (2, Dec("250.30")), (3, Dec("100.00"))], key=repr)
