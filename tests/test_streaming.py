@@ -34,3 +34,27 @@ def test_continuous_query_processes_arrivals(spark, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(target).count() == 6
+
+
+def test_micro_batches_resume_after_a_stop(spark, scratch):
+    feed = order_feed(spark)
+    source, target, progress = f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress"
+    for i, part in enumerate(feed.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        write_json(part.coalesce(1), f"{source}/batch={i}", mode="errorifexists")
+
+    def run_until_idle():
+        query = start_order_feed_ingest(spark, f"{source}/*", target, progress, available_now=False,
+                                        processing_time="1 second", max_files_per_trigger=1)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
+
+    first = run_until_idle()
+    assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) >= 2
+    write_json(feed, f"{source}/batch=9", mode="errorifexists")
+    run_until_idle()
+    expected, _ = parse_order_feed(feed.unionAll(feed))
+    got = spark.read.parquet(target)
+    assert Counter(map(tuple, got.select(*expected.columns).collect())) == Counter(map(tuple, expected.collect()))
