@@ -59,16 +59,21 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                    header: bool = False, null_value: str | None = None,
-                   keep_empty_strings: bool = False, multiline: bool = False) -> DataFrame:
+                   keep_empty_strings: bool = False, multiline: bool = False,
+                   mode: str = "FAILFAST") -> DataFrame:
     """Headerless (or headed) delimited text read with a declared schema.
 
     An empty unquoted field is null. With ``keep_empty_strings`` a quoted empty field (``""``)
-    stays an empty string, so nulls and empty strings round-trip as distinct values.
+    stays an empty string, so nulls and empty strings round-trip as distinct values. ``mode`` is
+    Spark's parse mode: ``FAILFAST`` (the default) stops on a record that does not fit the schema
+    instead of silently turning it into nulls; ``PERMISSIVE`` and ``DROPMALFORMED`` are the
+    lenient choices. Exports whose lines may be malformed are better read with
+    :func:`cartwright.sources.records.parse_delimited_records`, which keeps rejects aside.
     """
     reader = (spark.read.schema(ddl(schema))
               .option("sep", sep).option("header", header)
               .option("quote", '"').option("escape", '"')
-              .option("mode", "FAILFAST")
+              .option("mode", mode)
               .option("timeZone", "UTC").option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", multiline))
@@ -81,10 +86,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return reader.csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines with a declared schema; timestamps in ISO-8601 or `yyyy-MM-dd HH:mm:ss`, UTC."""
+def read_json(spark: SparkSession, path: str, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
+    """JSON lines with a declared schema; timestamps in ISO-8601 or `yyyy-MM-dd HH:mm:ss`, UTC.
+    ``mode`` is Spark's parse mode, as for :func:`read_delimited`."""
     return (spark.read.schema(ddl(schema)).option("timeZone", "UTC")
-            .option("mode", "FAILFAST").json(path))
+            .option("mode", mode).json(path))
 
 
 def read_avro(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
