@@ -124,12 +124,11 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
         # customers) over several tasks instead of sending it to one.
         df = df.orderBy(*order_by, F.xxhash64(*[F.col(c) for c in df.columns]))
     if out.partition_by and not order_by and not out.single_file:
-        # Cluster rows by the partition columns before a folder-per-value write: each task then
-        # covers a contiguous range, mostly a single value, instead of writing a small file into
-        # every folder. A row hash extends the range key so a value holding a third of all rows
-        # is split over many tasks.
-        keys = [F.col(c) for c in out.partition_by]
-        df = df.repartitionByRange(*keys, F.xxhash64(*[F.col(c) for c in df.columns]))
+        # Group rows by the partition columns before a folder-per-value write, so each task
+        # writes into few folders instead of a small file into every folder. Adaptive execution
+        # splits a partition that grows past the advisory size (a value holding a third of all
+        # rows) and merges small ones; unlike a range partitioning it needs no sampling pass.
+        df = df.hint("rebalance", *out.partition_by)
     if fmt == "text":
         df = df.select("value")
     comp = out.compression

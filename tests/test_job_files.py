@@ -94,13 +94,16 @@ def test_xml_root_and_row_tags_and_exact_round_trip(spark, scratch):
 
 def test_partition_folders_per_state(spark, scratch):
     src = f"{scratch}/customers"
-    sinks.write_parquet(customers(spark), src)
+    sinks.write_parquet(customers(spark).repartition(4), src)
     back = run(spark, "customers_partitioned_by_state", {"customers": Input(src)}, f"{scratch}/out")
     folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/out/customer_state=*"))
     assert folders == ["customer_state=CA", "customer_state=IL", "customer_state=PR", "customer_state=TX",
                        "customer_state=__HIVE_DEFAULT_PARTITION__"]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, customers(spark).collect()), key=repr)
     assert spark.read.parquet(f"{scratch}/out/customer_state=IL").count() == 2
+    # Rows are grouped by state before the write: one file per folder, not one per input task.
+    assert all(len([p for p in parts(f) if p.endswith(".parquet")]) == 1
+               for f in glob.glob(f"{scratch}/out/customer_state=*"))
 
 
 def test_gzip_parquet_and_fail_if_exists(spark, scratch):
