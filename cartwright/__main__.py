@@ -3,6 +3,8 @@
     python -m cartwright JOB --input TABLE=PATH[:FORMAT[:SEP]] ... --output PATH
                          [--format F] [--compression C] [--sep S] [--mode M] [--param K=V ...]
     python -m cartwright JOB --input ... --explain      (print the physical plan only)
+    python -m cartwright stream_order_feed --input SOURCE --output TARGET --checkpoint DIR
+                         [--trigger "1 minute" | --available-now]
     python -m cartwright --list
 """
 
@@ -34,11 +36,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--explain", action="store_true", help="print the physical plan and exit")
+    parser.add_argument("--checkpoint", help="stream_order_feed: folder holding the stream's progress")
+    parser.add_argument("--trigger", default="1 minute", help="stream_order_feed: processing-time trigger")
+    parser.add_argument("--available-now", action="store_true",
+                        help="stream_order_feed: process what has arrived, then stop")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name, job in sorted(JOBS.items()):
             print(f"{name}: {job.doc} Reads {', '.join(job.tables)}.")
+        print("stream_order_feed: Continuously append parsed order-feed JSON files to a Parquet folder.")
         return 0
+    if args.job == "stream_order_feed":
+        return _stream(parser, args)
     if not args.output and not args.explain:
         parser.error("--output is required")
     from cartwright.plans.registry import plan_by_name, run_by_name
@@ -56,5 +65,19 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(parser: argparse.ArgumentParser, args) -> int:
+    if len(args.input) != 1 or not args.output or not args.checkpoint:
+        parser.error("stream_order_feed needs one --input, --output and --checkpoint")
+    from cartwright.session import build_session
+    from cartwright.streaming import start_order_feed_ingest
+
+    spark = build_session("cartwright-stream_order_feed", args.master)
+    source = args.input[0].split("=", 1)[-1]
+    query = start_order_feed_ingest(spark, source, args.output, args.checkpoint,
+                                    available_now=args.available_now, processing_time=args.trigger)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

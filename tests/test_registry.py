@@ -49,3 +49,15 @@ def test_unknown_names_and_formats_are_refused(spark, scratch):
         job.run(spark, {"order_items": Input(f"{scratch}/x", "orc")}, Output(f"{scratch}/y"))
     with pytest.raises(ValueError):
         job.run(spark, {"order_items": Input(f"{scratch}/x")}, Output(f"{scratch}/y"))
+
+
+def test_command_line_stream_processes_what_has_arrived(spark, scratch):
+    from cartwright.sinks.files import write_json
+    from tests.rows import order_feed
+
+    write_json(order_feed(spark), f"{scratch}/in/batch=0")
+    cmd = [sys.executable, "-m", "cartwright", "stream_order_feed", "--master", "local[2]",
+           "--input", f"{scratch}/in/*", "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/progress",
+           "--available-now"]
+    subprocess.run(cmd, capture_output=True, text=True, check=True, timeout=300)
+    assert spark.read.parquet(f"{scratch}/out").count() == 6
