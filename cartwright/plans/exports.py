@@ -22,7 +22,7 @@ from cartwright.operators.joins import unmatched
 from cartwright.operators.periods import in_month, in_year
 from cartwright.operators.ranking import dense_rank_top
 from cartwright.plans import reports
-from cartwright.plans.io import Input, Job, LineLayout, Output
+from cartwright.plans.io import Input, Job, LineLayout, Output, table_inputs
 from cartwright.schemas import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.session import scratch_path
 
@@ -487,8 +487,7 @@ def run_job(spark: SparkSession, name: str, inputs: dict[str, Input], output: Ou
 
 
 def _from_tables(spark: SparkSession, job: Job, tables: str, target: str | None, **params) -> DataFrame:
-    folder = tables.rstrip("/")
-    inputs = {t: Input(f"{folder}/{t}.parquet", "parquet") for t in job.tables}
+    inputs = table_inputs(tables, job.tables)
     out = job.output.but(path=target or scratch_path(spark, job.name))
     return job.run(spark, inputs, out, **params)
 

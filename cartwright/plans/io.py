@@ -79,6 +79,16 @@ class LineLayout:
     parse: Callable[[DataFrame], DataFrame]
 
 
+def table_inputs(tables: str, names: Sequence[str]) -> dict[str, Input]:
+    """Inputs for retail tables kept as ``<folder>/<name>.parquet`` or, for
+    ``catalog:<database>``, as catalog tables ``<database>.<name>``."""
+    if tables.startswith(sources.CATALOG_PREFIX):
+        database = tables[len(sources.CATALOG_PREFIX):]
+        return {n: Input(f"{database}.{n}", "table") for n in names}
+    folder = tables.rstrip("/")
+    return {n: Input(f"{folder}/{n}.parquet", "parquet") for n in names}
+
+
 def read_input(spark: SparkSession, table: str, source: Input) -> DataFrame:
     """Read ``table`` (a retail table name) from ``source`` with its declared schema."""
     schema = RETAIL_TABLES[table]

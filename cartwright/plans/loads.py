@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.schemas import CUSTOMERS, ORDER_FEED, PARSED_ORDER_FEED
 from cartwright.sinks.files import write_parquet
 from cartwright.sources.feed import parse_order_feed
-from cartwright.sources.files import conform, read_json
+from cartwright.sources.files import conform, read_json, read_tables
 from cartwright.sources.records import parse_customer_lines
 from cartwright.session import scratch_path
 
@@ -51,7 +51,7 @@ def load_order_details_json(spark: SparkSession, source: str, target: str, quara
 
 def run_load_customer_lines(spark: SparkSession, tables: str, target: str | None = None,
                             quarantine: str | None = None) -> DataFrame:
-    """Load the ``customer_lines`` table of a folder of retail tables."""
-    lines = spark.read.parquet(f"{tables.rstrip('/')}/customer_lines.parquet").select("value")
+    """Load the ``customer_lines`` table of the retail tables (a folder or ``catalog:<database>``)."""
+    lines, = read_tables(spark, tables, "customer_lines")
     return load_customer_lines(lines, target or scratch_path(spark, "customers"),
                                quarantine or scratch_path(spark, "customer-lines-rejected"))

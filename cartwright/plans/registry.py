@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.plans.exports import JOBS, run_job
-from cartwright.plans.io import INPUT_FORMATS, Input
+from cartwright.plans.io import INPUT_FORMATS, Input, table_inputs
 from cartwright.session import scratch_path
 
 
@@ -70,8 +70,7 @@ def plan_by_name(spark: SparkSession, name: str, inputs: dict[str, str | Input],
 
 def run_job_by_name(spark: SparkSession, tables: str, name: str = "top_products_by_revenue",
                     target: str | None = None) -> DataFrame:
-    """Run job ``name`` over a folder of Parquet retail tables, writing its usual output format."""
-    job = JOBS[name]
-    folder = tables.rstrip("/")
-    inputs = {t: Input(f"{folder}/{t}.parquet", "parquet") for t in job.tables}
+    """Run job ``name`` over the retail tables (a folder of Parquet files, or ``catalog:<database>``),
+    writing its usual output format."""
+    inputs = table_inputs(tables, JOBS[name].tables)
     return run_by_name(spark, name, inputs, target or scratch_path(spark, f"out-{name}"))

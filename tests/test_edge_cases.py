@@ -164,3 +164,13 @@ def test_reports_read_catalog_tables(spark):
         make(spark).write.saveAsTable(f"{database}.{name}")
     got = rows(reports.run_product_revenue(spark, f"catalog:{database}"))
     assert got == sorted([(1, Dec("800.00")), (2, Dec("250.30")), (3, Dec("100.00"))], key=repr)
+
+
+def test_jobs_read_catalog_tables(spark, scratch):
+    import uuid
+
+    database = f"shop_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    products(spark).write.saveAsTable(f"{database}.products")
+    out = exports.run_max_price_per_category(spark, f"catalog:{database}", f"{scratch}/out")
+    assert rows(out) == sorted([(1, Dec("150.00")), (2, None), (None, Dec("20.00")), (99, Dec("5.00"))], key=repr)
