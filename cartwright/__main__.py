@@ -5,6 +5,7 @@
     python -m cartwright JOB --input ... --explain      (print the physical plan only)
     python -m cartwright stream_order_feed --input SOURCE --output TARGET --checkpoint DIR
                          [--trigger "1 minute" | --available-now]
+    python -m cartwright report NAME --tables SRC --output PATH [--format F] [--param K=V ...]
     python -m cartwright --list
 """
 
@@ -25,7 +26,9 @@ def _value(text: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cartwright", description="Run a retail job by name.")
-    parser.add_argument("job", nargs="?", help="job name (see --list)")
+    parser.add_argument("job", nargs="?", help="job name (see --list), or 'report'")
+    parser.add_argument("report", nargs="?", help="report name, after 'report'")
+    parser.add_argument("--tables", help="report: folder of <table>.parquet files, or catalog:<database>")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--input", action="append", default=[], metavar="TABLE=PATH[:FORMAT[:SEP]]")
     parser.add_argument("--output", metavar="PATH", help="output folder, or table name for --format table")
@@ -45,7 +48,11 @@ def main(argv: list[str] | None = None) -> int:
         for name, job in sorted(JOBS.items()):
             print(f"{name}: {job.doc} Reads {', '.join(job.tables)}.")
         print("stream_order_feed: Continuously append parsed order-feed JSON files to a Parquet folder.")
+        from cartwright.plans.registry import report_names
+        print("reports (run with 'report NAME --tables ...'): " + ", ".join(report_names()))
         return 0
+    if args.job == "report":
+        return _report(parser, args)
     if args.job == "stream_order_feed":
         return _stream(parser, args)
     if not args.output and not args.explain:
@@ -65,6 +72,20 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _report(parser: argparse.ArgumentParser, args) -> int:
+    if not args.report or not args.tables or not args.output:
+        parser.error("report needs a report name, --tables and --output")
+    from cartwright.plans.registry import run_report
+    from cartwright.session import build_session
+
+    spark = build_session(f"cartwright-{args.report}", args.master)
+    params = {k: _value(v) for k, v in (item.split("=", 1) for item in args.param)}
+    run_report(spark, args.report, args.tables, args.output, args.output_format or "parquet",
+               args.compression, args.sep or ",", args.mode or "overwrite", params)
+    print(f"{args.report}: wrote {args.output}")
+    return 0
+
+
 def _stream(parser: argparse.ArgumentParser, args) -> int:
     if len(args.input) != 1 or not args.output or not args.checkpoint:
         parser.error("stream_order_feed needs one --input, --output and --checkpoint")

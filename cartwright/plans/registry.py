@@ -74,3 +74,26 @@ def run_job_by_name(spark: SparkSession, tables: str, name: str = "top_products_
     writing its usual output format."""
     inputs = table_inputs(tables, JOBS[name].tables)
     return run_by_name(spark, name, inputs, target or scratch_path(spark, f"out-{name}"))
+
+
+def report_names() -> list[str]:
+    """Names of the reports that can be run over the retail tables."""
+    from cartwright.plans import reports
+
+    return sorted(n[len("run_"):] for n in dir(reports) if n.startswith("run_"))
+
+
+def run_report(spark: SparkSession, name: str, tables: str, target: str, output_format: str = "parquet",
+               compression: str | None = None, sep: str = ",", mode: str = "overwrite",
+               params: dict | None = None) -> DataFrame:
+    """Run report ``name`` over the retail tables (a folder of Parquet files or
+    ``catalog:<database>``) and write its result to ``target``; returns the result read back."""
+    from cartwright.plans import reports
+    from cartwright.plans.io import Output, read_output, write_output
+
+    if name not in report_names():
+        raise KeyError(f"unknown report {name!r}; known reports: {', '.join(report_names())}")
+    result = getattr(reports, f"run_{name}")(spark, tables, **(params or {}))
+    out = Output(target, output_format, compression, _unescape(sep), header=output_format == "csv", mode=mode)
+    write_output(result, out)
+    return read_output(spark, out, result.schema)

@@ -61,3 +61,16 @@ def test_command_line_stream_processes_what_has_arrived(spark, scratch):
            "--available-now"]
     subprocess.run(cmd, capture_output=True, text=True, check=True, timeout=300)
     assert spark.read.parquet(f"{scratch}/out").count() == 6
+
+
+def test_reports_run_by_name_to_any_format(spark, scratch, data_dir):
+    from cartwright.plans.registry import run_report
+
+    out = run_report(spark, "orders_per_status", f"{data_dir}/sf0.001", f"{scratch}/status", "csv")
+    assert out.columns == ["order_status", "count"] and out.count() > 0
+    header = open(sorted(__import__("glob").glob(f"{scratch}/status/part-*"))[0]).readline().strip()
+    assert header == "order_status,count"
+    cmd = [sys.executable, "-m", "cartwright", "report", "top_customers_by_spend", "--master", "local[2]",
+           "--tables", f"{data_dir}/sf0.001", "--output", f"{scratch}/top", "--format", "json", "--param", "k=3"]
+    subprocess.run(cmd, capture_output=True, text=True, check=True, timeout=300)
+    assert spark.read.json(f"{scratch}/top").count() == 3
