@@ -195,3 +195,17 @@ def test_json_outputs(spark, scratch):
     run(spark, "daily_pending_orders_by_date", {"shop_orders": Input(src)}, f"{scratch}/daily")
     text = sorted(r.value for r in spark.read.text(f"{scratch}/daily").collect())
     assert text == ['{"order_date":"2014-03-01","count":1}', '{"order_date":"2014-03-31","count":1}']
+
+
+def test_delimited_and_single_file_helpers(spark, scratch):
+    from pyspark.sql import functions as F
+
+    sinks.write_delimited_text(orders(spark).select("order_id", "order_customer_id", "order_status"),
+                               f"{scratch}/lines", sep="|", null_token="\\N")
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect())
+    assert "8|\\N|COMPLETE" in lines and "11|6|\\N" in lines
+    df = orders(spark).select(F.col("order_id").cast("string").alias("value"), "order_id")
+    sinks.write_single_text_file(df, f"{scratch}/one", [F.col("order_id").desc()], compression="gzip")
+    files = parts(f"{scratch}/one")
+    assert len(files) == 1 and head(files[0], 2) == b"\x1f\x8b"
+    assert [r.value for r in spark.read.text(files[0]).collect()] == [str(i) for i in range(11, 0, -1)]
