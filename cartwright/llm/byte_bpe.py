@@ -26,7 +26,7 @@ from cartwright.llm.text import Memo
 #: Splits a text into the pieces that are encoded separately, as the public rank files expect.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces, and words of one or more pieces, that each worker remembers.
-REMEMBERED_PIECES, REMEMBERED_WORDS = 300_000, 200_000
+REMEMBERED_PIECES, REMEMBERED_WORDS = 200_000, 150_000
 
 
 def rank_file(name: str) -> str:
@@ -48,8 +48,8 @@ class PrefixEncoder:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.edges = Memo(self._edge, 2 * len(ranks) + 1)
-        self.follows = Memo(self._follows, 300_000)
-        self.stems = Memo(self._stem, 100_000)
+        self.follows = Memo(self._follows, 200_000)
+        self.stems = Memo(self._stem, 70_000)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
@@ -171,6 +171,10 @@ def _vocabulary(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in load_ranks(path).items()}
 
 
+def _decoded(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 def encode(text: Column | str, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Each text's token ids, packed as little-endian unsigned 32-bit integers.
 
@@ -192,12 +196,26 @@ def decode(ids: Column | str, ranks: str) -> Column:
     def decode_ids(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _vocabulary(ranks)
         for batch in packed:
-            yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(value.as_py() or b"", "<u4").tolist()))
-                            for value in batch], pa.binary())
+            yield pa.array([_decoded(value.as_py() or b"", tokens) for value in batch], pa.binary())
 
     return decode_ids(ids)
 
 
+def round_trip(text: Column | str, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """``encode`` and ``decode`` in one pass: a struct of the packed ``ids`` and the ``decoded`` bytes."""
+    kind = T.StructType().add("ids", T.BinaryType()).add("decoded", T.BinaryType())
+
+    @F.arrow_udf(kind)
+    def encode_and_decode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = _encoder(ranks, pattern), _vocabulary(ranks)
+        for batch in texts:
+            ids = [encoder.encode(value.as_py() or "") for value in batch]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()),
+                                              pa.array([_decoded(own, tokens) for own in ids], pa.binary())], kind.names)
+
+    return encode_and_decode(text)
+
+
 def unpack(ids: Column | str) -> Column:
     """Packed ids as an array of integers."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))

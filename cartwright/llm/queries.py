@@ -66,10 +66,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded: its length in tokens, and digests of ids and decoded bytes."""
     ranks = byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return (encoded.withColumn("decoded", byte_bpe.decode("ids", ranks))
-            .select("doc_id", byte_bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip("text", ranks).alias("both"))
+    return encoded.select("doc_id", byte_bpe.token_count("both.ids").alias("n_tokens"),
+                          F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
