@@ -82,8 +82,10 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag in ("p", "li") and any(name == tag for name, _, _ in self.open[-3:]):
-            self.leave(tag)
+        if tag not in INLINE:  # these end an open paragraph, and an item ends the one before
+            for ended in ("p", "li") if tag == "li" else ("p",):
+                if next(name for name, _, _ in reversed(self.open) if name not in INLINE) == ended:
+                    self.leave(ended)
         self.elements += 1
         outside = self.is_outside(tag, attrs)
         if outside and not self.open[-1][2]:
