@@ -82,7 +82,9 @@ def year_bounds(year: int) -> tuple[datetime, datetime]:
 # `yyyy-MM-ddTHH:mm:ssZ`.
 _SPACE_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
 _ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
-_EPOCH_MILLIS = r"^\d{1,15}\z"
+_EPOCH_MILLIS = r"^\d+\z"
+# The last millisecond of year 9999, beyond which instants can't be written as dates.
+_LAST_MILLIS = 253_402_300_799_999
 
 
 def parse_text_timestamp(text: Column | str) -> Column:
@@ -103,5 +105,5 @@ def parse_feed_timestamp(text: Column | str) -> Column:
     t = _col(text)
     return F.coalesce(
         parse_text_timestamp(t),
-        F.when(t.rlike(_EPOCH_MILLIS), F.timestamp_millis(t.try_cast("long"))),
+        F.when(t.rlike(_EPOCH_MILLIS) & (t.try_cast("long") <= _LAST_MILLIS), F.timestamp_millis(t.try_cast("long"))),
     )

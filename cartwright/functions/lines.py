@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.functions.calendar import utc_text
+
 
 def join_fields(sep: str, fields: Sequence[Column | str], null_token: str = "") -> Column:
     """Join any number of fields into one line, each null replaced by ``null_token``.
@@ -23,6 +25,12 @@ def join_fields(sep: str, fields: Sequence[Column | str], null_token: str = "")
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit(null_token)) for c in cols])
 
 
+def text_columns(df: DataFrame) -> list[Column]:
+    """Every column as text, timestamps as UTC wall-clock time whatever the session's zone."""
+    return [(utc_text(name) if kind == "timestamp" else F.col(f"`{name}`").cast("string")).alias(name)
+            for name, kind in df.dtypes]
+
+
 def split_fields(line: Column | str, sep: str, n: int) -> list[Column]:
     """Split a line into exactly ``n`` fields; the last field keeps any further separators.
 

@@ -155,19 +155,19 @@ def top_priced_per_category(products: DataFrame, n: int = 5, with_rank: bool = F
     return ranked.select(*cols)
 
 
-def top_priced_per_category_sql(spark: SparkSession, table: str, n: int = 5) -> DataFrame:
-    """:func:`top_priced_per_category` written in SQL over a catalog table or view, with the
-    rank kept: ``dense_rank() over (partition by category order by price desc)``."""
-    return spark.sql(
+def top_priced_per_category_sql(products: DataFrame, n: int = 5) -> DataFrame:
+    """:func:`top_priced_per_category` written in SQL over a catalog table or other source, with
+    the rank kept: ``dense_rank() over (partition by category order by price desc)``."""
+    return products.sparkSession.sql(
         "SELECT product_category_id, product_name, CAST(product_price AS DECIMAL(18,2)) AS product_price, rank "
         "FROM (SELECT *, dense_rank() OVER (PARTITION BY product_category_id "
-        "ORDER BY product_price DESC NULLS LAST) AS rank FROM IDENTIFIER(:table)) WHERE rank <= :n",
-        args={"table": table, "n": n})
+        "ORDER BY product_price DESC NULLS LAST) AS rank FROM {products}) WHERE rank <= :n",
+        args={"n": n}, products=products)
 
 
 def priciest_per_category(products: DataFrame) -> DataFrame:
     """Products at the top price of their category, ties kept, with their rank (1)."""
-    return top_priced_per_category(products, 1, with_rank=True)
+    return top_priced_per_category_sql(products, 1)
 
 
 def orders_of_status(orders: DataFrame, status: str = "PENDING_PAYMENT") -> DataFrame:

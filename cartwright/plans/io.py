@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwright.functions.lines import join_fields, split_fields, text_columns
 from cartwright.schemas import RETAIL_TABLES, ddl
 from cartwright.sinks import files as sinks
 from cartwright.sources import files as sources
@@ -120,10 +121,11 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
     """Write a typed result as described by ``out``; ``order_by`` fixes the row order in the
     files (for ``single_file``, within the one file)."""
     fmt = out.format
+    if out.compression not in (None, "none", "uncompressed") and fmt == "sequencefile":
+        raise ValueError("SequenceFiles are written uncompressed")
     if fmt == "text":
         if lines is None:
-            from cartwright.functions.lines import join_fields
-            df = df.withColumn("value", join_fields(out.sep, df.columns))
+            df = df.withColumn("value", join_fields(out.sep, text_columns(df)))
         else:
             df = lines.format(df)
     if out.single_file:
@@ -145,7 +147,7 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
     if fmt == "parquet":
         sinks.write_parquet(df, out.path, comp or "snappy", out.mode, out.partition_by)
     elif fmt == "default":
-        sinks.write_default(df, out.path, out.mode)
+        sinks.write_default(df, out.path, out.mode, comp)
     elif fmt == "json":
         sinks.write_json(df, out.path, comp or "none", out.mode)
     elif fmt == "csv":
@@ -153,13 +155,13 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
     elif fmt == "avro":
         sinks.write_avro(df, out.path, comp or "deflate", out.mode)
     elif fmt == "xml":
-        sinks.write_xml(df, out.path, out.root_tag, out.row_tag, out.mode)
+        sinks.write_xml(df, out.path, out.root_tag, out.row_tag, out.mode, comp or "none")
     elif fmt == "text":
         sinks.write_lines(df, out.path, comp or "none", out.mode)
     elif fmt == "table":
         sinks.save_table(df, out.path, out.mode, "parquet", comp, out.partition_by)
     elif fmt == "sequencefile":
-        sinks.write_sequence_file(df, out.path)
+        sinks.write_sequence_file(df, out.path, out.sep)
     else:
         raise ValueError(f"unknown output format {fmt!r}; expected one of {OUTPUT_FORMATS}")
 
@@ -184,14 +186,16 @@ def read_output(spark: SparkSession, out: Output, schema: T.StructType,
     if fmt == "table":
         return sources.read_table(spark, out.path, schema)
     if fmt == "sequencefile":
-        return sinks.read_sequence_file(spark, out.path, schema.fieldNames())
+        pairs = sinks.read_sequence_file(spark, out.path)
+        key, *names = schema.fields
+        parts = [F.col("key"), *(split_fields("value", out.sep, len(names)) if len(names) > 1 else [F.col("value")])]
+        return pairs.select(*[part.try_cast(f.dataType).alias(f.name) for part, f in zip(parts, [key, *names])])
     if fmt == "text":
         raw = spark.read.option("lineSep", "\n").text(out.path)
         if lines is not None:
             return lines.parse(raw)
         if schema.fieldNames() == ["value"]:
             return raw
-        from cartwright.functions.lines import split_fields
         parts = split_fields("value", out.sep, len(schema.fields))
         return raw.select(*[p.try_cast(f.dataType).alias(f.name) if not isinstance(f.dataType, T.StringType)
                             else p.alias(f.name) for p, f in zip(parts, schema.fields)])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.schemas import CUSTOMERS, ORDER_FEED, PARSED_ORDER_FEED
 from cartwright.sinks.files import write_parquet
 from cartwright.sources.feed import parse_order_feed
-from cartwright.sources.files import conform, read_json, read_tables
+from cartwright.sources.files import conform, read_json_keeping_broken, read_tables
 from cartwright.sources.records import parse_customer_lines
 from cartwright.session import scratch_path
 
@@ -45,8 +45,9 @@ def load_order_feed(feed: DataFrame, target: str, quarantine: str, mode: str = "
 
 def load_order_details_json(spark: SparkSession, source: str, target: str, quarantine: str,
                             mode: str = "overwrite") -> DataFrame:
-    """The order feed from JSON lines, read with the declared feed schema, loaded as above."""
-    return load_order_feed(read_json(spark, source, ORDER_FEED), target, quarantine, mode)
+    """The order feed from JSON lines, read with the declared feed schema, loaded as above. Lines
+    that are no JSON records go to ``quarantine`` too, unchanged, in its column ``broken_line``."""
+    return load_order_feed(read_json_keeping_broken(spark, source, ORDER_FEED), target, quarantine, mode)
 
 
 def run_load_customer_lines(spark: SparkSession, tables: str, target: str | None = None,

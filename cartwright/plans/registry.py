@@ -17,6 +17,9 @@ From the shell (see ``python -m cartwright --help``)::
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.plans.exports import JOBS, run_job
@@ -50,8 +53,16 @@ def _unescape(sep: str) -> str:
 def run_by_name(spark: SparkSession, name: str, inputs: dict[str, str | Input], target: str,
                 output_format: str | None = None, compression: str | None = None, sep: str | None = None,
                 mode: str | None = None, params: dict | None = None) -> DataFrame:
-    """Run job ``name``; unspecified output settings keep the job's defaults."""
+    """Run job ``name``; unspecified output settings keep the job's defaults.
+
+    Another format than the job's comes with that format's own default codec. Jobs that write lines
+    of a fixed layout take no separator as text. For catalog tables, ``target`` is the table's name.
+    """
     job = JOBS[name]
+    if output_format and output_format != job.output.format:
+        job = replace(job, output=job.output.but(compression=None, header=output_format == "csv"))
+    if sep is not None and job.lines is not None and (output_format or job.output.format) == "text":
+        raise ValueError(f"{name} writes lines of a fixed layout; choose the format csv for another separator")
     resolved = {t: parse_input(s, job.inputs.get(t)) for t, s in inputs.items()}
     changes = {"path": target}
     for key, value in (("format", output_format), ("compression", compression), ("sep", sep), ("mode", mode)):
@@ -73,7 +84,10 @@ def run_job_by_name(spark: SparkSession, tables: str, name: str = "top_products_
     """Run job ``name`` over the retail tables (a folder of Parquet files, or ``catalog:<database>``),
     writing its usual output format."""
     inputs = table_inputs(tables, JOBS[name].tables)
-    return run_by_name(spark, name, inputs, target or scratch_path(spark, f"out-{name}"))
+    if target is None:
+        to_table = JOBS[name].output.format == "table"
+        target = f"{name}_{uuid.uuid4().hex[:12]}" if to_table else scratch_path(spark, f"out-{name}")
+    return run_by_name(spark, name, inputs, target)
 
 
 def report_names() -> list[str]:

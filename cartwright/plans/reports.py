@@ -18,7 +18,7 @@ Plan shape, chosen for tables far larger than one machine:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.calendar import parse_text_timestamp, utc_date, utc_month, utc_text, zone_month
@@ -224,6 +224,43 @@ def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
     return unmatched(products, items, "product_id", "order_item_product_id").select(*PRODUCT_COLUMNS)
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many of the customers who first ordered in a month order again in each later one.
+
+    ``months_later`` is 0 for the month of the first order, where ``share`` is 1. Orders are
+    reduced to one row per customer and month first, so no customer's orders meet in one task.
+    """
+    month = F.year(utc_date("order_date")) * 12 + F.month(utc_date("order_date")) - 1
+    active = (orders.where(F.col("order_customer_id").isNotNull())
+              .select("order_customer_id", month.alias("month")).distinct())
+    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("order_customer_id")))
+    counts = cohorts.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"))
+    everyone = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_later"), "customers",
+        (F.col("customers") / everyone).alias("share"))
+
+
+def deduplicated_order_feed(feed: DataFrame) -> DataFrame:
+    """The order feed with exact re-deliveries removed: rows equal in every column are one row."""
+    return feed.distinct()
+
+
+def order_status_history(feed: DataFrame) -> DataFrame:
+    """Which status each order had from when until when (null: until now), by time of delivery.
+
+    Of several statuses delivered at once the greatest holds; neighbouring deliveries of the same
+    status are one period. Late records take their place by ``received_at``.
+    """
+    by_time = Window.partitionBy("order_id").orderBy("received_at")
+    held = feed.groupBy("order_id", "received_at").agg(F.max("order_status").alias("order_status"))
+    starts = held.where(held["received_at"].isNotNull()).withColumn("before", F.lag("order_status").over(by_time))
+    starts = starts.where(~F.col("order_status").eqNullSafe(F.col("before")))
+    return starts.select("order_id", "order_status", F.col("received_at").alias("valid_from"),
+                         F.lead("received_at").over(by_time).alias("valid_to"))
+
+
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers who never placed an order."""
     return (unmatched(customers, orders, "customer_id", "order_customer_id")
@@ -237,7 +274,7 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines whose order does not exist (repeated rows kept)."""
-    return unmatched(items, orders, "order_item_order_id", "order_id").select(*ITEM_COLUMNS)
+    return unmatched(items, orders, "order_item_order_id", "order_id", unique=True).select(*ITEM_COLUMNS)
 
 
 def orders_unknown_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -422,6 +459,18 @@ def run_repeated_feed_records(spark: SparkSession, tables: str) -> DataFrame:
     return repeated_feed_records(*read_tables(spark, tables, "order_details"))
 
 
+def run_customer_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return customer_retention(*read_tables(spark, tables, "shop_orders"))
+
+
+def run_deduplicated_order_feed(spark: SparkSession, tables: str) -> DataFrame:
+    return deduplicated_order_feed(*read_tables(spark, tables, "order_details"))
+
+
+def run_order_status_history(spark: SparkSession, tables: str) -> DataFrame:
+    return order_status_history(*read_tables(spark, tables, "order_details"))
+
+
 def run_latest_order_status(spark: SparkSession, tables: str) -> DataFrame:
     return latest_order_status(*read_tables(spark, tables, "order_details"))
 

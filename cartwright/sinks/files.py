@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.lines import join_fields, text_columns
 from cartwright.sources.files import AVRO, TEXT_TIMESTAMP_FORMAT
 
 
@@ -23,9 +24,10 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", mode: s
     writer.parquet(path)
 
 
-def write_default(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_default(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """The session's default data source (``spark.sql.sources.default``, Parquet unless changed)."""
-    df.write.mode(mode).save(path)
+    writer = df.write.mode(mode)
+    (writer.option("compression", compression) if compression else writer).save(path)
 
 
 def write_json(df: DataFrame, path: str, compression: str = "none", mode: str = "overwrite") -> None:
@@ -63,9 +65,7 @@ def write_lines(lines: DataFrame | Column, path: str, compression: str = "none",
 def write_delimited_text(df: DataFrame, path: str, sep: str, compression: str = "none",
                          mode: str = "overwrite", null_token: str = "") -> None:
     """Every column joined by ``sep`` into raw lines, a null as ``null_token``."""
-    from cartwright.functions.lines import join_fields
-
-    write_lines(df.select(join_fields(sep, df.columns, null_token).alias("value")), path,
+    write_lines(df.select(join_fields(sep, text_columns(df), null_token).alias("value")), path,
                 compression, mode)
 
 
@@ -80,27 +80,26 @@ def write_single_text_file(lines: DataFrame, path: str, order_by: Sequence[Colum
      .write.mode(mode).option("compression", compression).text(path))
 
 
-def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str, mode: str = "overwrite") -> None:
+def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str, mode: str = "overwrite",
+              compression: str = "none") -> None:
     """XML with one ``row_tag`` element per row under ``root_tag``; null columns are left out."""
-    (df.write.mode(mode).option("rootTag", root_tag).option("rowTag", row_tag)
+    (df.write.mode(mode).option("compression", compression).option("rootTag", root_tag).option("rowTag", row_tag)
      .option("timeZone", "UTC").xml(path))
 
 
-def write_sequence_file(pairs: DataFrame, path: str) -> None:
-    """Two string columns as an uncompressed Hadoop SequenceFile of Text keys and values.
+def write_sequence_file(df: DataFrame, path: str, sep: str = "|") -> None:
+    """An uncompressed Hadoop SequenceFile of Text keys and values: the first column is the key,
+    the others, joined by ``sep``, are the value. Nulls are written as empty text.
 
     There is no DataFrame SequenceFile writer, so this is the one place that leaves the
     DataFrame API: the rows are formatted by Spark expressions first and only the two strings
-    cross into Python. The writer has no save mode, so ``path`` must not exist yet.
+    cross into Python, in the partitions that ``df`` has. The writer has no save mode, so ``path``
+    must not exist yet.
     """
-    key, value = pairs.columns[:2]
-    pairs = pairs.select(F.col(key).cast("string"), F.col(value).cast("string"))
-    # Python work is the slow part here: when the input has fewer partitions than the cluster
-    # has cores (a few large row groups, say), spread the rows out before they cross over.
-    parallelism = pairs.sparkSession.sparkContext.defaultParallelism
-    if pairs.rdd.getNumPartitions() < parallelism:
-        pairs = pairs.repartition(parallelism)
-    pairs.rdd.map(tuple).saveAsSequenceFile(path)
+    key, *values = text_columns(df)
+    if not values:
+        raise ValueError("a SequenceFile needs a key column and at least one other column")
+    df.select(F.coalesce(key, F.lit("")), join_fields(sep, values)).rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_sequence_file(spark: SparkSession, path: str, names: Sequence[str] = ("key", "value")) -> DataFrame:

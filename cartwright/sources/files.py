@@ -7,6 +7,8 @@ ids stay numbers, zip codes keep their leading zeros and no extra pass over the
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +23,20 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns by name, in declared order, cast to the declared types."""
+def conform(df: DataFrame, schema: T.StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Select the declared columns by name, in declared order, cast to the declared types.
+
+    A table whose columns are named by position (``_c0``, ``_c1``, ...) gets the declared names in
+    order. A column that is missing stops the read, unless it is named in ``optional``: then it is
+    null.
+    """
+    if df.columns == [f"_c{at}" for at in range(len(df.columns))]:
+        df = df.toDF(*[field.name for field in schema.fields[:len(df.columns)]],
+                     *df.columns[len(schema.fields):])
     present = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present and f.name not in optional]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}; found: {', '.join(df.columns)}")
     cols = []
     for field in schema.fields:
         src = present.get(field.name.lower())
@@ -93,6 +106,21 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, mode: str =
             .option("mode", mode).json(path))
 
 
+#: Holds a line that is no JSON record, which then has no other values.
+BROKEN_LINE = "broken_line"
+
+
+def feed_schema(schema: T.StructType) -> str:
+    """The declared schema plus :data:`BROKEN_LINE`, for readers that keep broken lines."""
+    return f"{ddl(schema)}, {BROKEN_LINE} string"
+
+
+def read_json_keeping_broken(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON lines as :func:`read_json`, with lines that can't be read kept in :data:`BROKEN_LINE`."""
+    return (spark.read.schema(feed_schema(schema)).option("timeZone", "UTC").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", BROKEN_LINE).json(path))
+
+
 def read_avro(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     df = spark.read.format(AVRO).load(path)
     return conform(df, schema) if schema is not None else df

@@ -1,7 +1,8 @@
 """Continuous ingest of the JSON order feed into a Parquet folder.
 
-New JSON files arriving under the source folder are parsed exactly like the batch load (rows
-whose order date cannot be read are left out) and appended to a Parquet folder. The file sink
+New JSON files arriving under the source folder are parsed exactly like the batch load and
+appended to a Parquet folder. A second query of the same kind can keep what is rejected: rows whose
+order date cannot be read, and lines that are no JSON records. The file sink
 commits each micro-batch in its ``_spark_metadata`` log together with the checkpointed source
 offsets, so a query that is stopped (or loses executors) and restarted from the same checkpoint
 resumes after the last committed batch: no row is lost and none is written twice. Readers of the
@@ -13,15 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwright.schemas import ORDER_FEED, PARSED_ORDER_FEED, ddl
+from cartwright.schemas import ORDER_FEED, PARSED_ORDER_FEED
 from cartwright.sources.feed import parse_order_feed
-from cartwright.sources.files import conform
+from cartwright.sources.files import BROKEN_LINE, conform, feed_schema
 
 
 def order_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame over JSON files arriving under ``source`` (a folder or
     glob), read with the declared feed schema."""
-    reader = spark.readStream.schema(ddl(ORDER_FEED)).option("timeZone", "UTC")
+    reader = (spark.readStream.schema(feed_schema(ORDER_FEED)).option("timeZone", "UTC")
+              .option("columnNameOfCorruptRecord", BROKEN_LINE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(source)
@@ -29,14 +31,14 @@ def order_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 def start_order_feed_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                             available_now: bool = True, processing_time: str | None = None,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start appending parsed feed rows to the Parquet folder ``target``.
+                            max_files_per_trigger: int | None = None, rejects: bool = False) -> StreamingQuery:
+    """Start appending parsed feed rows, or else the ``rejects``, to the Parquet folder ``target``.
 
     ``checkpoint`` holds the query's progress; reuse it to resume. With ``available_now`` the
     query processes what has arrived and stops; otherwise it triggers every ``processing_time``.
     """
-    parsed, _ = parse_order_feed(order_feed_stream(spark, source, max_files_per_trigger))
-    writer = (parsed.writeStream.format("parquet").outputMode("append")
+    parts = parse_order_feed(order_feed_stream(spark, source, max_files_per_trigger))
+    writer = (parts[rejects].writeStream.format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -45,10 +47,17 @@ def start_order_feed_ingest(spark: SparkSession, source: str, target: str, check
     return writer.start()
 
 
-def ingest_order_feed(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
-    """Process every feed file that has arrived, then stop; returns the folder's content."""
-    query = start_order_feed_ingest(spark, source, target, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def ingest_order_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
+                      quarantine: str | None = None) -> DataFrame:
+    """Process every feed file that has arrived, then stop; returns the folder's content.
+
+    With ``quarantine``, rejected rows and lines are appended to that folder.
+    """
+    queries = [start_order_feed_ingest(spark, source, target, checkpoint)]
+    if quarantine:
+        queries.append(start_order_feed_ingest(spark, source, quarantine, f"{checkpoint.rstrip('/')}-rejects", rejects=True))
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return conform(spark.read.parquet(target), PARSED_ORDER_FEED)

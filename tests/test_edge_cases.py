@@ -140,7 +140,7 @@ def test_sql_and_dataframe_rankings_agree(spark, data_dir):
     products_df, = read_tables(spark, f"{data_dir}/odd", "products")
     view = f"products_{uuid.uuid4().hex[:8]}"
     products_df.createOrReplaceTempView(view)
-    by_sql = exports.top_priced_per_category_sql(spark, view, 3)
+    by_sql = exports.top_priced_per_category_sql(spark.table(view), 3)
     by_frame = exports.top_priced_per_category(products_df, 3, with_rank=True)
     assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(map(tuple, by_frame.collect()), key=repr)
 

@@ -21,7 +21,9 @@ def test_malformed_record_stops_a_strict_read(spark, scratch):
 
 def test_conform_selects_declared_columns_by_name(spark):
     df = spark.createDataFrame([("COMPLETE", 7, 5)], "ORDER_STATUS string, order_id int, extra int")
-    out = conform(df, ORDERS)
+    with pytest.raises(ValueError, match="order_date, order_customer_id"):
+        conform(df, ORDERS)
+    out = conform(df, ORDERS, optional=("order_date", "order_customer_id"))
     assert out.columns == ["order_id", "order_date", "order_customer_id", "order_status"]
     assert [tuple(r) for r in out.collect()] == [(7, None, None, "COMPLETE")]
     assert dict(out.dtypes)["order_id"] == "bigint"
