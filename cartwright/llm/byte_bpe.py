@@ -175,17 +175,24 @@ def _decoded(packed: bytes, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def encode(text: Column | str, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Each text's token ids, packed as little-endian unsigned 32-bit integers.
+def _arrays(packed: list[bytes]) -> pa.Array:
+    """Packed ids as arrays of integers."""
+    ends = np.cumsum([0, *(len(own) // 4 for own in packed)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+
+def encode(text: Column | str, ranks: str, pattern: str = SPLIT_PATTERN, packed: bool = True) -> Column:
+    """Each text's token ids, packed as little-endian unsigned 32-bit integers, or else as an array.
 
     ``ranks`` is the path of a rank file that every worker can open. A null or empty text has no
-    ids; strings of special tokens are ordinary text. ``unpack`` gives the ids as an array.
+    ids; strings of special tokens are ordinary text.
     """
-    @F.arrow_udf(T.BinaryType())
+    @F.arrow_udf(T.BinaryType() if packed else T.ArrayType(T.IntegerType()))
     def encode_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks, pattern)
         for batch in texts:
-            yield pa.array([encoder.encode(value.as_py() or "") for value in batch], pa.binary())
+            ids = [encoder.encode(value.as_py() or "") for value in batch]
+            yield pa.array(ids, pa.binary()) if packed else _arrays(ids)
 
     return encode_texts(text)
 
@@ -220,8 +227,7 @@ def unpack(ids: Column | str) -> Column:
     """Packed ids as an array of integers."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def unpack_ids(packed: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(value.as_py() or b"", "<u4").astype(np.int32) for value in packed],
-                        pa.list_(pa.int32()))
+        return _arrays([value.as_py() or b"" for value in packed])
 
     return unpack_ids(ids)
 

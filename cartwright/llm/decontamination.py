@@ -104,6 +104,7 @@ def _template_rows(table: DataFrame, settings: Settings, wanted: np.ndarray | No
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 yield _rows(part["id"], part["text"], settings, wanted)
+        _codes.clear()  # workers live on, and the next job needs the memory
 
     kind = (T.StructType().add("id", table.schema["id"].dataType).add("total", "integer").add("place", "integer")
             .add("window", "long").add("values", T.ArrayType(T.StringType())))

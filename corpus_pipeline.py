@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, without its text."""
-    ids = byte_bpe.unpack(byte_bpe.encode("text", byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken")))
+    ids = byte_bpe.encode("text", byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken"), packed=False)
     return (docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
             .withColumn("n_tokens", F.size("token_ids").cast("long")))
 

@@ -78,6 +78,8 @@ def test_byte_bpe_equals_tiktoken_and_reads_back(spark):
     for row in rows.select("text", byte_bpe.unpack("both.ids").alias("ids"), F.col("both.decoded").alias("decoded")).collect():
         assert row.ids == encoding.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+    arrays = rows.select("text", byte_bpe.encode("text", RANKS, packed=False).alias("ids")).collect()
+    assert all(row.ids == encoding.encode_ordinary(row.text or "") for row in arrays)
 
 
 def test_byte_bpe_appends_and_edits_equal_encoding_anew():
