@@ -10,9 +10,10 @@ most of the dense text is the region whose lines are returned, short ones includ
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,28 +42,44 @@ ARTICLE = frozenset(("article", "main"))
 SPREAD = 1.0
 
 
+class Open(NamedTuple):
+    """An open element: its number, why its text is not article text (or empty), whether it is in an
+    article, and the innermost element around its text that is not inline."""
+
+    tag: str
+    number: int
+    outside: str
+    in_article: bool
+    block: str
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the elements around each."""
+    """Collects the lines of a page: text, number of tags, and the innermost element around each.
+
+    ``parents`` has the element around each element, which comes before it. Time and memory grow
+    with the page, however deep its elements are nested.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str]] = [("", 0, "")]
-        self.elements = 0
+        self.open = [Open("", 0, "", False, "")]
+        self.open_tags: Counter[str] = Counter()
+        self.parents = [0]
         self.text: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.articles: set[int] = set()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append((text, self.tags, self.open[-1].number))
             self.tags = 0
         self.text.clear()
 
     def is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         """Why the element's text is not article text: the kind of element that holds it, or empty."""
-        around = self.open[-1][2]
+        around = self.open[-1].outside
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
         words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|no|with)-[a-z]+", "", names)))
         if tag in ("html", "body") or not words.isdisjoint(OUTSIDE_WORDS):
@@ -70,7 +87,7 @@ class PageLines(HTMLParser):
         if tag in ARTICLE:  # some pages wrap everything in one form
             return "" if around == "form" else around
         header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
-        if tag in OUTSIDE or header and not any(number in self.articles for _, number, _ in self.open):
+        if tag in OUTSIDE or header and not self.open[-1].in_article:
             return around if around not in ("", "form") else tag
         return around
 
@@ -78,28 +95,30 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        if tag == "br" and not self.open[-1][2]:
+        if tag == "br" and not self.open[-1].outside:
             self.text.append(" ")
         if tag in VOID:
             return
         if tag not in INLINE:  # these end an open paragraph, and an item ends the one before
             for ended in ("p", "li") if tag == "li" else ("p",):
-                if next(name for name, _, _ in reversed(self.open) if name not in INLINE) == ended:
+                if self.open[-1].block == ended:
                     self.leave(ended)
-        self.elements += 1
-        outside = self.is_outside(tag, attrs)
-        if outside and not self.open[-1][2]:
+        around, number, outside = self.open[-1], len(self.parents), self.is_outside(tag, attrs)
+        if outside and not around.outside:
             self.end_line()
-        if tag in ARTICLE and not outside:
-            self.articles.add(self.elements)
-        self.open.append((tag, self.elements, outside))
+        is_article = tag in ARTICLE and not outside
+        if is_article:
+            self.articles.add(number)
+        self.parents.append(around.number)
+        self.open_tags[tag] += 1
+        self.open.append(Open(tag, number, outside, is_article or around.in_article, around.block if tag in INLINE else tag))
 
     def leave(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        closed = "" if self.open_tags[tag] else tag
+        while closed != tag:
+            closed = self.open.pop().tag
+            self.open_tags[closed] -= 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -108,7 +127,7 @@ class PageLines(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if not self.open[-1].outside:
             self.text.append(data)
 
 
@@ -131,18 +150,22 @@ def main_text(html: str) -> str:
     lengths = np.array([len(text) for text, _, _ in page.lines], float)
     density = smoothed(lengths / (1 + np.array([tags for _, tags, _ in page.lines])))
     dense = density >= density.mean() - density.std()
-    weight: dict[int, float] = defaultdict(float)
-    held: dict[int, int] = defaultdict(int)
-    for (_, _, around), length in zip(page.lines, np.where(dense, lengths, 0).tolist()):
-        for element in around:
-            weight[element] += length
-            held[element] += 1
+    weight, held = [0.0] * len(page.parents), [0] * len(page.parents)
+    for (_, _, element), length in zip(page.lines, np.where(dense, lengths, 0).tolist()):
+        weight[element] += length
+        held[element] += 1
+    for element in range(len(weight) - 1, 0, -1):
+        weight[page.parents[element]] += weight[element]
+        held[page.parents[element]] += held[element]
     # The region is the article with most dense text or, on pages without one, the innermost
     # element of several lines that holds at least two thirds of it.
     region = (max(page.articles, key=lambda element: (weight[element], -element)) if page.articles
-              else max(element for element in weight
+              else max(element for element in range(len(weight))
                        if weight[element] >= weight[0] * 2 / 3 and (held[element] > 1 or not element)))
-    return "\n\n".join(text for text, _, around in page.lines if region in around)
+    inside = [not region]
+    for element in range(1, len(weight)):
+        inside.append(element == region or inside[page.parents[element]])
+    return "\n\n".join(text for text, _, element in page.lines if inside[element])
 
 
 def extract_main_text(html: Column | str) -> Column:
