@@ -4,6 +4,9 @@ Numbers, names and units become typed placeholders, in the documents and in the
 items. Windows of the resulting templates are joined by their hash. Where a document runs through
 the windows of an item, each of the item's values must stand for one and the same value of the
 document; windows that break this don't count.
+
+Names are told by their capitals, so a copy in other case would have other placeholders. Every text
+is therefore read a second time in lower case, where names are ordinary words.
 """
 
 from __future__ import annotations
@@ -80,9 +83,11 @@ def template_windows(text: bytes, settings: Settings) -> tuple[np.ndarray, np.nd
 
 
 def _rows(ids: pa.Array, texts: pa.Array, settings: Settings, wanted: np.ndarray | None) -> pa.RecordBatch:
-    """A row for each window: id, number of windows, place, hash, and the values of its placeholders."""
+    """A row for each window: id, whether read in lower case, number of windows, place, hash, and the
+    values of its placeholders."""
     rows: list[tuple] = []
-    for id, text in zip(ids, utf8(texts)):
+    for id, text, lower in ((id, *reading) for id, text in zip(ids, utf8(texts))
+                            for reading in ((text, False), (text.decode().lower().encode(), True))):
         places, hashes, words, codes = template_windows(text, settings)
         total = len(hashes)
         if wanted is not None:
@@ -91,11 +96,11 @@ def _rows(ids: pa.Array, texts: pa.Array, settings: Settings, wanted: np.ndarray
         for place, value in zip(places.tolist(), hashes.view(np.int64).tolist()):
             run = range(place, min(place + settings.width, len(words)))
             values = [words[at].decode("utf-8", "replace") for at in run if codes[at] <= UNIT]
-            rows.append((id.as_py(), total, place, value, values))
-    kinds = (ids.type, pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string()))
+            rows.append((id.as_py(), lower, total, place, value, values))
+    kinds = (ids.type, pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string()))
     columns = zip(*rows) if rows else [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                                      ["id", "total", "place", "window", "values"])
+                                      ["id", "lower", "total", "place", "window", "values"])
 
 
 def _template_rows(table: DataFrame, settings: Settings, wanted: np.ndarray | None = None) -> DataFrame:
@@ -106,8 +111,8 @@ def _template_rows(table: DataFrame, settings: Settings, wanted: np.ndarray | No
                 yield _rows(part["id"], part["text"], settings, wanted)
         _codes.clear()  # workers live on, and the next job needs the memory
 
-    kind = (T.StructType().add("id", table.schema["id"].dataType).add("total", "integer").add("place", "integer")
-            .add("window", "long").add("values", T.ArrayType(T.StringType())))
+    kind = (T.StructType().add("id", table.schema["id"].dataType).add("lower", "boolean").add("total", "integer")
+            .add("place", "integer").add("window", "long").add("values", T.ArrayType(T.StringType())))
     return table.mapInArrow(rows, kind)
 
 
@@ -152,9 +157,9 @@ def find_leaks(docs: DataFrame, id: str, text: str, items: DataFrame, item_id: s
 
     found = _template_rows(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), settings, wanted)
     matches = found.drop("total").join(item_windows.select(
-        "window", "total", F.col("id").alias("item"), F.col("place").alias("item_place"),
-        F.col("values").alias("item_values")), "window")
-    runs = matches.groupBy("id", "item", "total").agg(
+        "window", "lower", "total", F.col("id").alias("item"), F.col("place").alias("item_place"),
+        F.col("values").alias("item_values")), ["window", "lower"])
+    runs = matches.groupBy("id", "item", "lower", "total").agg(
         F.collect_list(F.struct("place", "item_place", "values", "item_values")).alias("matches"))
 
     @F.arrow_udf(T.IntegerType())
