@@ -54,12 +54,22 @@ def parse(formatted: Column) -> Column:
     return F.transform(_pieces(formatted), turn)
 
 
+def learned_texts(formatted: Column | str, runs: Column) -> Column:
+    """The texts under the mask ``loss_runs``, in order and as they were before they were escaped."""
+    def text(piece: Column, at: Column) -> Column:
+        head, own = F.get(runs, at * 3), F.get(runs, at * 3 + 1)
+        return F.when(own["learned"], unescape(F.substr(piece, head["length"] - len(BEGIN) + 1, own["length"])))
+
+    return F.filter(F.transform(_pieces(formatted), text), F.isnotnull)
+
+
 def format_conversations(rows: DataFrame, conversation: str, turn: str, role: str, text: str,
                          learned: str = "assistant") -> DataFrame:
     """One row for each conversation: its id, ``formatted``, and ``loss_runs``.
 
     ``loss_runs`` is the mask of what a model learns from: lengths of consecutive parts of
-    ``formatted`` in code points, each with a flag that is true for texts of role ``learned``.
+    ``formatted`` in code points, each with a flag that is true for texts of role ``learned``. Every
+    turn has three: what stands before its text, the text, and the end mark.
     Null roles and texts read as empty. Turns are ordered by ``turn``, nulls first; equal or
     repeated ones by role and text.
     """

@@ -74,12 +74,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted, and what reads back from it: turns, and texts learned from."""
     formatted = chat.format_conversations(conversations, "conv_id", "turn", "role", "text")
-    turns = chat.parse(F.col("formatted"))
-    read = formatted.select("conv_id", "formatted", turns.alias("turns"))
+    learned = F.array_join(chat.learned_texts("formatted", F.col("loss_runs")), "")
+    read = formatted.select("conv_id", "formatted", chat.parse(F.col("formatted")).alias("turns"), learned.alias("learned"))
     whole = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.filter("turns", lambda turn: turn["role"] == "assistant")["text"], "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
-                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
 
 

@@ -94,10 +94,10 @@ def test_chat_reads_back_whatever_the_texts_hold(spark):
     rows = [(conversation, turn, role, text) for conversation, text in enumerate(texts)
             for turn, role in enumerate(("user", "assistant", "odd\nrole\\s", None))]
     formatted = chat.format_conversations(spark.createDataFrame(rows, "id int, turn int, role string, text string"), "id", "turn", "role", "text")
-    for row in formatted.withColumn("turns", chat.parse(F.col("formatted"))).collect():
+    for row in formatted.select("*", chat.parse(F.col("formatted")).alias("turns"), chat.learned_texts("formatted", F.col("loss_runs")).alias("learned")).collect():
         assert [(turn.role, turn.text) for turn in row.turns] == [(role or "", text or "") for id, _, role, text in rows if id == row.id]
         assert sum(run.length for run in row.loss_runs) == len(row.formatted)
-        assert sum(run.learned for run in row.loss_runs) == 1
+        assert row.learned == [text or "" for id, _, role, text in rows if id == row.id and role == "assistant"]
 
 
 def test_main_text_leaves_out_what_surrounds_the_article():
@@ -106,6 +106,7 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     <script>var a = "</p>";</script><div class="comments"><p>Reader</p></div></article><footer>&copy; x</footer></body></html>"""
     assert html_text.main_text(page) == "Head & line\n\nOne bold word more\n\nTwo"
     assert html_text.main_text("<div id=menu>a</div><div><h2>T</h2><p>Several words of text.</p><p>b</p></div>") == "T\n\nSeveral words of text.\n\nb"
+    assert html_text.main_text("<article>" + "<div>x" * 50_000) == "\n\n".join("x" * 50_000)  # elements that are never closed
     assert html_text.main_text("") == html_text.main_text("<article></article><aside>x</aside>") == ""
 
 
@@ -172,10 +173,11 @@ def test_benchmark_items_are_found_with_other_parameters(spark):
     again = item.replace("Anna", "Boris").replace("120", "3.5").replace(" 2 ", " 7 ")
     mixed = "If Boris drives 90 km in 2 hours then how fast does Carla drive on the whole road"
     docs = [(1, f"{prose(1, 30)}. {item} {prose(2, 30)}"), (2, f"{prose(3, 30)} {again}? {prose(4, 9)}"), (3, f"{prose(5, 20)} {mixed}"),
-            (4, prose(6, 200)), (5, None), (6, ""), (2, f"{prose(3, 30)} {again}? {prose(4, 9)}")]
+            (4, prose(6, 200)), (5, None), (6, ""), (2, f"{prose(3, 30)} {again}? {prose(4, 9)}"),
+            (7, f"{prose(7, 30)} {item.upper()}"), (8, f"{item.lower()} {prose(8, 30)}")]
     items = spark.createDataFrame([(9, item), (10, None), (11, "")], "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text", items, "item_id", "text")
-    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 9), (2, 9)]
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 9), (2, 9), (7, 9), (8, 9)]
 
 
 def test_nearest_vectors_equal_brute_force(spark):
