@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.functions.calendar import utc_unix_day
+from cartwright.functions.calendar import utc_month, utc_unix_day
 from cartwright.functions.lines import join_fields
 from cartwright.functions.money import money, money_sum, money_text
 from cartwright.functions.text import prefix
@@ -216,6 +216,26 @@ def customer_name_codes(customers: DataFrame, first: int = 3, last: int = 2) ->
                                               prefix("customer_lname", last)]).alias("new_col"))
 
 
+def sales_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                categories: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every order line once, with its order, customer, product, category and department.
+
+    No line is lost: where an id is null or unknown, the columns from there on are null. The keys on
+    the right are unique, so nothing stands between shuffle and join and a hot product can be split.
+    """
+    placed = orders.join(customers.select(F.col("customer_id").alias("order_customer_id"), "customer_city", "customer_state"),
+                         "order_customer_id", "left").withColumn("order_month", utc_month("order_date"))
+    catalog = (products.join(categories, F.col("product_category_id") == F.col("category_id"), "left")
+               .join(departments, F.col("category_department_id") == F.col("department_id"), "left")
+               .select(F.col("product_id").alias("order_item_product_id"), "product_name", "category_name", "department_name"))
+    return (items.dropDuplicates(["order_item_id"]).withColumnRenamed("order_item_order_id", "order_id")
+            .join(placed, "order_id", "left").join(catalog, "order_item_product_id", "left")
+            .select("order_item_id", "order_id", "order_date", "order_status", F.col("order_customer_id").alias("customer_id"),
+                    "customer_city", "customer_state", F.col("order_item_product_id").alias("product_id"), "product_name",
+                    "category_name", "department_name", F.col("order_item_quantity").alias("quantity"),
+                    F.col("order_item_subtotal").alias("subtotal"), "order_month"))
+
+
 def unchanged(df: DataFrame) -> DataFrame:
     """The input as it is (format conversion jobs)."""
     return df
@@ -463,6 +483,21 @@ CUSTOMERS_PARTITIONED_BY_STATE = _job(
     ["customers"], unchanged, CUSTOMERS, Output("", "parquet", partition_by=("customer_state",)),
     inputs={"customers": Input("", "parquet")})
 
+SALES_FACT_TABLE = _job(
+    "sales_fact_table", "All order lines with their order, customer, product, category and department, as Parquet by month.",
+    ["order_items", "shop_orders", "customers", "products", "categories", "departments"], sales_facts,
+    _schema(("order_item_id", L), ("order_id", L), ("order_date", T.TimestampType()), ("order_status", S), ("customer_id", L),
+            ("customer_city", S), ("customer_state", S), ("product_id", L), ("product_name", S), ("category_name", S),
+            ("department_name", S), ("quantity", I), ("subtotal", T.DoubleType()), ("order_month", S)),
+    Output("", "parquet", partition_by=("order_month",)),
+    inputs={"order_items": Input("", "parquet"), "shop_orders": Input("", "parquet"),
+            **{t: Input("", "avro") for t in ("customers", "products", "categories", "departments")}})
+
+APPLY_ORDER_FEED = _job(
+    "apply_order_feed", "Orders brought up to date from the delivery feed, as Parquet.",
+    ["shop_orders", "order_details"], reports.updated_orders, ORDERS, Output("", "parquet"),
+    inputs={"shop_orders": Input("", "parquet"), "order_details": Input("", "parquet")})
+
 REGISTER_PRODUCT_REPLICA = _job(
     "register_product_replica", "Products from headerless CSV published as the catalog table product_replica.",
     ["products"], unchanged, PRODUCTS, Output("product_replica", "table"),
@@ -525,6 +560,14 @@ def run_customers_partitioned_by_state(spark: SparkSession, tables: str, target:
     return _from_tables(spark, CUSTOMERS_PARTITIONED_BY_STATE, tables, target)
 
 
+def run_sales_fact_table(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    return _from_tables(spark, SALES_FACT_TABLE, tables, target)
+
+
+def run_apply_order_feed(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    return _from_tables(spark, APPLY_ORDER_FEED, tables, target)
+
+
 def run_orders_to_lines(spark: SparkSession, tables: str, target: str | None = None, sep: str = "|",
                         null_token: str = "") -> DataFrame:
     return _from_tables(spark, ORDERS_TO_LINES, tables, target, sep=sep, null_token=null_token)

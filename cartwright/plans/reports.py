@@ -200,6 +200,53 @@ def product_buyers(items: DataFrame, orders: DataFrame) -> DataFrame:
             .groupBy("product_id").agg(F.count_distinct("order_customer_id").alias("buyers")))
 
 
+def products_bought_together(items: DataFrame, min_support: float = 0.0001) -> DataFrame:
+    """Pairs of products in the same order, for cross-selling: in how many orders, and ``lift``, how
+    many times as often as if they were bought independently.
+
+    Pairs in less than ``min_support`` of all orders are left out. So are, before any pairing, the
+    products that are in fewer orders themselves: no pair with them could be frequent enough, and the
+    rest are at most an average order's products divided by ``min_support``, however large an order is.
+    """
+    lines = items.select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"))
+    lines = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    orders = lines.select(F.count_distinct("order_id")).scalar()
+    held = F.count(F.lit(1))
+    baskets = lines.distinct()
+    frequent = baskets.groupBy("product_id").agg(held.alias("held")).where(F.col("held") / orders >= min_support)
+    kept = baskets.join(frequent, "product_id")
+    one = kept.select("order_id", F.col("product_id").alias("product_a"), F.col("held").alias("held_a"))
+    other = kept.select("order_id", F.col("product_id").alias("product_b"), F.col("held").alias("held_b"))
+    pairs = (one.join(other, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "held_a", "product_b", "held_b").agg(held.alias("orders")))
+    return pairs.where(F.col("orders") / orders >= min_support).select(
+        "product_a", "product_b", "orders", (F.col("orders") * orders / (F.col("held_a") * F.col("held_b"))).alias("lift"))
+
+
+def monthly_category_ranking(items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Categories ranked by revenue in each UTC month, with their rank in the month before, by SQL.
+
+    Equal revenues share a rank, and null revenue comes last. Order lines are summed by month and
+    product before products are attached, so a best-selling product never meets in one task.
+    """
+    return items.sparkSession.sql("""
+        WITH sold AS (
+            SELECT month, order_item_product_id AS product_id, sum(CAST(order_item_subtotal AS DECIMAL(18,2))) AS revenue
+            FROM {items} JOIN {orders} ON order_item_order_id = order_id GROUP BY ALL
+        ), per_category AS (
+            SELECT month, category_id, category_name, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
+            FROM sold JOIN {products} USING (product_id) JOIN {categories} ON product_category_id = category_id
+            GROUP BY ALL
+        ), ranked AS (
+            SELECT *, dense_rank() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST) AS rank FROM per_category
+        )
+        SELECT *, CASE WHEN add_months(to_date(lag(month) OVER by_month, 'yyyy-MM'), 1) = to_date(month, 'yyyy-MM')
+                       THEN lag(rank) OVER by_month END AS previous_rank
+        FROM ranked WINDOW by_month AS (PARTITION BY category_id ORDER BY month)""",
+        items=items, orders=orders.select("order_id", utc_month("order_date").alias("month")), products=products,
+        categories=categories)
+
+
 def preview_orders(orders: DataFrame, rows: int = 20) -> DataFrame:
     """A bounded preview: the ``rows`` orders with the smallest ids."""
     return top_k(orders.select(*ORDER_COLUMNS), [F.col("order_id").asc()], rows)
@@ -329,6 +376,23 @@ def latest_order_status(feed: DataFrame) -> DataFrame:
                     F.col("_latest.received_at").alias("received_at")))
 
 
+def updated_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """The orders brought up to date from the feed: known ones take the status of their latest
+    delivery, unknown ones are added with all its values.
+
+    Of several deliveries received at once, that with the greatest status, date and customer counts.
+    A date that can't be read is null. Applying the same feed again changes nothing.
+    """
+    latest = F.max(F.struct("received_at", "order_status", "order_ts", "order_customer_id"))
+    delivered = with_order_ts(feed).groupBy("order_id").agg(latest.alias("latest"))
+    known = orders.select("order_id", F.struct("order_date", "order_customer_id", "order_status").alias("known"))
+    has_known, has_latest = F.col("known").isNotNull(), F.col("latest").isNotNull()
+    return known.join(delivered, "order_id", "full").select(
+        "order_id", F.when(has_known, F.col("known.order_date")).otherwise(F.col("latest.order_ts")).alias("order_date"),
+        F.when(has_known, F.col("known.order_customer_id")).otherwise(F.col("latest.order_customer_id")).alias("order_customer_id"),
+        F.when(has_latest, F.col("latest.order_status")).otherwise(F.col("known.order_status")).alias("order_status"))
+
+
 def late_order_records(feed: DataFrame, hours: int = 24) -> DataFrame:
     """Feed records received more than ``hours`` after their parsed order time."""
     gap = F.unix_micros("received_at") - F.unix_micros("order_ts")
@@ -419,6 +483,14 @@ def run_product_buyers(spark: SparkSession, tables: str) -> DataFrame:
     return product_buyers(*read_tables(spark, tables, "order_items", "shop_orders"))
 
 
+def run_products_bought_together(spark: SparkSession, tables: str, min_support: float = 0.0001) -> DataFrame:
+    return products_bought_together(*read_tables(spark, tables, "order_items"), min_support=min_support)
+
+
+def run_monthly_category_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly_category_ranking(*read_tables(spark, tables, "order_items", "shop_orders", "products", "categories"))
+
+
 def run_preview_orders(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:
     return preview_orders(*read_tables(spark, tables, "shop_orders"), rows=rows)
 
