@@ -6,7 +6,7 @@ the windows of an item, each of the item's values must stand for one and the sam
 document; windows that break this don't count.
 
 Names are told by their capitals, so a copy in other case would have other placeholders. Every text
-is therefore read a second time in lower case, where names are ordinary words.
+is therefore also read as if in lower case, where names are ordinary words.
 """
 
 from __future__ import annotations
@@ -53,14 +53,20 @@ def _code(word: bytes) -> int:
     """The placeholder of a number or of a word with a capital, which is taken for a name; else a hash."""
     if word.isdigit():
         return NUMBER
-    return NAME if word.decode("utf-8", "replace")[0].isupper() else xxhash.xxh64_intdigest(word) | 4
+    return NAME if word.decode("utf-8", "replace")[0].isupper() else _lower_code(word)
 
 
-_codes = Memo(_code, REMEMBERED_WORDS)
+def _lower_code(word: bytes) -> int:
+    """The hash of a word in lower case."""
+    return xxhash.xxh64_intdigest(word.decode("utf-8", "replace").lower()) | 4
 
 
-def template(text: bytes) -> tuple[list[bytes], np.ndarray]:
-    """The words of a text and their codes: a placeholder's number or a hash."""
+_codes, _lower_codes = Memo(_code, REMEMBERED_WORDS), Memo(_lower_code, REMEMBERED_WORDS // 4)
+
+
+def template(text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words of a text and their codes, a placeholder's number or a hash: with names as
+    placeholders, and as if in lower case."""
     numbers = _DIGIT.search(text)
     if numbers:
         text = _BEHIND_NUMBER.sub(b" ", _IN_NUMBER.sub(b"", text))
@@ -70,25 +76,26 @@ def template(text: bytes) -> tuple[list[bytes], np.ndarray]:
         for at in np.flatnonzero(codes[:-1] == NUMBER) + 1:
             if words[at].lower() in UNITS:
                 codes[at] = UNIT
-    return words, codes
+    names, lower = np.flatnonzero(codes == NAME), codes.copy()
+    lower[names] = np.fromiter((_lower_codes[words[at]] for at in names.tolist()), np.uint64, len(names))
+    return words, codes, lower
 
 
-def template_windows(text: bytes, settings: Settings) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Where the windows with enough literal words begin, their hashes, and the words with their codes."""
-    words, codes = template(text)
+def template_windows(codes: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows with enough literal words begin, and their hashes."""
     hashes = windows(codes, settings.width)
     literal = np.concatenate([[0], np.cumsum(codes > UNIT)])
     enough = literal[len(literal) - len(hashes):] - literal[:len(hashes)] >= settings.literal
-    return np.flatnonzero(enough), hashes[enough], words, codes
+    return np.flatnonzero(enough), hashes[enough]
 
 
 def _rows(ids: pa.Array, texts: pa.Array, settings: Settings, wanted: np.ndarray | None) -> pa.RecordBatch:
     """A row for each window: id, whether read in lower case, number of windows, place, hash, and the
     values of its placeholders."""
     rows: list[tuple] = []
-    for id, text, lower in ((id, *reading) for id, text in zip(ids, utf8(texts))
-                            for reading in ((text, False), (text.decode().lower().encode(), True))):
-        places, hashes, words, codes = template_windows(text, settings)
+    for id, words, codes, lower in ((id, words, codes, lower) for id, text in zip(ids, utf8(texts))
+                                    for words, *readings in (template(text),) for lower, codes in enumerate(readings)):
+        places, hashes = template_windows(codes, settings)
         total = len(hashes)
         if wanted is not None:
             found = wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
@@ -96,7 +103,7 @@ def _rows(ids: pa.Array, texts: pa.Array, settings: Settings, wanted: np.ndarray
         for place, value in zip(places.tolist(), hashes.view(np.int64).tolist()):
             run = range(place, min(place + settings.width, len(words)))
             values = [words[at].decode("utf-8", "replace") for at in run if codes[at] <= UNIT]
-            rows.append((id.as_py(), lower, total, place, value, values))
+            rows.append((id.as_py(), bool(lower), total, place, value, values))
     kinds = (ids.type, pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string()))
     columns = zip(*rows) if rows else [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
@@ -109,7 +116,8 @@ def _template_rows(table: DataFrame, settings: Settings, wanted: np.ndarray | No
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 yield _rows(part["id"], part["text"], settings, wanted)
-        _codes.clear()  # workers live on, and the next job needs the memory
+        for memo in (_codes, _lower_codes):  # workers live on, and the next job needs the memory
+            memo.clear()
 
     kind = (T.StructType().add("id", table.schema["id"].dataType).add("lower", "boolean").add("total", "integer")
             .add("place", "integer").add("window", "long").add("values", T.ArrayType(T.StringType())))
