@@ -23,21 +23,21 @@ from cartwright.llm.tables import written
 from cartwright.llm.text import mix, plain_words, utf8, windows, word_hashes
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Texts of one bucket that are compared with each other at a time.
-BLOCK = 2048
 
 
 @dataclass(frozen=True)
 class Settings:
     """``width`` words make a window; texts are near duplicates from ``similarity`` on. Signatures
     have ``bands`` of ``rows`` coordinates: pairs at a similarity of 0.8 share no band in one case
-    of 1,500. ``weighted`` counts repeated windows; else texts are plain sets."""
+    of 1,500. ``weighted`` counts repeated windows; else texts are plain sets. Buckets of over
+    ``block`` texts are compared in parts of about that size."""
 
     width: int = 5
     similarity: float = 0.8
     bands: int = 24
     rows: int = 6
     weighted: bool = False
+    block: int = 2048
 
 
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, coordinates: int) -> np.ndarray:
@@ -100,12 +100,20 @@ def _signatures(ids: pa.Array, texts: pa.Array, settings: Settings) -> pa.Record
                                       ["id", "content", "bands", "sketch"])
 
 
+def _unpacked(sketches: pa.Array) -> np.ndarray:
+    """A row of coordinates for each sketch, four bits of each."""
+    packed = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+    return np.concatenate([packed >> 4, packed & 15], axis=1)
+
+
+def _estimates(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """How similar the texts are to one; of the four bits of a coordinate, one in 16 agrees by chance."""
+    return ((sketches == one).mean(axis=1) * 16 - 1) / 15
+
+
 def likely_links(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
     """The most similar pairs that connect everything connected by pairs of ``least`` or more: a
-    spanning forest, which holds every text's most similar partner.
-
-    ``sketches`` has four bits of each coordinate, so one in 16 agrees by chance.
-    """
+    spanning forest, which holds every text's most similar partner."""
     count = len(sketches)
     best, via, out = np.full(count, -1.0), np.zeros(count, np.int64), np.zeros(count, bool)
     links, at = [], 0
@@ -113,53 +121,81 @@ def likely_links(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
         if best[at] >= least:
             links.append((at, int(via[at])))
         out[at] = True
-        near = ((sketches == sketches[at]).mean(axis=1) * 16 - 1) / 15
+        near = _estimates(sketches, sketches[at])
         better = ~out & (near > best)
         best[better], via[better] = near[better], at
         at = int(np.argmax(np.where(out, -2.0, best)))
     return links
 
 
-class BucketLinks:
-    """Links inside the runs of equal band keys, given rows sorted by key and sketch.
-
-    A run of over ``BLOCK`` texts is taken in blocks. Each goes with one text of every group found
-    before, so the work grows with the run and not with its square.
-    """
+class GroupLinks:
+    """Links inside the runs of equal group numbers, given rows sorted by them."""
 
     def __init__(self, least: float):
-        self.least, self.key, self.links = least, None, []
-        self.ids, self.sketches = np.zeros(0, np.int64), None
+        self.least, self.group, self.links = least, None, []
+        self.ids, self.sketches = [], []
 
     def link(self) -> None:
-        """Link the texts at hand and keep one of each group."""
-        if len(self.ids) > 1:
-            pairs = likely_links(self.sketches, self.least)
-            self.links.extend((int(self.ids[a]), int(self.ids[b])) for a, b in pairs)
-            kept = np.ones(len(self.ids), bool)
-            kept[[a for a, _ in pairs]] = False
-            self.ids, self.sketches = self.ids[kept], self.sketches[kept]
-
-    def add(self, keys: np.ndarray, ids: np.ndarray, packed: np.ndarray) -> None:
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-        for start, end in zip(starts, [*starts[1:], len(keys)]):
-            if keys[start] != self.key:
+        """Link the texts at hand."""
+        ids = np.concatenate([*self.ids, np.zeros(0, np.int64)])
+        if len(ids) > 1:
+            pairs = likely_links(_unpacked(pa.chunked_array(self.sketches)), self.least)
+            self.links.extend((int(ids[a]), int(ids[b])) for a, b in pairs)
+        self.ids, self.sketches = [], []
+
+    def add(self, groups: np.ndarray, ids: np.ndarray, sketches: pa.Array) -> None:
+        starts = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(groups)]):
+            if groups[start] != self.group:
                 self.link()
-                self.key, self.ids, self.sketches = keys[start], ids[:0], np.zeros((0, 2 * packed.shape[1]), np.uint8)
-            if end - start == 1 and end < len(keys) and not len(self.ids):
+                self.group = groups[start]
+            if end - start == 1 and end < len(groups) and not self.ids:
                 continue  # alone in its run
-            for at in range(start, end, BLOCK):
-                part = packed[at:min(at + BLOCK, end)]
-                self.ids = np.concatenate([self.ids, ids[at:at + len(part)]])
-                self.sketches = np.concatenate([self.sketches, np.concatenate([part >> 4, part & 15], axis=1)])
-                if len(self.ids) >= BLOCK:
-                    self.link()
+            self.ids.append(ids[start:end])
+            self.sketches.append(sketches.slice(start, end - start))
 
     def taken(self) -> pa.RecordBatch:
         links, self.links = self.links, []
         return pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
 
 
+def _links_between_classes(table: pa.Table, least: float, most: int) -> pa.Table:
+    """For each text that ``asks``, its ``most`` likely links to the others' texts of other classes.
+    They name their bucket if the text has more."""
+    asks = table["asks"].to_numpy()
+    asking, asked = table.filter(pa.array(asks)), table.filter(pa.array(~asks))
+    sketches, ids, classes = _unpacked(asked["sketch"]), asked["id"].to_numpy(), asked["class"].to_numpy()
+    links = []
+    for id, own, sketch in zip(asking["id"].to_pylist(), asking["class"].to_pylist(), _unpacked(asking["sketch"])):
+        near = np.where(classes == own, -1, _estimates(sketches, sketch))
+        fit = np.flatnonzero(near >= least)
+        key = table["key"][0].as_py() if len(fit) > most else None
+        links.extend((id, other, key) for other in ids[fit[np.argsort(-near[fit])[:most]]].tolist())
+    return pa.table({name: pa.array([link[at] for link in links], pa.int64()) for at, name in enumerate(("a", "b", "key"))})
+
+
+def _between_classes(buckets: DataFrame, classes: DataFrame, least: float, most: int, block: int) -> DataFrame:
+    """Likely links between texts of a bucket that are in different classes.
+
+    The texts outside a bucket's largest class are compared with all others. Both sides are dealt
+    into blocks, and each pair of blocks is a group of its own, so no task holds a whole bucket.
+    """
+    members = written(buckets.join(classes.withColumnRenamed("node", "id"), "id", "left")
+                      .select("key", "id", "sketch", F.coalesce("component", "id").alias("class")), "open-buckets")
+    sizes = written(members.groupBy("key", "class").count().groupBy("key")
+                    .agg(F.max_by("class", "count").alias("largest"), F.sum("count").alias("all"),
+                         (F.sum("count") - F.max("count")).alias("rest")).filter("rest > 0"), "bucket-sizes")
+    asking, asked = F.ceil(F.col("rest") / block), F.ceil(F.col("all") / (8 * block))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    rows = members.join(sizes, "key")
+    columns = ["key", "id", "class", "sketch"]
+    sides = (rows.filter("class != largest").select(*columns, F.lit(True).alias("asks"), own(asking).alias("from"), every(asked).alias("to"))
+             .union(rows.select(*columns, F.lit(False).alias("asks"), every(asking).alias("from"), own(asked).alias("to"))))
+    return sides.groupBy("key", "from", "to").applyInArrow(lambda table: _links_between_classes(table, least, most),
+                                                           "a long, b long, key long")
+
+
 def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Settings()) -> DataFrame:
     """One row for each row of ``docs``: its ``id`` and ``class_id``, the smallest id of its class.
 
@@ -181,39 +217,56 @@ def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Se
     firsts = written(signed.groupBy("content").agg(F.min("id").alias("first")), "different-texts")
     buckets = (signed.join(firsts.select(F.col("first").alias("id"), "content"), ["id", "content"], "left_semi")
                .select("id", "sketch", F.explode("bands").alias("key")))
+    large = written(buckets.groupBy("key").count().filter(F.col("count") > settings.block), "large-buckets")
     # Estimates are off by less than 3.5 standard deviations.
     off = (settings.similarity * (1 - settings.similarity) / (settings.bands * settings.rows)) ** 0.5
+    least = settings.similarity - 3.5 * off
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = BucketLinks(settings.similarity - 3.5 * off)
+        links = GroupLinks(least)
         for batch in batches:
             if len(batch):
-                packed = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(len(batch), -1)
-                links.add(batch["key"].to_numpy(), batch["id"].to_numpy(), packed)
+                links.add(batch["group"].to_numpy(), batch["id"].to_numpy(), batch["sketch"])
                 yield links.taken()
         links.link()
         yield links.taken()
 
-    likely = buckets.repartition("key").sortWithinPartitions("key", "sketch").mapInArrow(link, "a long, b long")
-    likely = written(likely.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                     .filter("a != b").distinct(), "likely-links")
-
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_windows(value, settings.width) for value in utf8(batch["text"])]
             sets = [elements.astype(np.uint32).view(np.int32) for elements, _ in found]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int32()))], ["id", "windows"])
 
-    linked = written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-texts")
-    sets = written(texts.join(linked, "id", "left_semi").mapInArrow(shingle, "id long, windows array<int>")
-                   .dropDuplicates(["id"]), "window-sets")
-    both = (likely.join(sets.select(F.col("id").alias("a"), F.col("windows").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("windows").alias("of_b")), "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    links = both.filter(common >= settings.similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
-    classes = connected(links, "a", "b").select(F.col("node").alias("first"), F.col("component").alias("class"))
-    named = written(firsts.join(classes, "first", "left").select("content", F.coalesce("class", "first").alias("class")),
-                    "classes")
+    def similar(likely: DataFrame) -> DataFrame:
+        """The pairs that are as similar as they seem, by their texts."""
+        linked = written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-texts")
+        sets = written(texts.join(linked, "id", "left_semi").mapInArrow(shingle, "id long, windows array<int>")
+                       .dropDuplicates(["id"]), "window-sets")
+        both = (likely.join(sets.select(F.col("id").alias("a"), F.col("windows").alias("of_a")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("windows").alias("of_b")), "b"))
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return both.filter(common >= settings.similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+
+    # Large buckets are first linked in random parts, others whole.
+    part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("count") / settings.block))
+    groups = buckets.join(large, "key", "left").select(
+        "id", "sketch", F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("key", part)).alias("group"))
+    found = groups.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
+    pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    checked = written(found.select(*pair).filter("a != b").distinct(), "likely-links")
+    classes = connected(similar(checked), "a", "b")
+    # Then only links between classes can change anything. Each round takes more of them for a text.
+    still_open, most = large.select("key"), 8
+    while not still_open.isEmpty():
+        found = written(_between_classes(buckets.join(still_open, "key", "left_semi"), classes, least, most, settings.block),
+                        "links-between-classes")
+        new = written(found.select(*pair).distinct().join(checked, ["a", "b"], "left_anti"), "likely-links")
+        if not new.isEmpty():
+            checked = checked.union(new)
+            classes = connected(similar(new).union(classes.select("node", "component")), "a", "b")
+        still_open, most = found.filter("key is not null").select("key").distinct(), most * 8
+    named = written(firsts.join(classes.withColumnRenamed("node", "first"), "first", "left")
+                    .select("content", F.coalesce("component", "first").alias("class")), "classes")
     found = signed.select("id", "content").join(named, "content").groupBy("id").agg(F.min("class").alias("class"))
     return (texts.select("id").join(found, "id", "left")
             .select(F.col("id").alias(id), F.coalesce("class", "id").alias("class_id")))

@@ -156,6 +156,35 @@ def test_near_duplicates_equal_exact_components(spark):
     assert dict(found.collect()) == dict(enumerate(group))
 
 
+def similar_classes(texts):
+    """The smallest number in each text's class, by comparing the window sets of all texts."""
+    sets = [{tuple(words[at:at + 5]) for at in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if one == high else one for one in group]
+    return dict(enumerate(group))
+
+
+def edited_copies(seed, copies, edits):
+    """Copies of one text of 200 different words, each with its own words in other places."""
+    draw, texts = random.Random(seed), []
+    for copy in range(copies):
+        words = [f"w{at}" for at in range(200)]
+        for at in draw.sample(range(200), draw.choice(edits)):
+            words[at] = f"e{copy}x{at}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_near_duplicates_in_large_buckets_equal_exact_components(spark):
+    texts = edited_copies(1, 120, (1, *[3] * 30, *[4] * 9))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = near_duplicates.near_duplicates(docs, "id", "text", near_duplicates.Settings(block=10))
+    assert dict(found.collect()) == similar_classes(texts)
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(7919)
     one, two = np.random.default_rng(1).uniform(0.2, 3, (2, 300))
