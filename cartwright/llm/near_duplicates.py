@@ -111,25 +111,32 @@ def _estimates(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
     return ((sketches == one).mean(axis=1) * 16 - 1) / 15
 
 
-def likely_links(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+def likely_links(sketches: np.ndarray, least: float) -> tuple[list[tuple[int, int]], bool]:
     """The most similar pairs that connect everything connected by pairs of ``least`` or more: a
-    spanning forest, which holds every text's most similar partner."""
+    spanning forest, which holds every text's most similar partner. Also whether there are more
+    such pairs, which matter if one of the forest turns out less similar."""
     count = len(sketches)
     best, via, out = np.full(count, -1.0), np.zeros(count, np.int64), np.zeros(count, bool)
-    links, at = [], 0
+    links, at, pairs = [], 0, 0
     for _ in range(count):
         if best[at] >= least:
             links.append((at, int(via[at])))
         out[at] = True
         near = _estimates(sketches, sketches[at])
+        pairs += np.count_nonzero(~out & (near >= least))
         better = ~out & (near > best)
         best[better], via[better] = near[better], at
         at = int(np.argmax(np.where(out, -2.0, best)))
-    return links
+    return links, pairs > len(links)
+
+
+def _link_table(links: list[tuple[int, int, int | None]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[at] for link in links], pa.int64()) for at in range(3)], ["a", "b", "key"])
 
 
 class GroupLinks:
-    """Links inside the runs of equal group numbers, given rows sorted by them."""
+    """Links inside the runs of equal group numbers, given rows sorted by them. They name their group
+    if it has more likely pairs."""
 
     def __init__(self, least: float):
         self.least, self.group, self.links = least, None, []
@@ -139,8 +146,8 @@ class GroupLinks:
         """Link the texts at hand."""
         ids = np.concatenate([*self.ids, np.zeros(0, np.int64)])
         if len(ids) > 1:
-            pairs = likely_links(_unpacked(pa.chunked_array(self.sketches)), self.least)
-            self.links.extend((int(ids[a]), int(ids[b])) for a, b in pairs)
+            pairs, more = likely_links(_unpacked(pa.chunked_array(self.sketches)), self.least)
+            self.links.extend((int(ids[a]), int(ids[b]), int(self.group) if more else None) for a, b in pairs)
         self.ids, self.sketches = [], []
 
     def add(self, groups: np.ndarray, ids: np.ndarray, sketches: pa.Array) -> None:
@@ -156,7 +163,7 @@ class GroupLinks:
 
     def taken(self) -> pa.RecordBatch:
         links, self.links = self.links, []
-        return pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+        return _link_table(links)
 
 
 def _links_between_classes(table: pa.Table, least: float, most: int) -> pa.Table:
@@ -171,7 +178,7 @@ def _links_between_classes(table: pa.Table, least: float, most: int) -> pa.Table
         fit = np.flatnonzero(near >= least)
         key = table["key"][0].as_py() if len(fit) > most else None
         links.extend((id, other, key) for other in ids[fit[np.argsort(-near[fit])[:most]]].tolist())
-    return pa.table({name: pa.array([link[at] for link in links], pa.int64()) for at, name in enumerate(("a", "b", "key"))})
+    return pa.Table.from_batches([_link_table(links)])
 
 
 def _between_classes(buckets: DataFrame, classes: DataFrame, least: float, most: int, block: int) -> DataFrame:
@@ -251,12 +258,16 @@ def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Se
     part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("count") / settings.block))
     groups = buckets.join(large, "key", "left").select(
         "id", "sketch", F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("key", part)).alias("group"))
-    found = groups.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
+    found = groups.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long, key long")
     pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    checked = written(found.select(*pair).filter("a != b").distinct(), "likely-links")
-    classes = connected(similar(checked), "a", "b")
-    # Then only links between classes can change anything. Each round takes more of them for a text.
-    still_open, most = large.select("key"), 8
+    found = written(found.select(*pair, "key").filter("a != b").distinct(), "links-in-groups")
+    checked = written(found.select("a", "b").distinct(), "likely-links")
+    links = written(similar(checked), "similar-pairs")
+    classes = connected(links, "a", "b")
+    # Then only links between classes can change anything, in large buckets and where a link failed.
+    # Each round takes more of them for a text.
+    failed = found.filter("key is not null").join(links, ["a", "b"], "left_anti")
+    still_open, most = written(large.select("key").union(failed.select("key")).distinct(), "open"), 8
     while not still_open.isEmpty():
         found = written(_between_classes(buckets.join(still_open, "key", "left_semi"), classes, least, most, settings.block),
                         "links-between-classes")

@@ -178,10 +178,11 @@ def edited_copies(seed, copies, edits):
     return texts
 
 
-def test_near_duplicates_in_large_buckets_equal_exact_components(spark):
-    texts = edited_copies(1, 120, (1, *[3] * 30, *[4] * 9))
+@pytest.mark.parametrize("block", [10, 2048])
+def test_near_duplicates_around_the_threshold_equal_exact_components(spark, block):
+    texts = edited_copies(4, 40, (2, 3, 3, 3))
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    found = near_duplicates.near_duplicates(docs, "id", "text", near_duplicates.Settings(block=10))
+    found = near_duplicates.near_duplicates(docs, "id", "text", near_duplicates.Settings(block=block))
     assert dict(found.collect()) == similar_classes(texts)
 
 
