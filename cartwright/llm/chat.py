@@ -45,11 +45,12 @@ def _pieces(formatted: Column | str) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns of a rendered text. Each runs from a begin mark to the next one; its role is the
-    first line, and its text ends before the end mark."""
+    first line, and its text ends before the end mark. A turn whose first end mark isn't its end is null."""
     def turn(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
         text = F.substr(piece, F.length(role) + 2, F.greatest(F.length(piece) - F.length(role) - 1 - len(END), F.lit(0)))
-        return F.struct(unescape_role(role).alias("role"), unescape(text).alias("text"))
+        whole = F.instr(piece, END) == F.length(piece) - len(END) + 1
+        return F.when(whole, F.struct(unescape_role(role).alias("role"), unescape(text).alias("text")))
 
     return F.transform(_pieces(formatted), turn)
 

@@ -97,6 +97,7 @@ def test_chat_reads_back_whatever_the_texts_hold(spark):
     for row in formatted.select("*", chat.parse(F.col("formatted")).alias("turns"), chat.learned_texts("formatted", F.col("loss_runs")).alias("learned")).collect():
         assert [(turn.role, turn.text) for turn in row.turns] == [(role or "", text or "") for id, _, role, text in rows if id == row.id]
         assert sum(run.length for run in row.loss_runs) == len(row.formatted)
+        assert row.formatted.count(chat.BEGIN) == row.formatted.count(chat.END) == len(row.turns)
         assert row.learned == [text or "" for id, _, role, text in rows if id == row.id and role == "assistant"]
 
 
