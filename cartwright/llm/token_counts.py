@@ -3,7 +3,8 @@
 A word is cut from the left into the longest vocabulary entries that fit. The trie of the
 vocabulary gets failure links: where no edge fits the next character, the link leads to the state
 that remains after the pieces found so far are popped, and the number of pieces popped on the way
-is stored with it. Counting then needs one step for each character and link followed.
+is stored with it. Counting then needs one step for each character and link followed. Where no
+entry fits, a character counts by its bytes, and matching goes on behind it.
 """
 
 from __future__ import annotations
@@ -30,12 +31,12 @@ class LongestMatchCounter:
     """Counts greedy longest-match pieces of words over ``vocabulary``.
 
     Entries that begin with ``WORD_START`` match only at the start of a word, the others only
-    inside it. A word that the entries cannot tile counts as one unknown token.
+    inside it. A character where no entry fits counts as one token for each of its UTF-8 bytes.
     """
 
     def __init__(self, vocabulary: Iterable[str]):
         self.edges: list[dict[str, int]] = [{}]
-        complete = {0: False}
+        tokens: dict[int, int] = {}
         for entry in vocabulary:
             state = 0
             for character in entry:
@@ -43,7 +44,13 @@ class LongestMatchCounter:
                     self.edges[state][character] = len(self.edges)
                     self.edges.append({})
                 state = self.edges[state][character]
-            complete[state] = bool(entry)
+            if entry:
+                tokens[state] = 1
+        for character in {character for edges in self.edges for character in edges}:
+            if character not in self.edges[0]:
+                self.edges[0][character] = len(self.edges)
+                self.edges.append({})
+            tokens.setdefault(self.edges[0][character], len(character.encode()))
         self.failure: list[int | None] = [None] * len(self.edges)
         self.popped = [0] * len(self.edges)
         queue = deque([0])
@@ -51,32 +58,30 @@ class LongestMatchCounter:
             parent = queue.popleft()
             for character, state in self.edges[parent].items():
                 queue.append(state)
-                if complete.get(state):
-                    self.failure[state], self.popped[state] = 0, 1
+                if state in tokens:
+                    self.failure[state], self.popped[state] = 0, tokens[state]
                     continue
                 at, popped = self.failure[parent], self.popped[parent]
-                while at is not None and character not in self.edges[at]:
+                while character not in self.edges[at]:
                     popped += self.popped[at]
                     at = self.failure[at]
-                if at is not None:
-                    self.failure[state], self.popped[state] = self.edges[at][character], popped
+                self.failure[state], self.popped[state] = self.edges[at][character], popped
 
     def count(self, word: str) -> int:
         """The number of pieces of one word, which holds no white space."""
         edges, failure, popped = self.edges, self.failure, self.popped
         state = pieces = 0
         for character in WORD_START + word:
-            while character not in edges[state]:
+            while state and character not in edges[state]:
                 pieces += popped[state]
                 state = failure[state]
-                if state is None:
-                    return 1
-            state = edges[state][character]
+            if character in edges[state]:
+                state = edges[state][character]
+            else:
+                pieces += len(character.encode())
         while state:
             pieces += popped[state]
             state = failure[state]
-            if state is None:
-                return 1
         return pieces
 
 

@@ -60,12 +60,11 @@ def test_token_counts_equal_greedy_matching():
         pieces = 0
         while text:
             fitting = [end for end in range(1, len(text) + 1) if text[:end] in entries]
-            if not fitting:
-                return 1
-            text, pieces = text[fitting[-1]:], pieces + 1
+            end = fitting[-1] if fitting else 1
+            text, pieces = text[end:], pieces + (1 if fitting else len(text[0].encode()))
         return pieces
 
-    for word in map("".join, itertools.product("abcdex", repeat=5)):
+    for word in map("".join, itertools.product("abcdex龘", repeat=5)):
         assert counter.count(word) == greedy("▁" + word), word
 
 
