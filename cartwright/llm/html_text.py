@@ -29,12 +29,19 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that carry no article text.
 OUTSIDE = frozenset("aside button canvas datalist dialog footer form head iframe input menu nav noscript object "
                     "script select style svg template textarea title".split())
-#: Words in a class, id or role that mark an element of the same kind.
+#: Words in a class, id or role that mark an element of the same kind. A name counts if all its words
+#: are of these or ``PART_WORDS``, so ``cookie-banner`` does and ``tag-cookies`` doesn't.
 OUTSIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
                           "comments complementary consent contentinfo cookie cookies disqus footer menu modal nav "
                           "navbar navigation newsletter notice notices popup promo related respond search share "
                           "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-#: The same, but only around an article: inside it they hold its own heading.
+#: Words that say which part of a page an element is, and not what it is about.
+PART_WORDS = frozenset("area article bar block body bottom box button buttons container content form icons inner item left "
+                       "link links list main outer page post posts right section signup site slot text top unit wrap "
+                       "wrapper".split())
+#: Those of ``OUTSIDE_WORDS`` that also mark an article, as each comment can be one. Others name its topics.
+NO_ARTICLE_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments sponsored".split())
+#: The same as ``OUTSIDE_WORDS``, but only around an article: inside it they hold its own heading.
 HEADER_WORDS = frozenset(("header", "masthead"))
 #: Elements that hold an article when they occur; an article's own heading stays in it.
 ARTICLE = frozenset(("article", "main"))
@@ -81,12 +88,15 @@ class PageLines(HTMLParser):
         """Why the element's text is not article text: the kind of element that holds it, or empty."""
         around = self.open[-1].outside
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
-        words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|no|with)-[a-z]+", "", names)))
-        if tag in ("html", "body") or not words.isdisjoint(OUTSIDE_WORDS):
-            return around if tag in ("html", "body") else around or "marked"
-        if tag in ARTICLE:  # some pages wrap everything in one form
+        if tag in ("html", "body"):
+            return around
+        marks = lambda kind: any(not words.isdisjoint(kind) and words <= kind | PART_WORDS
+                                 for words in (set(re.findall("[a-z]+", name)) for name in names.split()))
+        if tag in ARTICLE and not marks(NO_ARTICLE_WORDS):  # some pages wrap everything in one form
             return "" if around == "form" else around
-        header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
+        if marks(OUTSIDE_WORDS):
+            return around or "marked"
+        header = tag == "header" or marks(HEADER_WORDS)
         if tag in OUTSIDE or header and not self.open[-1].in_article:
             return around if around not in ("", "form") else tag
         return around
