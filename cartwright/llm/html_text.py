@@ -3,8 +3,9 @@
 The standard library's parser delivers a page as events. Text between block tags forms lines,
 each with the number of tags it holds. Lines inside elements that carry no article text, such as
 menus or adverts, are left out. The ratio of text to tags, smoothed over neighbouring lines with
-a Gaussian, separates dense lines from sparse ones at a threshold, and the element that holds
-most of the dense text is the region whose lines are returned, short ones included.
+a Gaussian, separates dense lines from sparse ones at a threshold. The article with most dense text
+is returned or, on pages without one, the element that holds all dense text, with the heading above
+it. Short lines between dense ones stay.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ NO_ARTICLE_WORDS = frozenset("ad ads advert adverts advertisement advertising co
 HEADER_WORDS = frozenset(("header", "masthead"))
 #: Elements that hold an article when they occur; an article's own heading stays in it.
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Smoothing over this many lines on either side, as a standard deviation.
 SPREAD = 1.0
 
@@ -76,6 +78,7 @@ class PageLines(HTMLParser):
         self.tags = 0
         self.lines: list[tuple[str, int, int]] = []
         self.articles: set[int] = set()
+        self.headings: dict[int, str] = {}
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -119,6 +122,8 @@ class PageLines(HTMLParser):
         is_article = tag in ARTICLE and not outside
         if is_article:
             self.articles.add(number)
+        if tag in HEADINGS:
+            self.headings[number] = tag
         self.parents.append(around.number)
         self.open_tags[tag] += 1
         self.open.append(Open(tag, number, outside, is_article or around.in_article, around.block if tag in INLINE else tag))
@@ -168,14 +173,20 @@ def main_text(html: str) -> str:
         weight[page.parents[element]] += weight[element]
         held[page.parents[element]] += held[element]
     # The region is the article with most dense text or, on pages without one, the innermost
-    # element of several lines that holds at least two thirds of it.
+    # element of several lines that holds all of it.
     region = (max(page.articles, key=lambda element: (weight[element], -element)) if page.articles
               else max(element for element in range(len(weight))
-                       if weight[element] >= weight[0] * 2 / 3 and (held[element] > 1 or not element)))
+                       if weight[element] == weight[0] and (held[element] > 1 or not element)))
     inside = [not region]
     for element in range(1, len(weight)):
         inside.append(element == region or inside[page.parents[element]])
-    return "\n\n".join(text for text, _, element in page.lines if inside[element])
+    kept = [inside[element] for _, _, element in page.lines]
+    if not page.articles and True in kept:  # the latest of the highest headings above, and what follows it
+        above = [(page.headings[element], -at) for at, (_, _, element) in enumerate(page.lines[:kept.index(True)])
+                 if element in page.headings]
+        if above:
+            kept[-min(above)[1]:kept.index(True)] = [True] * (kept.index(True) + min(above)[1])
+    return "\n\n".join(text for (text, _, _), keep in zip(page.lines, kept) if keep)
 
 
 def extract_main_text(html: Column | str) -> Column:

@@ -107,6 +107,12 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(page) == "Head & line\n\nOne bold word more\n\nTwo"
     assert html_text.main_text("<div id=menu>a</div><div><h2>T</h2><p>Several words of text.</p><p>b</p></div>") == "T\n\nSeveral words of text.\n\nb"
     assert html_text.main_text("<article>" + "<div>x" * 50_000) == "\n\n".join("x" * 50_000)  # elements that are never closed
+    long = "Several words of text. " * 20
+    assert html_text.main_text(f"<body><h1>Title</h1><div>lead</div><div>{long}</div></body>") == f"Title\n\nlead\n\n{long.strip()}"
+    parts = f"<div><p>{long}</p><p>{long}</p><p>{long}</p><p>{long}</p></div>"
+    found = html_text.main_text(f"<body><div>x</div><h1>Title</h1><div>lead</div>{parts}<div><p>{long}</p></div></body>").split("\n\n")
+    assert found[-7:] == ["Title", "lead", *[long.strip()] * 5]
+    assert html_text.main_text(f"<h1>Title</h1><div>lead</div>{parts}").split("\n\n") == ["Title", "lead", *[long.strip()] * 4]
     topics = '<div class="comments"><article>Reader</article></div><article class="post tag-cookies"><p class="category-social">One</p>'
     assert html_text.main_text(topics + '<div class="cookie-banner">x</div><p>Two</p><article class="comment">No</article></article>') == "One\n\nTwo"
     assert html_text.main_text("") == html_text.main_text("<article></article><aside>x</aside>") == ""
