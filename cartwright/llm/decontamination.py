@@ -7,6 +7,9 @@ document; windows that break this don't count.
 
 Names are told by their capitals, so a copy in other case would have other placeholders. Every text
 is therefore also read as if in lower case, where names are ordinary words.
+
+Items too short for a window, or with too few literal words, are looked up word by word instead,
+numbers included, as runs of their own length.
 """
 
 from __future__ import annotations
@@ -124,6 +127,44 @@ def _template_rows(table: DataFrame, settings: Settings, wanted: np.ndarray | No
     return table.mapInArrow(rows, kind)
 
 
+def _word_runs(table: DataFrame, settings: Settings, lengths: list[int] | None = None,
+               wanted: np.ndarray | None = None) -> DataFrame:
+    """Runs of actual words in any case: ``id``, ``length`` and ``run``, a hash. Without ``lengths``,
+    the whole text of each item that has no window of its own."""
+    def runs(id: pa.Scalar, text: bytes) -> Iterator[tuple]:
+        words, _, lower = template(text)
+        if lengths is None and len(words) >= settings.width and len(template_windows(lower, settings)[0]):
+            return
+        codes = np.fromiter(map(_lower_codes.__getitem__, words), np.uint64, len(words))
+        for length in [len(words)] if lengths is None else lengths:
+            if 0 < length <= len(words):
+                hashes = np.unique(windows(codes, length))
+                if wanted is not None:
+                    hashes = hashes[wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
+                yield from ((id.as_py(), length, run) for run in hashes.view(np.int64).tolist())
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                found = [run for id, text in zip(part["id"], utf8(part["text"])) for run in runs(id, text)]
+                yield pa.RecordBatch.from_arrays([pa.array([run[at] for run in found], kind) for at, kind in
+                                                  enumerate((part["id"].type, pa.int32(), pa.int64()))], ["id", "length", "run"])
+        for memo in (_codes, _lower_codes):
+            memo.clear()
+
+    kind = T.StructType().add("id", table.schema["id"].dataType).add("length", "integer").add("run", "long")
+    return table.mapInArrow(rows, kind)
+
+
+def _filter(hashes: DataFrame, name: str) -> np.ndarray:
+    """Which upper bits occur: at most one row for each place, whatever the benchmark's size."""
+    places = hashes.select(F.shiftrightunsigned(name, 64 - FILTER_BITS).alias("at")).distinct().toPandas()["at"]
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    wanted[places.to_numpy(np.int64)] = True
+    return wanted
+
+
 def longest_run(matches: list[dict]) -> int:
     """The most windows of an item that a document has in one run with consistent values.
 
@@ -153,17 +194,14 @@ def find_leaks(docs: DataFrame, id: str, text: str, items: DataFrame, item_id: s
     """The documents that hold an item of the benchmark: columns ``id``, ``item_id`` and ``share``,
     the share of the item's windows that the document has.
 
-    Null and empty texts hold nothing and are in nothing. An item shorter than a window is found
-    only where it is the whole text. Repeated rows give one result.
+    Null and empty texts hold nothing and are in nothing. An item shorter than a window, or without
+    enough literal words, is found inside a text only with its own numbers and names. Repeated
+    rows give one result.
     """
-    item_windows = written(_template_rows(items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
-                                          .filter("text is not null").distinct(), settings), "item-windows")
-    # At most one row for each place in the filter, whatever the benchmark's size.
-    places = item_windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("at")).distinct().toPandas()["at"]
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[places.to_numpy(np.int64)] = True
-
-    found = _template_rows(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), settings, wanted)
+    items = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).filter("text is not null").distinct()
+    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    item_windows = written(_template_rows(items, settings), "item-windows")
+    found = _template_rows(docs, settings, _filter(item_windows, "window"))
     matches = found.drop("total").join(item_windows.select(
         "window", "lower", "total", F.col("id").alias("item"), F.col("place").alias("item_place"),
         F.col("values").alias("item_values")), ["window", "lower"])
@@ -176,6 +214,12 @@ def find_leaks(docs: DataFrame, id: str, text: str, items: DataFrame, item_id: s
 
     likely = runs.filter(F.size("matches") >= settings.share * F.col("total"))
     share = (run_length("matches") / F.col("total")).alias("share")
-    return (likely.select("id", "item", share).filter(F.col("share") >= settings.share)
-            .groupBy("id", "item").agg(F.max("share").alias("share"))
+    leaks = likely.select("id", "item", share).filter(F.col("share") >= settings.share)
+    short = written(_word_runs(items, settings), "short-items")
+    lengths = [row["length"] for row in short.select("length").distinct().collect()]
+    if lengths:
+        copies = _word_runs(docs, settings, lengths, _filter(short, "run"))
+        leaks = leaks.union(copies.join(short.withColumnRenamed("id", "item"), ["length", "run"])
+                            .select("id", "item", F.lit(1.0).alias("share")))
+    return (leaks.groupBy("id", "item").agg(F.max("share").alias("share"))
             .select(F.col("id").alias(id), F.col("item").alias("item_id"), "share"))

@@ -218,6 +218,15 @@ def test_benchmark_items_are_found_with_other_parameters(spark):
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 9), (2, 9), (7, 9), (8, 9)]
 
 
+def test_short_and_numeric_benchmark_items_are_found_inside_documents(spark):
+    items = [(1, "Compute 345 * 12 - 78 / 3"), (2, "Name three primes"), (3, "")]
+    docs = [(1, f"{prose(1, 30)}. Compute 345 * 12 - 78 / 3. {prose(2, 30)}"), (2, f"{prose(3, 30)} name three primes!"),
+            (3, f"{prose(4, 30)} Compute 345 * 12 - 79 / 3"), (4, "Name three"), (5, None)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text",
+                                       spark.createDataFrame(items, "item_id long, text string"), "item_id", "text")
+    assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 1), (2, 2)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(1500, 16)) * draw.uniform(0.5, 2, (1500, 1))
