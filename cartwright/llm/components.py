@@ -9,9 +9,13 @@ from cartwright.llm.tables import written
 
 
 def _stars(edges: DataFrame, near: DataFrame) -> DataFrame:
-    """Link each node's neighbours in ``edges``, and the node, to the smallest of them all."""
+    """Link each node's neighbours in ``edges``, and the node, to the smallest of them all.
+
+    The smallest ones are written first: between plain tables, adaptive execution can split the join
+    where one node has very many neighbours.
+    """
     smallest = near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("smallest"))
-    return edges.join(smallest, "node")
+    return edges.join(written(smallest, "smallest"), "node")
 
 
 def connected(links: DataFrame, left: str, right: str) -> DataFrame:

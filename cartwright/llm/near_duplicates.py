@@ -9,7 +9,7 @@ with its length. Texts that agree in a whole band of coordinates are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +78,11 @@ def _windows(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(windows(word_hashes(plain_words(text)), width), return_counts=True)
 
 
+def _content(text: bytes) -> bytes:
+    """The same for texts of the same words."""
+    return xxhash.xxh128_digest(b" ".join(plain_words(text)))
+
+
 def _signatures(ids: pa.Array, texts: pa.Array, settings: Settings) -> pa.RecordBatch:
     """For each text with words: a hash of its words, a key for each band, and four bits of each coordinate."""
     kept, content, bands, sketches = [], [], [], []
@@ -91,7 +96,7 @@ def _signatures(ids: pa.Array, texts: pa.Array, settings: Settings) -> pa.Record
         for row in signature.reshape(settings.bands, -1).T:
             keys = mix(keys * _STEP + row)
         kept.append(at)
-        content.append(xxhash.xxh128_digest(b" ".join(plain_words(text))))
+        content.append(_content(text))
         bands.append(keys.view(np.int64))
         low = (signature & np.uint64(15)).astype(np.uint8)
         sketches.append((low[::2] << 4 | low[1::2]).tobytes())
@@ -166,41 +171,55 @@ class GroupLinks:
         return _link_table(links)
 
 
-def _links_between_classes(table: pa.Table, least: float, most: int) -> pa.Table:
-    """For each text that ``asks``, its ``most`` likely links to the others' texts of other classes.
-    They name their bucket if the text has more."""
-    asks = table["asks"].to_numpy()
-    asking, asked = table.filter(pa.array(asks)), table.filter(pa.array(~asks))
-    sketches, ids, classes = _unpacked(asked["sketch"]), asked["id"].to_numpy(), asked["class"].to_numpy()
-    links = []
-    for id, own, sketch in zip(asking["id"].to_pylist(), asking["class"].to_pylist(), _unpacked(asking["sketch"])):
-        near = np.where(classes == own, -1, _estimates(sketches, sketch))
-        fit = np.flatnonzero(near >= least)
-        key = table["key"][0].as_py() if len(fit) > most else None
-        links.extend((id, other, key) for other in ids[fit[np.argsort(-near[fit])[:most]]].tolist())
-    return pa.Table.from_batches([_link_table(links)])
+def _links_between_classes(table: pa.Table, similarity: float, least: float) -> pa.Table:
+    """Pairs of a text that ``asks`` and one that doesn't, of different classes, with at least that exact
+    ``similarity``. Only pairs that still join two classes of the table are returned, so there are
+    fewer than texts, however many texts are nearly similar enough."""
+    ids, classes, asks = (table[name].to_numpy().copy() for name in ("id", "class", "asks"))
+    sketches, sets = _unpacked(table["sketch"]), table["windows"].combine_chunks()
+    ends = np.asarray(sets.offsets)
+    _, codes = np.unique(np.asarray(sets.values)[ends[0]:ends[-1]], return_inverse=True)
+    sets = np.split(codes, (ends[1:-1] - ends[0]))
+    sizes, held, links = np.diff(ends), np.zeros(len(codes) + 1, bool), []
+    asked = np.flatnonzero(~asks)
+    for at in np.flatnonzero(asks):
+        others = asked[classes[asked] != classes[at]]
+        others = others[_estimates(sketches[others], sketches[at]) >= least]
+        if not len(others):
+            continue
+        held[sets[at]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        common = np.add.reduceat(held[np.concatenate([sets[other] for other in others])], starts, dtype=np.int64)
+        held[sets[at]] = False
+        for other in others[common >= similarity * (sizes[others] + sizes[at] - common)]:
+            if classes[other] != classes[at]:
+                links.append((int(ids[at]), int(ids[other])))
+                classes[classes == classes[other]] = classes[at]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _between_classes(buckets: DataFrame, classes: DataFrame, least: float, most: int, block: int) -> DataFrame:
-    """Likely links between texts of a bucket that are in different classes.
+def _between_classes(buckets: DataFrame, classes: DataFrame, window_sets: Callable[[DataFrame], DataFrame], similarity: float,
+                     least: float, block: int) -> DataFrame:
+    """Links between texts of a bucket that are in different classes, checked by their window sets.
 
     The texts outside a bucket's largest class are compared with all others. Both sides are dealt
     into blocks, and each pair of blocks is a group of its own, so no task holds a whole bucket.
     """
     members = written(buckets.join(classes.withColumnRenamed("node", "id"), "id", "left")
-                      .select("key", "id", "sketch", F.coalesce("component", "id").alias("class")), "open-buckets")
+                      .select("key", "id", "content", "sketch", F.coalesce("component", "id").alias("class")), "open-buckets")
     sizes = written(members.groupBy("key", "class").count().groupBy("key")
                     .agg(F.max_by("class", "count").alias("largest"), F.sum("count").alias("all"),
                          (F.sum("count") - F.max("count")).alias("rest")).filter("rest > 0"), "bucket-sizes")
-    asking, asked = F.ceil(F.col("rest") / block), F.ceil(F.col("all") / (8 * block))
-    own = lambda blocks: F.pmod(F.xxhash64("id"), blocks)
+    asking, asked = F.ceil(F.col("rest") / block), F.ceil(F.col("all") / block)
+    own = lambda blocks: F.pmod(F.xxhash64("content"), blocks)
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     rows = members.join(sizes, "key")
-    columns = ["key", "id", "class", "sketch"]
+    rows = rows.join(window_sets(rows.select("id").distinct()), ["id", "content"])
+    columns = ["key", "id", "class", "sketch", "windows"]
     sides = (rows.filter("class != largest").select(*columns, F.lit(True).alias("asks"), own(asking).alias("from"), every(asked).alias("to"))
              .union(rows.select(*columns, F.lit(False).alias("asks"), every(asking).alias("from"), own(asked).alias("to"))))
-    return sides.groupBy("key", "from", "to").applyInArrow(lambda table: _links_between_classes(table, least, most),
-                                                           "a long, b long, key long")
+    return sides.groupBy("key", "from", "to").applyInArrow(lambda table: _links_between_classes(table, similarity, least),
+                                                           "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Settings()) -> DataFrame:
@@ -223,7 +242,7 @@ def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Se
                      "signatures")
     firsts = written(signed.groupBy("content").agg(F.min("id").alias("first")), "different-texts")
     buckets = (signed.join(firsts.select(F.col("first").alias("id"), "content"), ["id", "content"], "left_semi")
-               .select("id", "sketch", F.explode("bands").alias("key")))
+               .select("id", "content", "sketch", F.explode("bands").alias("key")))
     large = written(buckets.groupBy("key").count().filter(F.col("count") > settings.block), "large-buckets")
     # Estimates are off by less than 3.5 standard deviations.
     off = (settings.similarity * (1 - settings.similarity) / (settings.bands * settings.rows)) ** 0.5
@@ -240,19 +259,26 @@ def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Se
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_windows(value, settings.width) for value in utf8(batch["text"])]
-            sets = [elements.astype(np.uint32).view(np.int32) for elements, _ in found]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int32()))], ["id", "windows"])
+            content, sets = [], []
+            for value in utf8(batch["text"]):
+                content.append(_content(value))
+                sets.append(_windows(value, settings.width)[0].astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(content, pa.binary()), pa.array(sets, pa.list_(pa.int32()))],
+                                             ["id", "content", "windows"])
+
+    def window_sets(ids: DataFrame) -> DataFrame:
+        """The window sets of the texts with these ids; an id can have several texts."""
+        of_ids = texts.join(ids, "id", "left_semi").mapInArrow(shingle, "id long, content binary, windows array<int>")
+        return written(of_ids.dropDuplicates(["id", "content"]), "window-sets")
 
     def similar(likely: DataFrame) -> DataFrame:
         """The pairs that are as similar as they seem, by their texts."""
-        linked = written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-texts")
-        sets = written(texts.join(linked, "id", "left_semi").mapInArrow(shingle, "id long, windows array<int>")
-                       .dropDuplicates(["id"]), "window-sets")
+        sets = window_sets(written(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-texts"))
         both = (likely.join(sets.select(F.col("id").alias("a"), F.col("windows").alias("of_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("windows").alias("of_b")), "b"))
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return both.filter(common >= settings.similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+        return (both.filter(common >= settings.similarity * (F.size("of_a") + F.size("of_b") - common))
+                .select("a", "b").distinct())
 
     # Large buckets are first linked in random parts, others whole.
     part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("count") / settings.block))
@@ -261,23 +287,24 @@ def near_duplicates(docs: DataFrame, id: str, text: str, settings: Settings = Se
     found = groups.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long, key long")
     pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     found = written(found.select(*pair, "key").filter("a != b").distinct(), "links-in-groups")
-    checked = written(found.select("a", "b").distinct(), "likely-links")
-    links = written(similar(checked), "similar-pairs")
+    links = written(similar(written(found.select("a", "b").distinct(), "likely-links")), "similar-pairs")
     classes = connected(links, "a", "b")
     # Then only links between classes can change anything, in large buckets and where a link failed.
-    # Each round takes more of them for a text.
     failed = found.filter("key is not null").join(links, ["a", "b"], "left_anti")
-    still_open, most = written(large.select("key").union(failed.select("key")).distinct(), "open"), 8
-    while not still_open.isEmpty():
-        found = written(_between_classes(buckets.join(still_open, "key", "left_semi"), classes, least, most, settings.block),
-                        "links-between-classes")
-        new = written(found.select(*pair).distinct().join(checked, ["a", "b"], "left_anti"), "likely-links")
-        if not new.isEmpty():
-            checked = checked.union(new)
-            classes = connected(similar(new).union(classes.select("node", "component")), "a", "b")
-        still_open, most = found.filter("key is not null").select("key").distinct(), most * 8
+    still_open = written(large.select("key").union(failed.select("key")).distinct(), "open")
+    if not still_open.isEmpty():
+        more = written(_between_classes(buckets.join(still_open, "key", "left_semi"), classes, window_sets, settings.similarity,
+                                        least, settings.block), "links-between-classes")
+        classes = connected(more.union(classes), "a", "b")
     named = written(firsts.join(classes.withColumnRenamed("node", "first"), "first", "left")
                     .select("content", F.coalesce("component", "first").alias("class")), "classes")
-    found = signed.select("id", "content").join(named, "content").groupBy("id").agg(F.min("class").alias("class"))
-    return (texts.select("id").join(found, "id", "left")
+    of_rows = signed.select("id", "content").join(named, "content")
+    found = written(of_rows.groupBy("id").agg(F.min("class").alias("class"), F.max("class").alias("other")), "classes-of-ids")
+    # An id with several texts joins their classes.
+    joining = found.filter("other != class").select("id", F.col("class").alias("a"))
+    if not joining.isEmpty():
+        joined = connected(of_rows.join(joining, "id").select("a", F.col("class").alias("b")), "a", "b")
+        found = (found.join(joined.withColumnRenamed("node", "class"), "class", "left")
+                 .select("id", F.coalesce("component", "class").alias("class")))
+    return (texts.select("id").join(found.select("id", "class"), "id", "left")
             .select(F.col("id").alias(id), F.coalesce("class", "id").alias("class_id")))

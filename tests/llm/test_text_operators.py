@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwright.llm import (byte_bpe, chat, decontamination, html_text, near_duplicates, ngram_model, quality,
                             token_counts, url_filter, vector_index)
 from cartwright.llm.components import connected
+from cartwright.llm.tables import written
 
 RANKS = byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken") if "TOKENIZER_DIR" in os.environ else ""
 WORDS = [a + b + c for a, b, c in itertools.product(("ba", "ke", "lo", "mu"), ("ri", "sa", "to"), ("n", "", "x", "ng"))]
@@ -175,12 +176,12 @@ def similar_classes(texts):
     return dict(enumerate(group))
 
 
-def edited_copies(seed, copies, edits):
-    """Copies of one text of 200 different words, each with its own words in other places."""
+def edited_copies(seed, copies, edits, length=200):
+    """Copies of one text of different words, each with its own words in other places."""
     draw, texts = random.Random(seed), []
     for copy in range(copies):
-        words = [f"w{at}" for at in range(200)]
-        for at in draw.sample(range(200), draw.choice(edits)):
+        words = [f"w{at}" for at in range(length)]
+        for at in draw.sample(range(length), draw.choice(edits)):
             words[at] = f"e{copy}x{at}"
         texts.append(" ".join(words))
     return texts
@@ -194,6 +195,23 @@ def test_near_duplicates_around_the_threshold_equal_exact_components(spark, bloc
     assert dict(found.collect()) == similar_classes(texts)
 
 
+def test_texts_just_below_the_threshold_emit_no_pairs(spark, monkeypatch):
+    texts = edited_copies(6, 400, (3,), 240)  # each two are about 0.78 alike
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    tables = {}
+    monkeypatch.setattr(near_duplicates, "written", lambda frame, label: tables.setdefault(label, written(frame, label)))
+    found = near_duplicates.near_duplicates(docs, "id", "text")
+    assert dict(found.collect()) == similar_classes(texts)
+    assert tables["open-buckets"].count() > 400 > tables["links-between-classes"].count()
+
+
+def test_an_id_with_several_texts_joins_their_classes(spark):
+    one, two = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(5, one), (5, two), (1, one + " more"), (9, two + " more"), (7, two), (8, prose(3, 80))], "id long, text string")
+    found = {(row.id, row.class_id) for row in near_duplicates.near_duplicates(docs, "id", "text").collect()}
+    assert found == {(1, 1), (5, 1), (7, 1), (9, 1), (8, 8)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(7919)
     one, two = np.random.default_rng(1).uniform(0.2, 3, (2, 300))
