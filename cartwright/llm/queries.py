@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import (byte_bpe, chat, decontamination, html_text, near_duplicates, ngram_model, quality,
-                            token_counts, url_filter, vector_index)
+from cartwright.llm import (byte_bpe, chat, decontamination, html_text, language_id, lexical_search, near_duplicates, ngram_model,
+                            quality, token_counts, url_filter, vector_index)
 
 #: Which sites the crawl keeps. The longest rule that fits a URL decides.
 CRAWL_RULES = (url_filter.Rule("org/", "allow"), url_filter.Rule("example.org/es/", "block"),
@@ -101,3 +101,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near duplicates that it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents; the rest is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = _remainder("doc_id", 4) == 2
+    languages = language_id.fit(docs.filter(~held_out), "doc_id", "text", "lang", byte_bpe.rank_file("byte_bpe_multi_50k.tiktoken"))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.identify("text", languages).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    found = lexical_search.search(_table(spark, folder, "documents"), "doc_id", "text", _table(spark, folder, "benchmark"), "item_id", "text")
+    return found.select("item_id", "rank", "doc_id", "score")

@@ -1,17 +1,5 @@
 """Intermediate results of operators that take several steps."""
 
-from __future__ import annotations
+from cartwright.session import written
 
-from pyspark.sql import DataFrame
-
-from cartwright.session import scratch_path
-
-
-def written(frame: DataFrame, label: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    Later steps then start from files that survive lost executors, and joins know their size.
-    """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["written"]
