@@ -52,6 +52,13 @@ def utc_text(ts: Column | str) -> Column:
     )
 
 
+def clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp without a zone, as a clock without leaps shows it."""
+    t = _col(ts)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def zone_month(ts: Column | str, zone: str) -> Column:
     """Month number 1-12 of the instant as wall-clock time in ``zone``.
 

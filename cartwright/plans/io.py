@@ -161,7 +161,7 @@ def write_output(df: DataFrame, out: Output, lines: LineLayout | None = None,
     elif fmt == "table":
         sinks.save_table(df, out.path, out.mode, "parquet", comp, out.partition_by)
     elif fmt == "sequencefile":
-        sinks.write_sequence_file(df, out.path, out.sep)
+        sinks.write_sequence_file(df, out.path, out.sep, out.mode)
     else:
         raise ValueError(f"unknown output format {fmt!r}; expected one of {OUTPUT_FORMATS}")
 

@@ -61,6 +61,8 @@ def run_by_name(spark: SparkSession, name: str, inputs: dict[str, str | Input],
     job = JOBS[name]
     if output_format and output_format != job.output.format:
         job = replace(job, output=job.output.but(compression=None, header=output_format == "csv"))
+    if sep is not None and (output_format or job.output.format) not in ("csv", "text", "sequencefile"):
+        raise ValueError(f"{output_format or job.output.format} has no separator")
     if sep is not None and job.lines is not None and (output_format or job.output.format) == "text":
         raise ValueError(f"{name} writes lines of a fixed layout; choose the format csv for another separator")
     resolved = {t: parse_input(s, job.inputs.get(t)) for t, s in inputs.items()}
@@ -90,11 +92,15 @@ def run_job_by_name(spark: SparkSession, tables: str, name: str = "top_products_
     return run_by_name(spark, name, inputs, target)
 
 
+def _reports() -> dict:
+    from cartwright.plans import analyses, reports, visits
+
+    return {name[len("run_"):]: getattr(module, name) for module in (reports, analyses, visits) for name in dir(module) if name.startswith("run_")}
+
+
 def report_names() -> list[str]:
     """Names of the reports that can be run over the retail tables."""
-    from cartwright.plans import reports
-
-    return sorted(n[len("run_"):] for n in dir(reports) if n.startswith("run_"))
+    return sorted(_reports())
 
 
 def run_report(spark: SparkSession, name: str, tables: str, target: str, output_format: str = "parquet",
@@ -102,12 +108,11 @@ def run_report(spark: SparkSession, name: str, tables: str, target: str, output_
                params: dict | None = None) -> DataFrame:
     """Run report ``name`` over the retail tables (a folder of Parquet files or
     ``catalog:<database>``) and write its result to ``target``; returns the result read back."""
-    from cartwright.plans import reports
     from cartwright.plans.io import Output, read_output, write_output
 
     if name not in report_names():
         raise KeyError(f"unknown report {name!r}; known reports: {', '.join(report_names())}")
-    result = getattr(reports, f"run_{name}")(spark, tables, **(params or {}))
+    result = _reports()[name](spark, tables, **(params or {}))
     out = Output(target, output_format, compression, _unescape(sep), header=output_format == "csv", mode=mode)
     write_output(result, out)
     return read_output(spark, out, result.schema)

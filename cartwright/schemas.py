@@ -77,6 +77,16 @@ PARSED_ORDER_FEED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# What visitors do in the shop: timestamps without a zone, and properties as free-form JSON text.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 # One raw line of a delimited export.
 LINES = T.StructType([T.StructField("value", T.StringType())])
 
@@ -90,6 +100,7 @@ RETAIL_TABLES: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
     "order_details": ORDER_FEED,
     "customer_lines": LINES,
+    "events": EVENTS,
 }
 
 

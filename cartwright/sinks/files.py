@@ -87,19 +87,31 @@ def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str, mode: str =
      .option("timeZone", "UTC").xml(path))
 
 
-def write_sequence_file(df: DataFrame, path: str, sep: str = "|") -> None:
+def write_sequence_file(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:
     """An uncompressed Hadoop SequenceFile of Text keys and values: the first column is the key,
     the others, joined by ``sep``, are the value. Nulls are written as empty text.
 
     There is no DataFrame SequenceFile writer, so this is the one place that leaves the
     DataFrame API: the rows are formatted by Spark expressions first and only the two strings
-    cross into Python, in the partitions that ``df`` has. The writer has no save mode, so ``path``
-    must not exist yet.
+    cross into Python, in the partitions that ``df`` has.
     """
     key, *values = text_columns(df)
     if not values:
         raise ValueError("a SequenceFile needs a key column and at least one other column")
-    df.select(F.coalesce(key, F.lit("")), join_fields(sep, values)).rdd.map(tuple).saveAsSequenceFile(path)
+    pairs = df.select(F.coalesce(key, F.lit("")).alias("key"), join_fields(sep, values).alias("value"))
+    if mode != "overwrite":
+        pairs.rdd.map(tuple).saveAsSequenceFile(path)
+        return
+    # This writer has no save modes and refuses a folder that exists. So Spark's text writer first empties the
+    # folder, leaving no data file, and the check is off while the records are written.
+    pairs.limit(0).write.mode("overwrite").partitionBy("key").text(path)
+    settings, check = df.sparkSession.sparkContext._jsc.sc().conf(), "spark.hadoop.validateOutputSpecs"
+    before = settings.get(check, "true")
+    settings.set(check, "false")
+    try:
+        pairs.rdd.map(tuple).saveAsSequenceFile(path)
+    finally:
+        settings.set(check, before)
 
 
 def read_sequence_file(spark: SparkSession, path: str, names: Sequence[str] = ("key", "value")) -> DataFrame:
@@ -140,3 +152,12 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists", file_forma
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
+
+
+def save_bucketed_table(df: DataFrame, name: str, by: str, buckets: int, mode: str = "errorifexists") -> None:
+    """Create a catalog table laid out in ``buckets`` by a hash of one column.
+
+    Tables with the same buckets can be joined and grouped by that column without a shuffle. They are Spark's own Parquet
+    tables with Hive support, too, as Spark doesn't use the buckets of Hive tables.
+    """
+    df.repartition(buckets, by).write.mode(mode).format("parquet").bucketBy(buckets, by).sortBy(by).saveAsTable(name)

@@ -12,7 +12,7 @@ folder see only committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwright.schemas import ORDER_FEED, PARSED_ORDER_FEED
 from cartwright.sources.feed import parse_order_feed
@@ -29,6 +29,16 @@ def order_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.json(source)
 
 
+def started(writer: DataStreamWriter, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a query that stops after what has arrived, or else looks for more every ``processing_time``."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def start_order_feed_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                             available_now: bool = True, processing_time: str | None = None,
                             max_files_per_trigger: int | None = None, rejects: bool = False) -> StreamingQuery:
@@ -38,13 +48,8 @@ def start_order_feed_ingest(spark: SparkSession, source: str, target: str, check
     query processes what has arrived and stops; otherwise it triggers every ``processing_time``.
     """
     parts = parse_order_feed(order_feed_stream(spark, source, max_files_per_trigger))
-    writer = (parts[rejects].writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = parts[rejects].writeStream.format("parquet").outputMode("append").option("path", target)
+    return started(writer, checkpoint, available_now, processing_time)
 
 
 def ingest_order_feed(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -1,9 +1,8 @@
 """A table of every order's current status, kept up to date while feed files arrive.
 
-After each batch the whole table is written to a new folder, from the newest finished one and the
-batch's records. Readers take the newest finished folder, so they never see a half-written table
-or two rows for one order. Only the record received last counts for an order, so neither late nor
-repeated records, nor a batch that is run again after a failure, do any harm.
+Each batch replaces the whole table with one made from it and the batch's records. Only the record
+received last counts for an order, so neither late nor repeated records, nor a batch that is run again after
+a failure, do any harm.
 """
 
 from __future__ import annotations
@@ -14,31 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwright.plans.reports import latest_order_status
 from cartwright.sources.files import BROKEN_LINE
-from cartwright.streaming.order_feed import order_feed_stream
+from cartwright.streaming.order_feed import order_feed_stream, started
+from cartwright.streaming.snapshots import read_snapshot, write_snapshot
 
 STATUS_TABLE = "order_id long, order_status string, received_at timestamp"
-#: Tables that stay for readers that have begun with them.
-KEPT = 2
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    """A path and the file system that holds it."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _finished(spark: SparkSession, target: str) -> list[int]:
-    """The numbers of the batches whose tables are complete, in order."""
-    marks, files = _hadoop_path(spark, f"{target}/batch=*/_SUCCESS")
-    return sorted(int(mark.getPath().getParent().getName().removeprefix("batch=")) for mark in files.globStatus(marks) or [])
 
 
 def read_order_status(spark: SparkSession, target: str) -> DataFrame:
     """The status table as of the last finished batch: one row for each order. Empty before the first."""
-    batches = _finished(spark, target.rstrip("/"))
-    if not batches:
-        return spark.createDataFrame([], STATUS_TABLE)
-    return spark.read.schema(STATUS_TABLE).parquet(f"{target.rstrip('/')}/batch={batches[-1]}")
+    return read_snapshot(spark, target, STATUS_TABLE)
 
 
 def start_order_status(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True,
@@ -47,31 +30,15 @@ def start_order_status(spark: SparkSession, source: str, target: str, checkpoint
 
     ``checkpoint`` holds the query's progress and belongs to ``target``; reuse both to resume. With
     ``available_now`` the query takes what has arrived and stops; otherwise it looks for files every
-    ``processing_time``. Tables that this run has written are removed once ``KEPT`` newer ones exist.
-    Lines that are no JSON records are left out; the feed's ingest can keep them.
+    ``processing_time``. Lines that are no JSON records are left out; the feed's ingest can keep them.
     """
-    target = target.rstrip("/")
-    written: list[str] = []
-
     def update(records: DataFrame, batch: int) -> None:
-        session = records.sparkSession
         records = records.where(F.col(BROKEN_LINE).isNull()).select("order_id", "order_status", "received_at")
-        earlier = [number for number in _finished(session, target) if number < batch]
-        if earlier:
-            records = records.unionByName(session.read.schema(STATUS_TABLE).parquet(f"{target}/batch={earlier[-1]}"))
-        written.append(f"{target}/batch={batch}")
-        latest_order_status(records).write.mode("overwrite").parquet(written[-1])
-        while len(written) > KEPT:
-            path, files = _hadoop_path(session, written.pop(0))
-            files.delete(path, True)
+        earlier = read_snapshot(records.sparkSession, target, STATUS_TABLE, before=batch)
+        write_snapshot(latest_order_status(records.unionByName(earlier)), target, batch)
 
-    writer = (order_feed_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(update).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    writer = order_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(update)
+    return started(writer, checkpoint, available_now, processing_time)
 
 
 def update_order_status(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["departments", "categories", "products", "customers", "shop_orders", "order_items",
-          "order_details", "customer_lines"]
+          "order_details", "customer_lines", "events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -31,6 +31,10 @@ def norm(v):
         return repr(v)
     if isinstance(v, (dt.date,)):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(one) for one in v)
+    if isinstance(v, dict):
+        return tuple(norm(one) for one in v.values())
     return v
 
 

@@ -143,6 +143,17 @@ def test_sequence_file(spark, scratch):
     assert got["8"] == "8|2014-03-10 00:00:00||COMPLETE" and got["11"] == "11|2014-02-28 23:59:59|6|"
 
 
+def test_a_second_sequence_file_replaces_the_first_only_if_asked(spark, scratch):
+    sinks.write_sequence_file(orders(spark).repartition(5), f"{scratch}/out", mode="errorifexists")
+    with pytest.raises(Exception, match="already exists"):
+        sinks.write_sequence_file(orders(spark), f"{scratch}/out", mode="errorifexists")
+    assert sinks.read_sequence_file(spark, f"{scratch}/out").count() == 11
+    sinks.write_sequence_file(orders(spark).where("order_id = 8"), f"{scratch}/out")
+    assert [row.key for row in sinks.read_sequence_file(spark, f"{scratch}/out").collect()] == ["8"]
+    with pytest.raises(Exception, match="already exists"):
+        sinks.write_sequence_file(orders(spark), f"{scratch}/out", mode="errorifexists")
+
+
 def test_deflate_tab_separated_counts(spark, scratch):
     inputs = {}
     for name, df in (("shop_orders", orders(spark)), ("order_items", order_items(spark)), ("customers", customers(spark))):

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from cartwright.plans import exports, loads, reference_sql, reports
+from cartwright.plans import analyses, exports, loads, reference_sql, reports, visits
 from tests.compare import assert_same_rows, duck
 
 
 def _runner(name: str):
-    for module in (reports, exports, loads):
+    for module in (reports, analyses, visits, exports, loads):
         fn = getattr(module, f"run_{name}", None)
         if fn is not None:
             return fn

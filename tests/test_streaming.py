@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
+from glob import glob
 
 from cartwright.sinks.files import write_json
 from cartwright.sources.feed import parse_order_feed
-from cartwright.streaming import ingest_order_feed, start_order_feed_ingest
+from cartwright.streaming import feed_counts, ingest_order_feed, read_feed_counts, start_order_feed_ingest, update_feed_counts
 from tests.rows import order_feed
 
 
@@ -58,3 +60,16 @@ def test_micro_batches_resume_after_a_stop(spark, scratch):
     expected, _ = parse_order_feed(feed.unionAll(feed))
     got = spark.read.parquet(target)
     assert Counter(map(tuple, got.select(*expected.columns).collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_counts_do_not_depend_on_files_or_restarts(spark, scratch):
+    feed = order_feed(spark)
+    source, target, progress = f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress"
+    assert read_feed_counts(spark, target).count() == 0
+    for at, part in enumerate(feed.randomSplit([1.0] * 5, seed=3)):
+        write_json(part.coalesce(1), f"{source}/batch={at}", mode="errorifexists")
+        found = update_feed_counts(spark, f"{source}/*", target, progress, max_files_per_trigger=1)
+    # Received 48 hours and a second, and exactly 24 hours, after the order.
+    assert sorted(map(tuple, found.collect())) == [(date(2014, 2, 28), 1, 0), (date(2014, 3, 1), 4, 1)]
+    assert sorted(map(tuple, feed_counts(feed).collect())) == sorted(map(tuple, found.collect()))
+    assert len(glob(f"{target}/*/batch=*")) == 2  # earlier tables are replaced
