@@ -74,7 +74,9 @@ def _subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Da
     while not state.isEmpty():
         wholes = state.where("conv = top and depth = top_depth").select(*component, F.col("weight").alias("whole"))
         # More than half of a component hangs from the nodes of one path; its lower end is the centroid.
-        path = state.join(wholes, component).where(2 * F.col("weight") > F.col("whole"))
+        # Written before they are grouped, and the totals before they are joined: a component can hold most nodes, and
+        # adaptive execution can then split it.
+        path = written(state.join(wholes, component).where(2 * F.col("weight") > F.col("whole")), "centroid-paths")
         centres = written(path.groupBy(*component, "whole").agg(F.max(F.struct("depth", "conv", "weight")).alias("found"))
                           .select(*component, "whole", F.col("found.conv").alias("centre"), F.col("found.depth").alias("centre_depth"),
                                   F.col("found.weight").alias("centre_weight")), "centroids")
@@ -82,7 +84,8 @@ def _subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Da
         below = split.where("depth > centre_depth").join(steps, ["conv", "centre_depth", "centre"], "left")
         rest = split.where("depth <= centre_depth").withColumn("next", F.lit(None).cast("long"))
         split = written(rest.unionByName(below).withColumn("done", F.expr("conv = centre and depth = centre_depth")), "split-components")
-        totals = split.where("done or next is not null").groupBy(*component).agg(*[F.sum(name).alias(f"all_{name}") for name in values])
+        totals = written(split.where("done or next is not null").groupBy(*component)
+                         .agg(*[F.sum(name).alias(f"all_{name}") for name in values]), "component-totals")
         above = F.expr("done or depth < centre_depth and 2 * weight > whole")
         changed = {f"more_{name}": F.when(above, F.col(f"more_{name}") + F.col(f"all_{name}")).otherwise(F.col(f"more_{name}")) for name in values}
         parts = written(split.join(totals, component).select(
