@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -48,9 +49,13 @@ class PrefixEncoder:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.edges = Memo(self._edge, 2 * len(ranks) + 1)
-        self.follows = Memo(self._follows, 200_000)
+        self.follows = Memo(self._follows, 500_000)
         self.stems = Memo(self._stem, 70_000)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.endings = ahocorasick.Automaton()  # works on strings: one character stands for each byte
+        for token in ranks:
+            self.endings.add_word(token.decode("latin-1"), token)
+        self.endings.make_automaton()
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Merge the lowest-ranked neighbours of single bytes, down to ``parts_left`` tokens."""
@@ -101,15 +106,15 @@ class PrefixEncoder:
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Fill in the last token of each prefix of ``data``, of which ``last`` has the first ones."""
-        ranks, follows, longest = self.ranks, self.follows, self.longest
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = data[start:end]
-                if token in ranks and follows[last[start - 1] if start else b"", token]:
+        follows, known = self.follows, len(last)
+        for at, token in self.endings.iter(data.decode("latin-1"), max(0, known + 1 - self.longest)):
+            if at == known:
+                before = at - len(token)
+                if follows[last[before] if before >= 0 else b"", token]:
                     last.append(token)
-                    break
-            else:
-                raise ValueError("the vocabulary lacks single bytes")
+                    known += 1
+        if len(last) < len(data):
+            raise ValueError("the vocabulary lacks single bytes")
         return last
 
     def edit(self, data: bytes, last: list[bytes], start: int) -> list[bytes]:
@@ -130,7 +135,7 @@ class PrefixEncoder:
 
     def encode(self, data: bytes) -> bytes:
         """The ids of ``data``, packed; words that begin alike share what is stored for the stem."""
-        return self.read(self._stem(data) if len(data) < 64 else self.extend(data, []))
+        return self.read(self._stem(data) if len(data) < 20 else self.extend(data, []))
 
 
 class TextEncoder:

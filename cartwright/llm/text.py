@@ -53,13 +53,16 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 class Memo(dict):
     """Remembers what ``make`` returns for a key, and starts anew at ``most`` entries, so its
-    memory stays bounded however many different keys a task meets."""
+    memory stays bounded however many different keys a task meets. Keys longer than ``longest``,
+    such as whole paragraphs in scripts without spaces, are never stored."""
 
-    def __init__(self, make: Callable, most: int):
+    def __init__(self, make: Callable, most: int, longest: int = 64):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.longest = make, most, longest
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.make(key)
         if len(self) >= self.most:
             self.clear()
         value = self[key] = self.make(key)
