@@ -1,12 +1,13 @@
-"""Language-model scores from an interpolated, modified Kneser-Ney model of word pairs.
+"""Language-model scores from an interpolated, modified Kneser-Ney model of word sequences.
 
-Spark counts the pairs: tasks count blocks of text, pairs are dealt into buckets by their hash,
+Spark counts the longest sequences: tasks count blocks of text, sequences are dealt into buckets,
 and each bucket is merged into arrays sorted by hash, written to a folder that all workers see.
+What a bucket says of sequences one word shorter is merged in the same way, down to single words.
 Scoring maps these files into memory and looks up a block of text at a time by binary search, so
 a worker holds only the pages of the model that its texts touch.
 
-Words are the runs between white space, A-Z lower-cased. A text also starts with a start mark,
-which is only ever a context, and ends with an end token, which is predicted like a word. Words
+Words are the runs between white space, A-Z lower-cased. A text also starts with start marks,
+which are only ever context, and ends with an end token, which is predicted like a word. Words
 are told apart by 48 bits of their hash.
 """
 
@@ -28,30 +29,35 @@ from cartwright.llm.text import mix, utf8, word_hashes
 from cartwright.session import scratch_path
 
 START, END = 0, 1
+#: Words in the longest sequences that are counted.
+ORDER = 3
 #: Tokens counted or scored at a time, which bounds a task's memory.
 BLOCK_TOKENS = 1_000_000
-#: Bytes of text for each bucket of pairs, which bounds the arrays that one task merges.
+#: Bytes of text for each bucket of sequences, which bounds the arrays that one task merges.
 BUCKET_BYTES = 16 << 20
-#: Columns of what is known of a word: how often it occurs, behind how many different words, and
-#: how many different words follow it once, twice, three times, four times and more often.
-COUNT, PRECEDED, ONCE, TWICE, THRICE, FOUR, MORE = range(7)
+#: Files of the model that a worker keeps open.
+OPEN_FILES = 48
+#: What is known of a sequence: how often it occurs, behind how many different words, the sum of
+#: the counts of the sequences that are one word longer, and how many of those count 1, 2 and more.
+OCCURS, PRECEDED, TOTAL, ONCE, TWICE, MORE = range(6)
 _IDS = 48
+_ROWS = "bucket int, ids binary, known binary, sums array<bigint>"
 
 
-def token_ids(text: bytes) -> np.ndarray:
-    """The start mark, the ids of a text's words, and the end token."""
+def token_ids(text: bytes, order: int) -> np.ndarray:
+    """The start marks, the ids of a text's words, and the end token."""
     words = text.lower().split()
-    ids = np.empty(len(words) + 2, np.uint64)
-    ids[0], ids[-1] = START, END
-    ids[1:-1] = np.maximum(word_hashes(words) >> np.uint64(64 - _IDS), END + 1)
+    ids = np.full(len(words) + order, START, np.uint64)
+    ids[-1] = END
+    ids[order - 1:-1] = np.maximum(word_hashes(words) >> np.uint64(64 - _IDS), END + 1)
     return ids
 
 
-def blocks(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+def blocks(texts: pa.Array, order: int) -> Iterator[list[np.ndarray]]:
     """The ids of consecutive texts, in lists of about ``BLOCK_TOKENS``."""
     block, size = [], 0
     for text in utf8(texts):
-        block.append(token_ids(text))
+        block.append(token_ids(text, order))
         size += len(block[-1])
         if size >= BLOCK_TOKENS:
             yield block
@@ -60,106 +66,104 @@ def blocks(texts: pa.Array) -> Iterator[list[np.ndarray]]:
         yield block
 
 
-def word_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
-    """The range of ids that an id is in, of ``buckets`` equal ranges."""
-    return ((ids >> np.uint64(_IDS - 32)) * np.uint64(buckets)) >> np.uint64(32)
+def sequences(ids: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` ids up to each position, as columns. The first ones wrap around, which only
+    concerns start marks."""
+    return np.stack([np.roll(ids, back) for back in range(length - 1, -1, -1)])
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray, buckets: int, spread: np.ndarray) -> np.ndarray:
-    """A hash for each pair, its bucket in the upper 20 bits.
+def sequence_keys(grams: np.ndarray, buckets: int, spread: np.ndarray) -> np.ndarray:
+    """A hash for each sequence, its bucket in the upper 20 bits.
 
-    The bucket follows the first word, so that what is summed by first word meets in one place,
-    save for the first words in ``spread``, whose many pairs go to all buckets.
+    The bucket follows the last word but one, so that most of what is summed for the next shorter
+    sequences meets in one place, save for the words in ``spread``, whose many sequences go to all
+    buckets.
     """
-    key = mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
-    bucket = word_bucket(np.where(np.isin(first, spread), key >> np.uint64(64 - _IDS), first), buckets)
+    key = mix(grams[0])
+    for ids in grams[1:]:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + ids)
+    place = grams[max(len(grams) - 2, 0)]
+    if len(grams) > 1:
+        place = np.where(np.isin(place, spread), key >> np.uint64(64 - _IDS), place)
+    bucket = ((place >> np.uint64(_IDS - 32)) * np.uint64(buckets)) >> np.uint64(32)
     return bucket << np.uint64(44) | key >> np.uint64(20)
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    return np.ascontiguousarray(ids.view(np.uint8).reshape(-1, 8)[:, :_IDS // 8]).tobytes()
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The lower ``width`` bytes of each value, all first bytes first, which compresses well."""
+    return np.ascontiguousarray(values.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :width].T).tobytes()
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    short = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _IDS // 8)
-    ids = np.zeros((len(short), 8), np.uint8)
-    ids[:, :_IDS // 8] = short
-    return ids.view(np.uint64).ravel()
+def _unpack(packed: list[bytes], width: int, columns: int) -> np.ndarray:
+    parts = [np.zeros((columns, 0), np.uint64)]
+    for part in packed:
+        values = np.zeros((len(part) // width, 8), np.uint8)
+        values[:, :width] = np.frombuffer(part, np.uint8).reshape(width, -1).T
+        parts.append(values.view("<u8").reshape(columns, -1))
+    return np.concatenate(parts, axis=1)
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array under its final name at once, so that a repeated task does no harm."""
+def _merged(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys, the different sequences, and the sums of what is known of each."""
+    keys, at, which = np.unique(sequence_keys(grams, buckets, spread), return_index=True, return_inverse=True)
+    return keys, grams[:, at], np.stack([np.bincount(which, column, len(keys)) for column in known]).astype(np.uint64)
+
+
+def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> list[tuple]:
+    """A row for each bucket: its different sequences and what is known of them."""
+    keys, grams, known = _merged(grams, known, buckets, spread)
+    bucket = keys >> np.uint64(44)
+    order = np.lexsort((grams[-1], grams[max(len(grams) - 2, 0)], bucket))  # equal neighbours compress well
+    grams, known = grams[:, order], known[:, order]
+    ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    return [(own, _pack(grams[:, ends[own]:ends[own + 1]], _IDS // 8), _pack(known[:, ends[own]:ends[own + 1]], 4), None)
+            for own in np.flatnonzero(np.diff(ends)).tolist()]
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    kinds = {"bucket": pa.int32(), "ids": pa.binary(), "known": pa.binary(), "sums": pa.list_(pa.int64())}
+    return pa.table({name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(kinds.items())})
+
+
+def _save(folder: str, name: str, columns: list[np.ndarray]) -> None:
+    """Write arrays to one file, under its final name at once, so that a repeated task does no harm.
+    Each array takes the smallest type that holds its values."""
+    batch = pa.record_batch([pa.array(column.astype(np.min_scalar_type(column.max()))) for column in columns],
+                            [str(at) for at in range(len(columns))])
     part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
-    with open(part, "wb") as out:
-        np.save(out, array)
-    os.replace(part, os.path.join(folder, f"{name}.npy"))
+    with pa.OSFile(part, "wb") as out, pa.ipc.new_file(out, batch.schema) as writer:
+        writer.write_batch(batch)
+    os.replace(part, os.path.join(folder, name))
 
 
-def _count_pairs(texts: pa.Array, buckets: int, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each block and bucket: the block's different pairs, by first word, and their counts."""
-    for block in blocks(texts):
-        ids = np.concatenate(block)
-        first, second = ids[:-1], ids[1:]
-        keys = pair_keys(first, second, buckets, spread)
-        inside = second != START
-        keys, at, counts = np.unique(keys[inside], return_index=True, return_counts=True)
-        first, second = first[inside][at], second[inside][at]
-        ends = np.searchsorted(keys >> np.uint64(44), np.arange(buckets + 1, dtype=np.uint64))
-        rows = []
-        for bucket in np.flatnonzero(np.diff(ends)).tolist():
-            own = slice(ends[bucket], ends[bucket + 1])
-            order = np.argsort(first[own])  # equal neighbours compress well
-            rows.append((bucket, _pack(first[own][order]), _pack(second[own][order]),
-                         counts[own][order].astype(np.uint32).tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in
-                                          zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                         ["bucket", "first", "second", "counts"])
-
-
-def _merge_pairs(table: pa.Table, folder: str, buckets: int, spread: np.ndarray) -> pa.Table:
-    """Write one bucket's pairs, sorted, and return what they say of each word, by range of words."""
-    bucket = table["bucket"][0].as_py()
-    first, second = _unpack(table["first"].to_pylist()), _unpack(table["second"].to_pylist())
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-    keys, at, which = np.unique(pair_keys(first, second, buckets, spread), return_index=True, return_inverse=True)
-    counts = np.bincount(which, counts).astype(np.uint64)
-    first, second = first[at], second[at]
-    large = np.flatnonzero(counts > 254)
-    _save(folder, f"pairs-{bucket}", keys)
-    _save(folder, f"pair-counts-{bucket}", np.where(counts > 254, 255, counts).astype(np.uint8))
-    _save(folder, f"pair-large-{bucket}", np.stack([large.astype(np.uint64), counts[large]]))
-
-    words, which = np.unique(np.concatenate([first, second]), return_inverse=True)
-    as_first, as_second = which[:len(first)], which[len(first):]
-    known = np.zeros((MORE + 1, len(words)), np.uint64)
-    known[COUNT] = np.bincount(as_second, counts, len(words))
-    known[PRECEDED] = np.bincount(as_second, minlength=len(words))
-    for column in range(ONCE, MORE + 1):
-        times = np.minimum(counts, MORE - ONCE + 1) == column - ONCE + 1
-        known[column] = np.bincount(as_first[times], minlength=len(words))
-    ends = np.searchsorted(word_bucket(words, buckets), np.arange(buckets + 1, dtype=np.uint64))
-    rows = [(part, _pack(words[ends[part]:ends[part + 1]]), known[:, ends[part]:ends[part + 1]].tobytes())
-            for part in np.flatnonzero(np.diff(ends)).tolist()]
-    return pa.table({"bucket": pa.array([row[0] for row in rows], pa.int32()),
-                     "words": pa.array([row[1] for row in rows], pa.binary()),
-                     "known": pa.array([row[2] for row in rows], pa.binary())})
-
-
-def _merge_words(table: pa.Table, folder: str) -> pa.Table:
-    """Write what is known of one range of words, sorted, and return its sums for the whole model."""
-    parts = [np.frombuffer(part, np.uint64).reshape(MORE + 1, -1) for part in table["known"].to_pylist()]
-    words, which = np.unique(_unpack(table["words"].to_pylist()), return_inverse=True)
-    known = np.stack([np.bincount(which, np.concatenate([part[column] for part in parts])).astype(np.uint64)
-                      for column in range(MORE + 1)])
+def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int, spread: np.ndarray) -> pa.Table:
+    """Write one bucket's sequences of ``length`` words, and return what they say of shorter ones.
+
+    The first row returned only holds the bucket's sums for the whole model, added to those that
+    came with ``table``: for each length how many sequences count 1, 2, 3, 4, and 3 or more, and
+    the sum of counts; then how many tokens and different words there are.
+    """
+    longest = length == order
+    keys, grams, known = _merged(_unpack(table["ids"].to_pylist(), _IDS // 8, length),
+                                 _unpack(table["known"].to_pylist(), 4, 1 if longest else MORE + 1), buckets, spread)
     bucket = table["bucket"][0].as_py()
-    _save(folder, f"words-{bucket}", words)
-    _save(folder, f"word-counts-{bucket}", known[COUNT])
-    follow = np.stack([known[PRECEDED], known[ONCE], known[TWICE], known[THRICE:].sum(axis=0)])
-    _save(folder, f"word-types-{bucket}", follow.astype(np.uint32))
-    preceded = np.bincount(np.minimum(known[PRECEDED], 5).astype(np.int64), minlength=6)
-    sums = [known[COUNT].sum(), (known[COUNT] > 0).sum(), known[PRECEDED].sum(), *known[ONCE:MORE].sum(axis=1),
-            *preceded[1:5], preceded[3:].sum(), known[COUNT][words == END].sum()]
-    return pa.table({"sums": pa.array([[int(x) for x in sums]], pa.list_(pa.int64()))})
+    occurs, count = known[OCCURS], known[OCCURS if longest else PRECEDED]
+    if len(keys):
+        _save(folder, f"{length}-{bucket}", [keys, count, *([] if longest else known[TOTAL:]), *([occurs] if length == 1 else [])])
+    sums = np.zeros(6 * order + 2, np.int64)
+    for earlier in table["sums"].drop_null().to_pylist():
+        sums += np.array(earlier)
+    sums[6 * length - 6:6 * length] = [*((count == times).sum() for times in (1, 2, 3, 4)), (count > 2).sum(), count.sum()]
+    rows = [(bucket, b"", b"", sums.tolist())]
+    if length == 1:
+        sums[-2:] = occurs.sum(), (occurs > 0).sum()
+        return _table([(bucket, b"", b"", sums.tolist())])
+    found = count > 0
+    grams, count, occurs = grams[:, found], count[found], occurs[found]
+    begins, ends = np.zeros((2, MORE + 1, len(count)), np.uint64)
+    begins[TOTAL:] = count, count == 1, count == 2, count > 2
+    ends[OCCURS], ends[PRECEDED] = occurs, 1
+    return _table(rows + _dealt(np.concatenate([grams[:-1], grams[1:]], axis=1), np.concatenate([begins, ends], axis=1), buckets, spread))
 
 
 def discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
@@ -174,96 +178,82 @@ def discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
 class NgramModel:
     """A fitted model: a folder of sorted arrays, and the sums over all of them."""
 
-    def __init__(self, folder: str, buckets: int, spread: np.ndarray, sums: list[int]):
-        self.folder, self.buckets, self.spread = folder, buckets, spread
-        self.tokens, self.words, self.pairs = sums[:3]
-        self.pair_discounts, self.word_discounts = discounts(*sums[3:7]), discounts(*sums[7:11])
-        self.texts = sums[12]
-        left = self.word_discounts @ np.array([0, sums[7], sums[8], sums[11]])
+    def __init__(self, folder: str, order: int, buckets: int, spread: np.ndarray, sums: list[int]):
+        self.folder, self.order, self.buckets, self.spread = folder, order, buckets, spread
+        self.tokens, self.words = sums[-2:]
+        self.discounts = [discounts(*sums[at:at + 4]) for at in range(0, 6 * order, 6)]
+        once, twice, _, _, more, self.pairs = sums[:6]
+        left = self.discounts[0] @ np.array([0, once, twice, more])
         #: The probability of a word that was never seen, whatever stands before it.
         self.unseen = (left / self.pairs if self.pairs else 1) / (self.words + 1)
 
-    def _find(self, keys: np.ndarray, bucket: np.ndarray, kind: str) -> Iterator[tuple[slice, np.ndarray, np.ndarray, int]]:
-        """For each bucket that sorted ``keys`` fall into: which keys, which of them it has, and where."""
+    def known(self, ids: np.ndarray, length: int) -> np.ndarray:
+        """What the model's files say of the sequence of ``length`` words up to each position."""
+        keys, which = np.unique(sequence_keys(sequences(ids, length), self.buckets, self.spread), return_inverse=True)
+        out = np.zeros((1 if length == self.order else 6 if length == 1 else 5, len(keys)))
+        bucket = keys >> np.uint64(44)
         starts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1)))
         for start, end in zip(starts, [*starts[1:], len(keys)]):
-            if (own := _mapped(self.folder, f"{kind}-{bucket[start]}")) is not None:
-                at = np.minimum(np.searchsorted(own, keys[start:end]), len(own) - 1)
-                has = own[at] == keys[start:end]
-                yield slice(start, end), has, at[has], int(bucket[start])
-
-    def known_words(self, words: np.ndarray) -> np.ndarray:
-        """For sorted ids: count, different words before, and different words behind once, twice, more."""
-        out = np.zeros((5, len(words)))
-        for own, has, at, bucket in self._find(words, word_bucket(words, self.buckets), "words"):
-            part = out[:, own]
-            part[0, has] = _mapped(self.folder, f"word-counts-{bucket}")[at]
-            part[1:, has] = _mapped(self.folder, f"word-types-{bucket}")[:, at]
-        return out
-
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """How often the pairs of sorted keys occur."""
-        out = np.zeros(len(keys))
-        for own, has, at, bucket in self._find(keys, keys >> np.uint64(44), "pairs"):
-            counts = _mapped(self.folder, f"pair-counts-{bucket}")[at].astype(float)
-            large = np.flatnonzero(counts == 255)
-            positions, values = _mapped(self.folder, f"pair-large-{bucket}")
-            counts[large] = values[np.searchsorted(positions, at[large].astype(np.uint64))]
-            out[own][has] = counts
-        return out
+            if columns := _mapped(self.folder, f"{length}-{bucket[start]}"):
+                at = np.minimum(np.searchsorted(columns[0], keys[start:end]), len(columns[0]) - 1)
+                has = columns[0][at] == keys[start:end]
+                for row, column in zip(out, columns[1:]):
+                    row[start:end][has] = column[at[has]]
+        return out[:, which]
 
     def score(self, block: list[np.ndarray]) -> np.ndarray:
         """For each text, as ``token_ids``: tokens, known ones, and the log10 probability by single
         word counts and by the model."""
         ids = np.concatenate(block)
-        words, which = np.unique(ids, return_inverse=True)
-        count, preceded, once, twice, more = self.known_words(words)
-        discount = self.word_discounts[np.minimum(preceded, 3).astype(np.int64)]
-        alone = (preceded - discount) / max(self.pairs, 1) + self.unseen
-        context = np.where(words == START, self.texts, count)
-        left = self.pair_discounts[1:] @ np.stack([once, twice, more])
-
-        first, second = which[:-1], which[1:]
-        keys, at = np.unique(pair_keys(ids[:-1], ids[1:], self.buckets, self.spread), return_inverse=True)
-        pairs = self.pair_counts(keys)[at]
-        taken = pairs - self.pair_discounts[np.minimum(pairs, 3).astype(np.int64)]
-        seen = (context * (left > 0))[first]
-        likely = np.where(seen > 0, (taken + left[first] * alone[second]) / np.maximum(seen, 1), alone[second])
-
+        taken = lambda count, length: count - self.discounts[length - 1][np.minimum(count, 3).astype(np.int64)]
+        shorter = self.known(ids, 1)
+        occurs = shorter[-1]
+        likely = taken(shorter[0], 1) / max(self.pairs, 1) + self.unseen
+        for length in range(2, self.order + 1):
+            total, *followers = np.roll(shorter[1:5], 1, axis=1)  # of the words before
+            shorter = self.known(ids, length)
+            left = self.discounts[length - 1][1:] @ np.stack(followers)
+            likely = np.where(total > 0, (taken(shorter[0], length) + left * likely) / np.maximum(total, 1), likely)
+        predicted = ids != START
+        single = np.log10((occurs + 1) / (self.tokens + self.words + 1))
         starts = np.cumsum([0, *map(len, block[:-1])])
-        lengths = np.array([len(text) - 1 for text in block])
-        likely = np.append(likely, 1.0)
-        likely[starts[1:] - 1] = 1.0  # from one text's end to the next one's start
-        single = np.log10((count + 1) / (self.tokens + self.words + 1))[which]
-        single[starts] = 0
-        known = (count > 0)[which] & (ids != START)
-        return np.stack([lengths, np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(single, starts),
-                         np.add.reduceat(np.log10(likely), starts)])
+        return np.stack([np.add.reduceat(column, starts) for column in (
+            predicted.astype(float), (predicted & (occurs > 0)).astype(float), np.where(predicted, single, 0),
+            np.log10(np.where(predicted, likely, 1)))])
 
 
-@lru_cache(maxsize=100_000)
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    """An array of the model, mapped into memory; None if no text gave any."""
-    path = os.path.join(folder, f"{name}.npy")
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+@lru_cache(maxsize=OPEN_FILES)
+def _mapped(folder: str, name: str) -> list[np.ndarray]:
+    """The arrays of a file of the model, mapped into memory; none if no text gave any."""
+    if name not in _names(folder):
+        return []
+    with pa.memory_map(os.path.join(folder, name)) as source:
+        return [column.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+
+
+@lru_cache(maxsize=2)
+def _names(folder: str) -> frozenset[str]:
+    """The files of a model; an error where its folder is not mounted."""
+    return frozenset(os.listdir(folder))
 
 
 def _frequent_words(texts: DataFrame, most: int) -> np.ndarray:
     """Ids of the start mark and of the ``most`` most frequent words in a sample of the texts.
 
-    Only where pairs are counted depends on them, never what is counted.
+    Only where sequences are counted depends on them, never what is counted.
     """
     words = texts.sample(0.02, seed=1).select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
-    return np.unique(np.concatenate([token_ids((row["word"] or "").encode())[:-1] for row in top] or [[START]]).astype(np.uint64))
+    return np.unique(np.concatenate([np.array([START], np.uint64), *(token_ids((row["word"] or "").encode(), 1)[:-1] for row in top)]))
 
 
-def fit(docs: DataFrame, text: str, folder: str | None = None) -> NgramModel:
-    """Count the pairs of ``docs`` and write the model to ``folder``.
+def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = ORDER) -> NgramModel:
+    """Count the sequences of up to ``order`` words in ``docs``, at least 2, and write the model to ``folder``.
 
     The folder must be one that every executor has mounted, as workers map its files into memory;
     by default it is a new one in the shared folder that the session names. Null texts read as
-    empty. Without any text, every word is unseen.
+    empty, repeated rows count each time, and texts of any length are read whole. Without any text,
+    every word is unseen.
     """
     folder = urlparse(folder or scratch_path(docs.sparkSession, "ngram-model"))
     if folder.scheme not in ("", "file"):
@@ -277,15 +267,20 @@ def fit(docs: DataFrame, text: str, folder: str | None = None) -> NgramModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _count_pairs(batch["text"], buckets, spread)
-
-    pairs = texts.mapInArrow(count, "bucket int, first binary, second binary, counts binary")
-    words = pairs.groupBy("bucket").applyInArrow(lambda table: _merge_pairs(table, folder, buckets, spread),
-                                                 "bucket int, words binary, known binary")
-    sums = words.groupBy("bucket").applyInArrow(lambda table: _merge_words(table, folder), "sums array<bigint>")
-    total = sums.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
+            for block in blocks(batch["text"], order):
+                grams = sequences(np.concatenate(block), order)
+                grams = grams[:, grams[-1] != START]
+                yield from _table(_dealt(grams, np.ones((1, grams.shape[1])), buckets, spread)).to_batches()
+
+    def merge(length: int):
+        return lambda table: _merge(table, length, order, folder, buckets, spread)
+
+    rows = texts.mapInArrow(count, _ROWS)
+    for length in range(order, 0, -1):
+        rows = rows.groupBy("bucket").applyInArrow(merge(length), _ROWS)
+    total = rows.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
     found = {row["at"]: row["value"] for row in total.collect()}
-    return NgramModel(folder, buckets, spread, [found.get(at, 0) for at in range(13)])
+    return NgramModel(folder, order, buckets, spread, [found.get(at, 0) for at in range(6 * order + 2)])
 
 
 def score(text: Column | str, model: NgramModel) -> Column:
@@ -297,7 +292,7 @@ def score(text: Column | str, model: NgramModel) -> Column:
     @F.arrow_udf(kind)
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            columns = np.concatenate([np.zeros((4, 0)), *map(model.score, blocks(texts))], axis=1)
+            columns = np.concatenate([np.zeros((4, 0)), *map(model.score, blocks(texts, model.order))], axis=1)
             yield pa.StructArray.from_arrays([pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)),
                                               pa.array(columns[2]), pa.array(columns[3])], kind.names)
 

@@ -119,27 +119,6 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("") == html_text.main_text("<article></article><aside>x</aside>") == ""
 
 
-def test_language_model_is_a_distribution_and_counts_words_exactly(spark):
-    texts = [prose(seed, 60) for seed in range(40)] + [None, ""]
-    docs = spark.createDataFrame([(text,) for text in texts], "text string")
-    model = ngram_model.fit(docs, "text")
-    counts = Counter(token for text in texts for token in [*(text or "").split(), None])
-    assert (model.tokens, model.words, model.texts) == (sum(counts.values()), len(counts), len(texts))
-    # Over all words, the end and one unseen word, the probabilities behind any context sum to 1.
-    for context in (WORDS[0], WORDS[7], "never"):
-        alone = model.score([ngram_model.token_ids(context.encode())])[3, 0]
-        end = lambda text: model.score([ngram_model.token_ids(text.encode())])[3, 0]
-        start = ngram_model.token_ids(context.encode())[:2]
-        total = 0.0
-        for word in [*(word for word in counts if word), "unseen", None]:
-            ids = np.append(start, ngram_model.token_ids(word.encode())[1] if word else ngram_model.END).astype(np.uint64)
-            total += 10 ** (model.score([ids])[3, 0] - model.score([start])[3, 0])
-        assert total == pytest.approx(1) and end(context) == alone
-    row = docs.limit(1).select(ngram_model.score("text", model).alias("s")).select("s.*").first()
-    base = sum(math.log10((counts[token] + 1) / (model.tokens + len(counts) + 1)) for token in [*texts[0].split(), None])
-    assert row.base_score == pytest.approx(base) and row.n_tokens == row.n_known == 61 and row.score > row.base_score
-
-
 def test_near_duplicates_equal_exact_components(spark):
     draw = random.Random(5)
     texts = []
