@@ -21,6 +21,8 @@ from cartwright.llm.text import mix, utf8
 
 #: Pairs of bytes are hashed to this many terms.
 PAIR_TERMS = 1024
+#: The ids of each label are ranked in this many parts before the first ones of all are chosen.
+LABEL_PARTS = 256
 _TERM = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(PAIR_TERMS)).astype(np.int64)
 
 
@@ -83,12 +85,15 @@ class NeighbourVote:
 def fit(docs: DataFrame, id: str, text: str, labels: DataFrame, label: str, settings: Settings = Settings()) -> NeighbourVote:
     """Learn from the texts of ``docs`` whose ``id`` has a 0 or 1 in ``labels``.
 
-    Of each label, the ``settings.sample`` first ids by hash are used. Null labels and ids are
-    ignored; without any labelled text every score is 0.5.
+    Of each label, the ``settings.sample`` first ids by hash are used, each with one text however
+    many rows repeat it. Null labels and ids are ignored; without any labelled text every score is
+    0.5. Texts of any length are read whole.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     sample = (labels.select(F.col(id).alias("id"), F.col(label).alias("label")).filter("label in (0, 1)").distinct()
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= settings.sample))
+              .withColumn("part", F.pmod(F.hash("id"), F.lit(LABEL_PARTS))))
+    for group in (["label", "part"], ["label"]):  # so that no task sorts all ids of a label
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        sample = sample.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= settings.sample)
 
     @F.arrow_udf(T.BinaryType())
     def packed(texts: pa.Array) -> pa.Array:
@@ -96,7 +101,8 @@ def fit(docs: DataFrame, id: str, text: str, labels: DataFrame, label: str, sett
 
     # At most twice the sample's size, so it fits any worker.
     rows = (docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
-            .select("id", "label", packed("text").alias("terms")).orderBy("id").toArrow())
+            .select("id", "label", packed("text").alias("terms"))
+            .groupBy("id", "label").agg(F.min("terms").alias("terms")).orderBy("id", "label").toArrow())
     found = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, PAIR_TERMS + 3)
     return NeighbourVote(found, np.array(rows["label"].to_pylist(), np.float32), settings)
 
