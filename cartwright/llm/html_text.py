@@ -3,9 +3,9 @@
 The standard library's parser delivers a page as events. Text between block tags forms lines,
 each with the number of tags it holds. Lines inside elements that carry no article text, such as
 menus or adverts, are left out. The ratio of text to tags, smoothed over neighbouring lines with
-a Gaussian, separates dense lines from sparse ones at a threshold. The article with most dense text
-is returned or, on pages without one, the element that holds all dense text, with the heading above
-it. Short lines between dense ones stay.
+a Gaussian, separates dense lines from sparse ones at a threshold. Every article that holds dense
+text is returned or, on pages without one, the element that holds all dense text, with the heading
+above it and without copyright lines below it. Short lines between dense ones stay.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ HEADER_WORDS = frozenset(("header", "masthead"))
 #: Elements that hold an article when they occur; an article's own heading stays in it.
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: How a copyright line begins.
+COPYRIGHT = re.compile(r"(©|\(c\)|copyright\b|all rights reserved)", re.IGNORECASE)
 #: Smoothing over this many lines on either side, as a standard deviation.
 SPREAD = 1.0
 
@@ -155,7 +157,10 @@ def smoothed(values: np.ndarray, spread: float = SPREAD) -> np.ndarray:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, an empty line between them; empty if there are none."""
+    """The articles' blocks in page order, an empty line between them; empty if there are none.
+
+    Pages of any length are read whole, and equal blocks or articles are all kept.
+    """
     page = PageLines()
     page.feed(html)
     page.close()
@@ -172,20 +177,24 @@ def main_text(html: str) -> str:
     for element in range(len(weight) - 1, 0, -1):
         weight[page.parents[element]] += weight[element]
         held[page.parents[element]] += held[element]
-    # The region is the article with most dense text or, on pages without one, the innermost
-    # element of several lines that holds all of it.
-    region = (max(page.articles, key=lambda element: (weight[element], -element)) if page.articles
-              else max(element for element in range(len(weight))
-                       if weight[element] == weight[0] and (held[element] > 1 or not element)))
-    inside = [not region]
+    # The regions are the articles with dense text or, on pages without any, the innermost element
+    # of several lines that holds all of it.
+    articles = {element for element in page.articles if weight[element]}
+    regions = articles or {max(element for element in range(len(weight))
+                               if weight[element] == weight[0] and (held[element] > 1 or not element))}
+    inside = [0 in regions]
     for element in range(1, len(weight)):
-        inside.append(element == region or inside[page.parents[element]])
+        inside.append(element in regions or inside[page.parents[element]])
     kept = [inside[element] for _, _, element in page.lines]
-    if not page.articles and True in kept:  # the latest of the highest headings above, and what follows it
-        above = [(page.headings[element], -at) for at, (_, _, element) in enumerate(page.lines[:kept.index(True)])
-                 if element in page.headings]
+    if not articles:
+        first, last = kept.index(True), len(kept) - 1 - kept[::-1].index(True)
+        while last > first and COPYRIGHT.match(page.lines[last][0]):
+            kept[last] = False
+            last -= 1
+        # The latest of the highest headings above, and what follows it.
+        above = [(page.headings[element], -at) for at, (_, _, element) in enumerate(page.lines[:first]) if element in page.headings]
         if above:
-            kept[-min(above)[1]:kept.index(True)] = [True] * (kept.index(True) + min(above)[1])
+            kept[-min(above)[1]:first] = [True] * (first + min(above)[1])
     return "\n\n".join(text for (text, _, _), keep in zip(page.lines, kept) if keep)
 
 

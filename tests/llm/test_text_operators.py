@@ -119,6 +119,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("") == html_text.main_text("<article></article><aside>x</aside>") == ""
 
 
+def test_main_text_keeps_every_article_and_no_copyright_line():
+    long = [f"{prose(seed, 60)}." for seed in range(4)]
+    page = "<nav><a>Home</a></nav><article><h2>One</h2><p>{}<p>{}</article><div>Ad</div><article><h2>Two</h2><p>{}</article>"
+    assert html_text.main_text(page.format(*long)) == "\n\n".join(["One", long[0], long[1], "Two", long[2]])
+    assert html_text.main_text(f"<article></article><div><p>{long[0]}<p>{long[1]}</div>") == f"{long[0]}\n\n{long[1]}"
+    assert html_text.main_text(f"<div>{long[0]}</div><div>{long[1]}</div><div>&copy; 2024 Example</div>") == f"{long[0]}\n\n{long[1]}"
+
+
 def test_near_duplicates_equal_exact_components(spark):
     draw = random.Random(5)
     texts = []
