@@ -21,6 +21,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +35,14 @@ ORDER = 3
 #: Tokens counted or scored at a time, which bounds a task's memory.
 BLOCK_TOKENS = 1_000_000
 #: Bytes of text for each bucket of sequences, which bounds the arrays that one task merges.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: Files of the model that a worker keeps open.
 OPEN_FILES = 48
 #: What is known of a sequence: how often it occurs, behind how many different words, the sum of
 #: the counts of the sequences that are one word longer, and how many of those count 1, 2 and more.
 OCCURS, PRECEDED, TOTAL, ONCE, TWICE, MORE = range(6)
 _IDS = 48
-_ROWS = "bucket int, ids binary, known binary, sums array<bigint>"
+_ROWS = "bucket int, words binary, ids binary, known binary, sums array<bigint>"
 
 
 def token_ids(text: bytes, order: int) -> np.ndarray:
@@ -89,24 +90,20 @@ def sequence_keys(grams: np.ndarray, buckets: int, spread: np.ndarray) -> np.nda
     return bucket << np.uint64(44) | key >> np.uint64(20)
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The lower ``width`` bytes of each value, all first bytes first, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :width].T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with all first bytes first, as the upper bytes are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").reshape(-1, 1).view(np.uint8).T), 1)
 
 
-def _unpack(packed: list[bytes], width: int, columns: int) -> np.ndarray:
-    parts = [np.zeros((columns, 0), np.uint64)]
-    for part in packed:
-        values = np.zeros((len(part) // width, 8), np.uint8)
-        values[:, :width] = np.frombuffer(part, np.uint8).reshape(width, -1).T
-        parts.append(values.view("<u8").reshape(columns, -1))
-    return np.concatenate(parts, axis=1)
+def _unpack(packed: bytes, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(columns, -1)
 
 
 def _merged(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys, the different sequences, and the sums of what is known of each."""
     keys, at, which = np.unique(sequence_keys(grams, buckets, spread), return_index=True, return_inverse=True)
-    return keys, grams[:, at], np.stack([np.bincount(which, column, len(keys)) for column in known]).astype(np.uint64)
+    return keys, grams[:, at], np.stack([np.bincount(which, column, len(keys)).astype(np.uint64) for column in known])
 
 
 def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> list[tuple]:
@@ -116,12 +113,15 @@ def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarra
     order = np.lexsort((grams[-1], grams[max(len(grams) - 2, 0)], bucket))  # equal neighbours compress well
     grams, known = grams[:, order], known[:, order]
     ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-    return [(own, _pack(grams[:, ends[own]:ends[own + 1]], _IDS // 8), _pack(known[:, ends[own]:ends[own + 1]], 4), None)
-            for own in np.flatnonzero(np.diff(ends)).tolist()]
+    rows = []
+    for own in np.flatnonzero(np.diff(ends)).tolist():
+        words, ids = np.unique(grams[:, ends[own]:ends[own + 1]], return_inverse=True)  # short numbers instead of hashes
+        rows.append((own, _pack(words), _pack(ids), _pack(known[:, ends[own]:ends[own + 1]]), None))
+    return rows
 
 
 def _table(rows: list[tuple]) -> pa.Table:
-    kinds = {"bucket": pa.int32(), "ids": pa.binary(), "known": pa.binary(), "sums": pa.list_(pa.int64())}
+    kinds = {"bucket": pa.int32(), "words": pa.binary(), "ids": pa.binary(), "known": pa.binary(), "sums": pa.list_(pa.int64())}
     return pa.table({name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(kinds.items())})
 
 
@@ -144,8 +144,12 @@ def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int,
     the sum of counts; then how many tokens and different words there are.
     """
     longest = length == order
-    keys, grams, known = _merged(_unpack(table["ids"].to_pylist(), _IDS // 8, length),
-                                 _unpack(table["known"].to_pylist(), 4, 1 if longest else MORE + 1), buckets, spread)
+    grams, known = [np.zeros((length, 0), np.uint64)], [np.zeros((1 if longest else MORE + 1, 0), np.uint64)]
+    for words, ids, own in zip(table["words"], table["ids"], table["known"]):
+        if words.is_valid:
+            grams.append(_unpack(words.as_py())[0][_unpack(ids.as_py(), length)])
+            known.append(_unpack(own.as_py(), len(known[0])))
+    keys, grams, known = _merged(np.concatenate(grams, axis=1), np.concatenate(known, axis=1), buckets, spread)
     bucket = table["bucket"][0].as_py()
     occurs, count = known[OCCURS], known[OCCURS if longest else PRECEDED]
     if len(keys):
@@ -154,16 +158,16 @@ def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int,
     for earlier in table["sums"].drop_null().to_pylist():
         sums += np.array(earlier)
     sums[6 * length - 6:6 * length] = [*((count == times).sum() for times in (1, 2, 3, 4)), (count > 2).sum(), count.sum()]
-    rows = [(bucket, b"", b"", sums.tolist())]
+    rows = [(bucket, None, None, None, sums.tolist())]
     if length == 1:
         sums[-2:] = occurs.sum(), (occurs > 0).sum()
-        return _table([(bucket, b"", b"", sums.tolist())])
+        return _table([(bucket, None, None, None, sums.tolist())])
     found = count > 0
     grams, count, occurs = grams[:, found], count[found], occurs[found]
-    begins, ends = np.zeros((2, MORE + 1, len(count)), np.uint64)
-    begins[TOTAL:] = count, count == 1, count == 2, count > 2
-    ends[OCCURS], ends[PRECEDED] = occurs, 1
-    return _table(rows + _dealt(np.concatenate([grams[:-1], grams[1:]], axis=1), np.concatenate([begins, ends], axis=1), buckets, spread))
+    said = np.zeros((MORE + 1, 2 * len(count)), np.uint64)
+    said[TOTAL:, :len(count)] = count, count == 1, count == 2, count > 2
+    said[OCCURS, len(count):], said[PRECEDED, len(count):] = occurs, 1
+    return _table(rows + _dealt(np.concatenate([grams[:-1], grams[1:]], axis=1), said, buckets, spread))
 
 
 def discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
@@ -270,7 +274,7 @@ def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = ORDE
             for block in blocks(batch["text"], order):
                 grams = sequences(np.concatenate(block), order)
                 grams = grams[:, grams[-1] != START]
-                yield from _table(_dealt(grams, np.ones((1, grams.shape[1])), buckets, spread)).to_batches()
+                yield from _table(_dealt(grams, np.ones((1, grams.shape[1]), np.uint64), buckets, spread)).to_batches()
 
     def merge(length: int):
         return lambda table: _merge(table, length, order, folder, buckets, spread)
