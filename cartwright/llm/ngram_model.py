@@ -7,8 +7,8 @@ Scoring maps these files into memory and looks up a block of text at a time by b
 a worker holds only the pages of the model that its texts touch.
 
 Words are the runs between white space, A-Z lower-cased. A text also starts with start marks,
-which are only ever context, and ends with an end token, which is predicted like a word. Words
-are told apart by 48 bits of their hash.
+which are only ever context, and ends with an end token, which is predicted like a word. Frequent
+words have short numbers, which compress well; all others are told apart by 48 bits of their hash.
 """
 
 from __future__ import annotations
@@ -38,11 +38,13 @@ BLOCK_TOKENS = 1_000_000
 BUCKET_BYTES = 8 << 20
 #: Files of the model that a worker keeps open.
 OPEN_FILES = 48
+#: Most words that have a number of their own, and the bytes of text in which they are looked for.
+NUMBERED, SAMPLE_BYTES = 1 << 18, 32 << 20
 #: What is known of a sequence: how often it occurs, behind how many different words, the sum of
 #: the counts of the sequences that are one word longer, and how many of those count 1, 2 and more.
 OCCURS, PRECEDED, TOTAL, ONCE, TWICE, MORE = range(6)
 _IDS = 48
-_ROWS = "bucket int, words binary, ids binary, known binary, sums array<bigint>"
+_ROWS = "bucket int, grams binary, known binary, sums array<bigint>"
 
 
 def token_ids(text: bytes, order: int) -> np.ndarray:
@@ -50,10 +52,18 @@ def token_ids(text: bytes, order: int) -> np.ndarray:
     words = text.lower().split()
     ids = np.full(len(words) + order, START, np.uint64)
     ids[-1] = END
-    ids[order - 1:-1] = np.maximum(word_hashes(words) >> np.uint64(64 - _IDS), END + 1)
+    ids[order - 1:-1] = np.maximum(word_hashes(words) >> np.uint64(64 - _IDS), END + 1 + NUMBERED)
     return ids
 
 
+def numbered(ids: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The ids with those in the first row of ``frequent``, which is sorted, replaced by the second."""
+    if not frequent.size:
+        return ids
+    at = np.minimum(np.searchsorted(frequent[0], ids), frequent.shape[1] - 1)
+    return np.where(frequent[0][at] == ids, frequent[1][at], ids)
+
+
 def blocks(texts: pa.Array, order: int) -> Iterator[list[np.ndarray]]:
     """The ids of consecutive texts, in lists of about ``BLOCK_TOKENS``."""
     block, size = [], 0
@@ -73,20 +83,20 @@ def sequences(ids: np.ndarray, length: int) -> np.ndarray:
     return np.stack([np.roll(ids, back) for back in range(length - 1, -1, -1)])
 
 
-def sequence_keys(grams: np.ndarray, buckets: int, spread: np.ndarray) -> np.ndarray:
+def sequence_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
     """A hash for each sequence, its bucket in the upper 20 bits.
 
     The bucket follows the last word but one, so that most of what is summed for the next shorter
-    sequences meets in one place, save for the words in ``spread``, whose many sequences go to all
-    buckets.
+    sequences meets in one place, save for the most frequent words, as many as there are buckets,
+    and start marks: their many sequences go to all buckets.
     """
     key = mix(grams[0])
     for ids in grams[1:]:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + ids)
-    place = grams[max(len(grams) - 2, 0)]
+    place = key
     if len(grams) > 1:
-        place = np.where(np.isin(place, spread), key >> np.uint64(64 - _IDS), place)
-    bucket = ((place >> np.uint64(_IDS - 32)) * np.uint64(buckets)) >> np.uint64(32)
+        place = np.where(grams[-2] <= END + buckets, key, mix(grams[-2]))
+    bucket = ((place >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     return bucket << np.uint64(44) | key >> np.uint64(20)
 
 
@@ -100,43 +110,67 @@ def _unpack(packed: bytes, columns: int = 1) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").reshape(columns, -1)
 
 
-def _merged(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merged(grams: np.ndarray, known: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys, the different sequences, and the sums of what is known of each."""
-    keys, at, which = np.unique(sequence_keys(grams, buckets, spread), return_index=True, return_inverse=True)
+    keys, at, which = np.unique(sequence_keys(grams, buckets), return_index=True, return_inverse=True)
     return keys, grams[:, at], np.stack([np.bincount(which, column, len(keys)).astype(np.uint64) for column in known])
 
 
-def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int, spread: np.ndarray) -> list[tuple]:
+def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int) -> list[tuple]:
     """A row for each bucket: its different sequences and what is known of them."""
-    keys, grams, known = _merged(grams, known, buckets, spread)
+    keys, grams, known = _merged(grams, known, buckets)
     bucket = keys >> np.uint64(44)
     order = np.lexsort((grams[-1], grams[max(len(grams) - 2, 0)], bucket))  # equal neighbours compress well
     grams, known = grams[:, order], known[:, order]
     ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     rows = []
     for own in np.flatnonzero(np.diff(ends)).tolist():
-        words, ids = np.unique(grams[:, ends[own]:ends[own + 1]], return_inverse=True)  # short numbers instead of hashes
-        rows.append((own, _pack(words), _pack(ids), _pack(known[:, ends[own]:ends[own + 1]]), None))
+        rows.append((own, _pack(grams[:, ends[own]:ends[own + 1]]), _pack(known[:, ends[own]:ends[own + 1]]), None))
     return rows
 
 
 def _table(rows: list[tuple]) -> pa.Table:
-    kinds = {"bucket": pa.int32(), "words": pa.binary(), "ids": pa.binary(), "known": pa.binary(), "sums": pa.list_(pa.int64())}
+    kinds = {"bucket": pa.int32(), "grams": pa.binary(), "known": pa.binary(), "sums": pa.list_(pa.int64())}
     return pa.table({name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(kinds.items())})
 
 
-def _save(folder: str, name: str, columns: list[np.ndarray]) -> None:
-    """Write arrays to one file, under its final name at once, so that a repeated task does no harm.
-    Each array takes the smallest type that holds its values."""
-    batch = pa.record_batch([pa.array(column.astype(np.min_scalar_type(column.max()))) for column in columns],
-                            [str(at) for at in range(len(columns))])
+def _save(folder: str, name: str, keys: np.ndarray, known: np.ndarray) -> None:
+    """Write sorted keys and what is known of each to one file, under its final name at once, so that
+    a repeated task does no harm.
+
+    Of a key's 44 bits the lower 32 are kept, beside an index of where each value of the upper 12
+    begins. Most sequences share what is known of them with many others, so each has the number of
+    a row in a table of the different ones.
+    """
+    alike = known[0]
+    for column in known[1:]:
+        alike = mix(alike) + column
+    _, first, row = np.unique(alike, return_index=True, return_inverse=True)
+    upper = (keys >> np.uint64(32)) & np.uint64(0xFFF)
+    arrays = [np.searchsorted(upper, np.arange(4097, dtype=np.uint64)), keys.astype(np.uint32),
+              row.astype(np.min_scalar_type(len(first))), *known[:, first]]
+    batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(array)], pa.array(array)) for array in arrays],
+                            [str(at) for at in range(len(arrays))])
     part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
     with pa.OSFile(part, "wb") as out, pa.ipc.new_file(out, batch.schema) as writer:
         writer.write_batch(batch)
     os.replace(part, os.path.join(folder, name))
 
 
-def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int, spread: np.ndarray) -> pa.Table:
+def _find(keys: np.ndarray, starts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key would be in a saved file, and whether it is there."""
+    upper = ((keys >> np.uint64(32)) & np.uint64(0xFFF)).astype(np.int64)
+    wanted, low, high = keys.astype(np.uint32), starts[upper], starts[upper + 1]
+    ends = high
+    for _ in range(int((high - low).max()).bit_length()):
+        middle = (low + high) >> 1
+        before = (low < high) & (lower[np.minimum(middle, len(lower) - 1)] < wanted)
+        low, high = np.where(before, middle + 1, low), np.where(before, high, middle)
+    at = np.minimum(low, len(lower) - 1)
+    return at, (low < ends) & (lower[at] == wanted)
+
+
+def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int) -> pa.Table:
     """Write one bucket's sequences of ``length`` words, and return what they say of shorter ones.
 
     The first row returned only holds the bucket's sums for the whole model, added to those that
@@ -145,29 +179,30 @@ def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int,
     """
     longest = length == order
     grams, known = [np.zeros((length, 0), np.uint64)], [np.zeros((1 if longest else MORE + 1, 0), np.uint64)]
-    for words, ids, own in zip(table["words"], table["ids"], table["known"]):
-        if words.is_valid:
-            grams.append(_unpack(words.as_py())[0][_unpack(ids.as_py(), length)])
+    for sequence, own in zip(table["grams"], table["known"]):
+        if sequence.is_valid:
+            grams.append(_unpack(sequence.as_py(), length))
             known.append(_unpack(own.as_py(), len(known[0])))
-    keys, grams, known = _merged(np.concatenate(grams, axis=1), np.concatenate(known, axis=1), buckets, spread)
+    keys, grams, known = _merged(np.concatenate(grams, axis=1), np.concatenate(known, axis=1), buckets)
     bucket = table["bucket"][0].as_py()
     occurs, count = known[OCCURS], known[OCCURS if longest else PRECEDED]
     if len(keys):
-        _save(folder, f"{length}-{bucket}", [keys, count, *([] if longest else known[TOTAL:]), *([occurs] if length == 1 else [])])
+        said = [count, *([] if longest else known[TOTAL:]), *([occurs] if length == 1 else [])]
+        _save(folder, f"{length}-{bucket}", keys, np.stack(said))
     sums = np.zeros(6 * order + 2, np.int64)
     for earlier in table["sums"].drop_null().to_pylist():
         sums += np.array(earlier)
     sums[6 * length - 6:6 * length] = [*((count == times).sum() for times in (1, 2, 3, 4)), (count > 2).sum(), count.sum()]
-    rows = [(bucket, None, None, None, sums.tolist())]
+    rows = [(bucket, None, None, sums.tolist())]
     if length == 1:
         sums[-2:] = occurs.sum(), (occurs > 0).sum()
-        return _table([(bucket, None, None, None, sums.tolist())])
+        return _table([(bucket, None, None, sums.tolist())])
     found = count > 0
     grams, count, occurs = grams[:, found], count[found], occurs[found]
     said = np.zeros((MORE + 1, 2 * len(count)), np.uint64)
     said[TOTAL:, :len(count)] = count, count == 1, count == 2, count > 2
     said[OCCURS, len(count):], said[PRECEDED, len(count):] = occurs, 1
-    return _table(rows + _dealt(np.concatenate([grams[:-1], grams[1:]], axis=1), said, buckets, spread))
+    return _table(rows + _dealt(np.concatenate([grams[:-1], grams[1:]], axis=1), said, buckets))
 
 
 def discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
@@ -182,8 +217,8 @@ def discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
 class NgramModel:
     """A fitted model: a folder of sorted arrays, and the sums over all of them."""
 
-    def __init__(self, folder: str, order: int, buckets: int, spread: np.ndarray, sums: list[int]):
-        self.folder, self.order, self.buckets, self.spread = folder, order, buckets, spread
+    def __init__(self, folder: str, order: int, buckets: int, frequent: np.ndarray, sums: list[int]):
+        self.folder, self.order, self.buckets, self.frequent = folder, order, buckets, frequent
         self.tokens, self.words = sums[-2:]
         self.discounts = [discounts(*sums[at:at + 4]) for at in range(0, 6 * order, 6)]
         once, twice, _, _, more, self.pairs = sums[:6]
@@ -193,22 +228,22 @@ class NgramModel:
 
     def known(self, ids: np.ndarray, length: int) -> np.ndarray:
         """What the model's files say of the sequence of ``length`` words up to each position."""
-        keys, which = np.unique(sequence_keys(sequences(ids, length), self.buckets, self.spread), return_inverse=True)
+        keys, which = np.unique(sequence_keys(sequences(ids, length), self.buckets), return_inverse=True)
         out = np.zeros((1 if length == self.order else 6 if length == 1 else 5, len(keys)))
         bucket = keys >> np.uint64(44)
         starts = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + np.uint64(1)))
         for start, end in zip(starts, [*starts[1:], len(keys)]):
             if columns := _mapped(self.folder, f"{length}-{bucket[start]}"):
-                at = np.minimum(np.searchsorted(columns[0], keys[start:end]), len(columns[0]) - 1)
-                has = columns[0][at] == keys[start:end]
-                for row, column in zip(out, columns[1:]):
-                    row[start:end][has] = column[at[has]]
+                at, has = _find(keys[start:end], *columns[:2])
+                found = columns[2][at[has]]
+                for row, column in zip(out, columns[3:]):
+                    row[start:end][has] = column[found]
         return out[:, which]
 
     def score(self, block: list[np.ndarray]) -> np.ndarray:
         """For each text, as ``token_ids``: tokens, known ones, and the log10 probability by single
         word counts and by the model."""
-        ids = np.concatenate(block)
+        ids = numbered(np.concatenate(block), self.frequent)
         taken = lambda count, length: count - self.discounts[length - 1][np.minimum(count, 3).astype(np.int64)]
         shorter = self.known(ids, 1)
         occurs = shorter[-1]
@@ -232,7 +267,7 @@ def _mapped(folder: str, name: str) -> list[np.ndarray]:
     if name not in _names(folder):
         return []
     with pa.memory_map(os.path.join(folder, name)) as source:
-        return [column.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+        return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
 
 @lru_cache(maxsize=2)
@@ -241,14 +276,17 @@ def _names(folder: str) -> frozenset[str]:
     return frozenset(os.listdir(folder))
 
 
-def _frequent_words(texts: DataFrame, most: int) -> np.ndarray:
-    """Ids of the start mark and of the ``most`` most frequent words in a sample of the texts.
+def _frequent_words(texts: DataFrame, size: int) -> np.ndarray:
+    """Ids of the most frequent words in a sample of the texts, sorted, and the numbers they get instead.
 
-    Only where sequences are counted depends on them, never what is counted.
+    Only how sequences are stored depends on them, never what is counted.
     """
-    words = texts.sample(0.02, seed=1).select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
-    return np.unique(np.concatenate([np.array([START], np.uint64), *(token_ids((row["word"] or "").encode(), 1)[:-1] for row in top)]))
+    words = (texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1)
+             .select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).filter("word != ''"))
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(NUMBERED).toPandas()["word"]
+    ids = token_ids(" ".join(top).encode(), 1)[:-1]
+    ids, first = np.unique(ids, return_index=True)
+    return np.stack([ids, first.astype(np.uint64) + np.uint64(END + 1)])
 
 
 def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = ORDER) -> NgramModel:
@@ -267,24 +305,24 @@ def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = ORDE
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(size // BUCKET_BYTES + 1, 1 << 20)
-    spread = _frequent_words(texts, buckets) if buckets > 1 else np.zeros(0, np.uint64)
+    frequent = _frequent_words(texts, size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"], order):
-                grams = sequences(np.concatenate(block), order)
+                grams = sequences(numbered(np.concatenate(block), frequent), order)
                 grams = grams[:, grams[-1] != START]
-                yield from _table(_dealt(grams, np.ones((1, grams.shape[1]), np.uint64), buckets, spread)).to_batches()
+                yield from _table(_dealt(grams, np.ones((1, grams.shape[1]), np.uint64), buckets)).to_batches()
 
     def merge(length: int):
-        return lambda table: _merge(table, length, order, folder, buckets, spread)
+        return lambda table: _merge(table, length, order, folder, buckets)
 
     rows = texts.mapInArrow(count, _ROWS)
     for length in range(order, 0, -1):
         rows = rows.groupBy("bucket").applyInArrow(merge(length), _ROWS)
     total = rows.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
     found = {row["at"]: row["value"] for row in total.collect()}
-    return NgramModel(folder, order, buckets, spread, [found.get(at, 0) for at in range(6 * order + 2)])
+    return NgramModel(folder, order, buckets, frequent, [found.get(at, 0) for at in range(6 * order + 2)])
 
 
 def score(text: Column | str, model: NgramModel) -> Column:

@@ -80,7 +80,7 @@ def test_probabilities_behind_any_words_sum_to_one():
 
 
 def test_a_model_whose_folder_is_missing_is_an_error(tmp_path):
-    model = ngram_model.NgramModel(str(tmp_path / "missing"), 3, 1, np.zeros(0, np.uint64), [0] * 20)
+    model = ngram_model.NgramModel(str(tmp_path / "missing"), 3, 1, np.zeros((2, 0), np.uint64), [0] * 20)
     with pytest.raises(FileNotFoundError):
         model.score([ngram_model.token_ids(b"ba", 3)])
 
