@@ -110,6 +110,11 @@ def _unpack(packed: bytes, columns: int = 1) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").reshape(columns, -1)
 
 
+def _steps(grams: np.ndarray) -> np.ndarray:
+    """The sequences with the last word but one as the step from the row before, mostly zero once sorted."""
+    return np.stack([*grams[:-2], *(np.diff(ids, prepend=np.zeros(1, np.uint64)) for ids in grams[-2:-1]), grams[-1]])
+
+
 def _merged(grams: np.ndarray, known: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys, the different sequences, and the sums of what is known of each."""
     keys, at, which = np.unique(sequence_keys(grams, buckets), return_index=True, return_inverse=True)
@@ -125,7 +130,7 @@ def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int) -> list[tuple]:
     ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     rows = []
     for own in np.flatnonzero(np.diff(ends)).tolist():
-        rows.append((own, _pack(grams[:, ends[own]:ends[own + 1]]), _pack(known[:, ends[own]:ends[own + 1]]), None))
+        rows.append((own, _pack(_steps(grams[:, ends[own]:ends[own + 1]])), _pack(known[:, ends[own]:ends[own + 1]]), None))
     return rows
 
 
@@ -182,6 +187,8 @@ def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int)
     for sequence, own in zip(table["grams"], table["known"]):
         if sequence.is_valid:
             grams.append(_unpack(sequence.as_py(), length))
+            if length > 1:
+                np.cumsum(grams[-1][-2], out=grams[-1][-2])
             known.append(_unpack(own.as_py(), len(known[0])))
     keys, grams, known = _merged(np.concatenate(grams, axis=1), np.concatenate(known, axis=1), buckets)
     bucket = table["bucket"][0].as_py()
