@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by largest inner product, with a small-world graph per shard.
 
-Vectors are dealt into shards of bounded size. Each shard gets a hierarchy of navigable graphs,
+Vectors are dealt into shards of bounded size, by length first: among vectors of about one length the
+nearest has the largest inner product, while long ones would hide short ones from a graph. Each shard gets a hierarchy of navigable graphs,
 stored as flat arrays of neighbours: the upper layers hold ever fewer vectors and lead a search
 close to its goal, the lowest holds all. Blocks of queries visit every shard, and the shards'
 results are merged. Equal vectors are indexed once, with as many ids as a result can hold.
@@ -22,12 +23,13 @@ from cartwright.llm.tables import written
 class Settings:
     """``shard`` vectors make a graph, in which each has up to ``links`` neighbours by layer, twice
     as many in the lowest. A search keeps the ``width`` best vectors seen; ``block`` queries go
-    together."""
+    together. Lengths fall into ``bands`` classes between each and its double, with shards of their own."""
 
     shard: int = 8192
     links: int = 16
     width: int = 96
     block: int = 4096
+    bands: int = 4
 
 
 def usable(vector: str) -> Column:
@@ -93,31 +95,29 @@ class Graph:
         return cls(vectors, layers)
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the ``width`` best vectors found and their inner products; -1 where fewer."""
-        every = np.arange(len(queries))
-        at = np.full(len(queries), self.layers[-1][0][0])
-        best = queries @ self.vectors[at[0]]
+        """For each query the ``width`` best vectors found and their inner products; -1 where fewer.
+
+        Upper layers hand on several vectors, so that a query finds its way into separate clusters.
+        """
+        found = np.full((len(queries), 1), self.layers[-1][0][0])
+        score = queries @ self.vectors[found[0]].T
         for members, neighbours in self.layers[:0:-1]:
-            moved = every
-            while len(moved):
-                near = neighbours[np.searchsorted(members, at[moved])]
-                closeness = np.where(near < 0, -np.inf, np.einsum("qd,qnd->qn", queries[moved], self.vectors[near]))
-                step = closeness.argmax(axis=1)
-                top = closeness[np.arange(len(moved)), step]
-                better = top > best[moved]
-                at[moved[better]] = near[np.arange(len(moved)), step][better]
-                best[moved[better]] = top[better]
-                moved = moved[better]
-        found = np.full((len(queries), width), -1)
-        score, done = np.full(found.shape, -np.inf), np.ones(found.shape, bool)
-        found[:, 0], score[:, 0], done[:, 0] = at, best, False
+            found, score = self._search_layer(queries, found, score, members, neighbours, -(-width // 4))
+        return self._search_layer(queries, found, score, *self.layers[0], width)
+
+    def _search_layer(self, queries: np.ndarray, found: np.ndarray, score: np.ndarray, members: np.ndarray,
+                      neighbours: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` best vectors met on the way from those ``found``, until none has new neighbours."""
+        every, more = np.arange(len(queries)), ((0, 0), (0, width - found.shape[1]))
+        found, score = np.pad(found, more, constant_values=-1), np.pad(score, more, constant_values=-np.inf)
+        done = found < 0
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
-        seen[every, at], seen[:, -1] = True, True
-        active, neighbours = every, self.layers[0][1]
+        seen[every[:, None], found], seen[:, -1] = True, True
+        active = every
         while len(active):
             next_up = np.where(done[active], -np.inf, score[active]).argmax(axis=1)
             done[active, next_up] = True
-            near = neighbours[found[active, next_up]]
+            near = neighbours[np.searchsorted(members, found[active, next_up])]
             new = ~seen[active[:, None], near]
             seen[active[:, None], near] = True
             closeness = np.where(new, np.einsum("qd,qnd->qn", queries[active], self.vectors[near]), -np.inf)
@@ -130,6 +130,13 @@ class Graph:
         return found, score
 
 
+def _length_band(vector: str, bands: int) -> Column:
+    """The class of a vector's length; lengths whose square is no normal number fall into the outermost."""
+    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    band = F.coalesce(F.log2(square) * (bands / 2) + 0.5, F.lit(-2048.0 * bands))
+    return F.floor(F.least(band, F.lit(2048.0 * bands))).cast("int")
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix in double precision."""
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -186,8 +193,16 @@ def nearest(vectors: DataFrame, id: str, vector: str, is_query: Column, most: in
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     different = written(rows.select("id", "vector").withColumn("place", smallest).filter(F.col("place") <= most + 1)
                         .groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")), "different-vectors")
-    shards = different.count() // settings.shard + 1
-    index = written(different.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+    banded = different.withColumn("band", _length_band("vector", settings.bands))
+    bands, shards = [], 0  # at most a few thousand, as numbers have bounded exponents
+    for row in banded.groupBy("band").count().collect():
+        own = row["count"] // settings.shard + 1
+        bands.append((row["band"], shards, own))
+        shards += own
+    shards = max(shards, 1)
+    of_band = F.broadcast(vectors.sparkSession.createDataFrame(bands, "band int, first int, own int"))
+    index = written(banded.join(of_band, "band")
+                    .withColumn("shard", (F.col("first") + F.pmod(F.xxhash64("vector"), F.col("own"))).cast("int"))
                     .groupBy("shard").applyInArrow(lambda table: _build(table, settings.links),
                                                    "shard int, vectors binary, ids array<long>, ends array<int>, "
                                                    "members array<binary>, neighbours array<binary>"), "vector-index")

@@ -250,6 +250,26 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found["query_id"].nunique() == 75 and hits >= 0.95 * 75 * 20
 
 
+@pytest.mark.parametrize("kind", ["lengths vary widely", "tight clusters", "equal lengths"])
+def test_nearest_vectors_are_found_whatever_their_lengths(spark, kind):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(6000, 64))
+    if kind == "tight clusters":
+        vectors = draw.normal(size=(40, 64))[draw.integers(0, 40, 6000)] + 0.05 * vectors
+    else:
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors *= draw.lognormal(0, 1 if kind == "lengths vary widely" else 0, (6000, 1))
+    rows = [(at, vector.tolist()) for at, vector in enumerate(vectors)] + [(6001, [1e200] * 64), (6002, [1e-200] * 64)]
+    frame = spark.createDataFrame(rows, "id long, v array<double>")
+    found = vector_index.nearest(frame, "id", "v", F.col("id") % 20 == 0).filter("id < 6000").toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:19]) & set(own["id"]))
+    assert found["query_id"].nunique() == 300 and hits >= 0.9 * 300 * 19
+
+
 def test_quality_votes_tell_apart_held_out_texts(spark):
     texts = [(at, prose(at, 60) if at % 2 else " ".join([WORDS[at % 7]] * 60), at % 2) for at in range(200)]
     docs = spark.createDataFrame(texts, "id long, text string, label int")
