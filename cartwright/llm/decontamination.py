@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,6 +189,19 @@ def longest_run(matches: list[dict]) -> int:
     return most
 
 
+def _rarest(item_windows: DataFrame, share: float) -> DataFrame:
+    """Of each item the windows that the fewest items have, just so many that every leak holds one.
+
+    A phrase that many items begin with is thus in none of them, and can't pair each with every
+    document that has it.
+    """
+    own = Window.partitionBy("item", "lower", "total")
+    items = F.count("*").over(Window.partitionBy("window", "lower"))
+    ranked = item_windows.withColumn("items", items).select(
+        "*", F.row_number().over(own.orderBy("items", "window", "item_place")).alias("order"), F.count("*").over(own).alias("rows"))
+    return ranked.filter(F.col("order") <= F.col("rows") - F.floor(F.col("total") * share) + 1).select("window", "lower", "item")
+
+
 def find_leaks(docs: DataFrame, id: str, text: str, items: DataFrame, item_id: str, item_text: str,
                settings: Settings = Settings()) -> DataFrame:
     """The documents that hold an item of the benchmark: columns ``id``, ``item_id`` and ``share``,
@@ -201,10 +214,15 @@ def find_leaks(docs: DataFrame, id: str, text: str, items: DataFrame, item_id: s
     items = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).filter("text is not null").distinct()
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     item_windows = written(_template_rows(items, settings), "item-windows")
-    found = _template_rows(docs, settings, _filter(item_windows, "window"))
-    matches = found.drop("total").join(item_windows.select(
-        "window", "lower", "total", F.col("id").alias("item"), F.col("place").alias("item_place"),
-        F.col("values").alias("item_values")), ["window", "lower"])
+    found = written(_template_rows(docs, settings, _filter(item_windows, "window")).drop("total"), "document-windows")
+    item_windows = item_windows.select("window", "lower", "total", F.col("id").alias("item"), F.col("place").alias("item_place"),
+                                       F.col("values").alias("item_values"))
+    pairs = found.join(_rarest(item_windows, settings.share), ["window", "lower"]).select(
+        F.col("id").alias("pair_id"), F.col("item").alias("pair_item"), F.col("lower").alias("pair_lower")).distinct()
+    wanted = (pairs.join(item_windows, F.col("pair_item").eqNullSafe(F.col("item")) & (F.col("pair_lower") == F.col("lower")))
+              .drop("pair_item", "lower").withColumnRenamed("window", "item_window"))
+    matches = found.join(wanted, F.col("id").eqNullSafe(F.col("pair_id")) & (F.col("window") == F.col("item_window"))
+                         & (F.col("lower") == F.col("pair_lower")))
     runs = matches.groupBy("id", "item", "lower", "total").agg(
         F.collect_list(F.struct("place", "item_place", "values", "item_values")).alias("matches"))
 

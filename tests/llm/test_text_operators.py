@@ -223,6 +223,37 @@ def test_benchmark_items_are_found_with_other_parameters(spark):
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(1, 9), (2, 9), (7, 9), (8, 9)]
 
 
+def test_leaks_of_items_with_a_common_phrase_equal_a_plain_search(spark):
+    draw, phrase = random.Random(8), "answer the next question in one short line"
+    items = [(at, f"{phrase} {prose(100 + at, 12)} 7 km {prose(200 + at, 6)}") for at in range(30)]
+    docs = [(None, f"{prose(1, 20)} {items[3][1]}")]
+    for at in range(120):
+        words = items[at % 30][1].replace("7", str(at)).split()
+        for place in draw.sample(range(len(words)), at % 4):
+            words[place] = "edited"
+        docs.append((at, f"{prose(at, 20)} {phrase} {prose(at + 1, 5)} {' '.join(words)}"))
+    settings = decontamination.Settings()
+
+    def plain(text, item):
+        best = 0
+        for lower in (1, 2):
+            (words, *codes), (item_words, *item_codes) = (decontamination.template(one.encode()) for one in (text, item))
+            codes, item_codes = codes[lower - 1], item_codes[lower - 1]
+            own, of_item = (list(zip(*decontamination.template_windows(one, settings))) for one in (codes, item_codes))
+            values = lambda words, codes, place: [words[at].decode() for at in range(place, place + 5) if codes[at] <= decontamination.UNIT]
+            matches = [{"place": place, "item_place": item_place, "values": values(words, codes, place),
+                        "item_values": values(item_words, item_codes, item_place)}
+                       for place, window in own for item_place, item_window in of_item if window == item_window]
+            best = max(best, decontamination.longest_run(matches) / len(of_item))
+        return best
+
+    expected = {(id, item_id): share for id, text in docs for item_id, item in items if (share := plain(text, item)) >= settings.share}
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text",
+                                       spark.createDataFrame(items, "item_id long, text string"), "item_id", "text")
+    assert {(row.doc_id, row.item_id): row.share for row in found.collect()} == pytest.approx(expected)
+    assert 30 < len(expected) < 121
+
+
 def test_short_and_numeric_benchmark_items_are_found_inside_documents(spark):
     items = [(1, "Compute 345 * 12 - 78 / 3"), (2, "Name three primes"), (3, "")]
     docs = [(1, f"{prose(1, 30)}. Compute 345 * 12 - 78 / 3. {prose(2, 30)}"), (2, f"{prose(3, 30)} name three primes!"),
