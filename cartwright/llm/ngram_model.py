@@ -8,7 +8,7 @@ a worker holds only the pages of the model that its texts touch.
 
 Words are the runs between white space, A-Z lower-cased. A text also starts with start marks,
 which are only ever context, and ends with an end token, which is predicted like a word. Frequent
-words have short numbers, which compress well; all others are told apart by 48 bits of their hash.
+words have short numbers, which compress well; all others are told apart by 52 bits of their hash.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ NUMBERED, SAMPLE_BYTES = 1 << 18, 32 << 20
 #: What is known of a sequence: how often it occurs, behind how many different words, the sum of
 #: the counts of the sequences that are one word longer, and how many of those count 1, 2 and more.
 OCCURS, PRECEDED, TOTAL, ONCE, TWICE, MORE = range(6)
-_IDS = 48
+_IDS = 52
 _ROWS = "bucket int, grams binary, known binary, sums array<bigint>"
 
 
@@ -86,6 +86,9 @@ def sequences(ids: np.ndarray, length: int) -> np.ndarray:
 def sequence_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
     """A hash for each sequence, its bucket in the upper 20 bits.
 
+    The others are the lower ones of the hash, as the upper ones already decide on the bucket: so the
+    more buckets a larger model has, the more sequences are told apart.
+
     The bucket follows the last word but one, so that most of what is summed for the next shorter
     sequences meets in one place, save for the most frequent words, as many as there are buckets,
     and start marks: their many sequences go to all buckets.
@@ -97,7 +100,7 @@ def sequence_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
     if len(grams) > 1:
         place = np.where(grams[-2] <= END + buckets, key, mix(grams[-2]))
     bucket = ((place >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    return bucket << np.uint64(44) | key >> np.uint64(20)
+    return bucket << np.uint64(44) | key & np.uint64((1 << 44) - 1)
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -92,3 +92,10 @@ def test_few_files_stay_open(spark, monkeypatch):
     before = len(os.listdir("/proc/self/fd"))
     model.score([ngram_model.token_ids(text.encode(), model.order) for text in texts])
     assert len(os.listdir(model.folder)) > 200 and len(os.listdir("/proc/self/fd")) <= before + ngram_model.OPEN_FILES
+
+
+def test_different_words_of_a_large_model_have_different_keys():
+    words = b"w10549041 w7401647 w3903461 w8525581 w7509331 w10005119 w4493121 w13806643"  # alike in the upper bits of their keys
+    ids = ngram_model.token_ids(words, 1)[:-1]
+    for buckets in (1, 60, 5000):
+        assert len(set(ngram_model.sequence_keys(ids[None], buckets).tolist())) == 8
