@@ -17,6 +17,7 @@ from cartwright.functions.calendar import utc_date, utc_month
 from cartwright.functions.money import money, money_sum
 from cartwright.operators.aggregates import order_totals, revenue_by_product
 from cartwright.operators.running import in_ranges, running_totals
+from cartwright.operators.tasks import spread
 from cartwright.plans.reports import products_bought_together
 from cartwright.schemas import CUSTOMERS, MONEY
 from cartwright.session import scratch_path, written
@@ -142,23 +143,37 @@ def product_recommendations(orders: DataFrame, items: DataFrame, products: DataF
     bought = (items.select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"))
               .join(products.select("product_id"), "product_id").join(orders.select("order_id", F.col("order_customer_id").alias("customer_id")), "order_id"))
     bought = written(bought.where("customer_id is not null").select("customer_id", "product_id").distinct(), "bought")
-    pairs = products_bought_together(items, min_support)
+    # There are at most so many frequent pairs as an order's products and min_support allow, however large the tables are.
+    pairs = written(products_bought_together(items, min_support), "pairs")
     both = pairs.select(F.inline(F.array(F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders"),
                                          F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders"))))
-    held = items.groupBy(F.col("order_item_product_id").alias("product_id")).agg(F.count_distinct("order_item_order_id").alias("held"))
+    held = (items.select(F.col("order_item_product_id").alias("product_id"), "order_item_order_id")
+            .join(F.broadcast(both.select("product_id").distinct()), "product_id", "left_semi")
+            .groupBy("product_id").agg(F.count_distinct("order_item_order_id").alias("held")))
     closest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("orders").desc(), "other"))
-    near = written(both.withColumn("place", closest).where(F.col("place") <= related).join(held, "product_id")
-                   .select("product_id", "other", (F.col("orders") / F.col("held")).alias("score")), "related-products")
-    likely = (bought.join(near, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("score").alias("score")))
+    near = (both.withColumn("place", closest).where(F.col("place") <= related).join(held, "product_id")
+            .join(products.select(F.col("product_id").alias("other")), "other", "left_semi")
+            .select("product_id", F.struct(F.col("other").alias("product_id"), (F.col("orders") / F.col("held")).alias("score"), F.lit(False).alias("had")).alias("offer")))
     popular = [row.product_id for row in bought.groupBy("product_id").count().orderBy(F.col("count").desc(), "product_id").limit(10 * count).collect()]
+    sellers = F.array(*map(F.lit, popular)).cast("array<bigint>")
+    # Only these products are ever offered. Each says of its buyers that they have it, and what else is likely.
+    own = (both.select("product_id").union(bought.sparkSession.range(1).select(F.explode(sellers))).distinct()
+           .select("product_id", F.struct("product_id", F.lit(0.0).alias("score"), F.lit(True).alias("had")).alias("offer")))
+    says = written(own.union(near).groupBy("product_id").agg(F.collect_list("offer").alias("offers")), "related-products")
+    offers = (spread(bought.join(F.broadcast(says.select("product_id")), "product_id", "left_semi"), bought.count(), "customer_id")
+              .join(F.broadcast(says), "product_id").select("customer_id", F.inline("offers"))
+              .groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"), F.bool_or("had").alias("had")))
+    best = F.array_sort(F.collect_list(F.when(~F.col("had"), F.struct((-F.col("score")).alias("below"), "product_id"))))
+    known = offers.groupBy("customer_id").agg(F.slice(best, 1, count).alias("likely"), F.collect_set(
+        F.when(F.col("had") & F.array_contains(sellers, F.col("product_id")), F.col("product_id"))).alias("had"))
     customers = orders.select(F.col("order_customer_id").alias("customer_id")).where("customer_id is not null").distinct()
-    sellers = customers.select("customer_id", F.posexplode(F.array(*map(F.lit, popular)).cast("array<bigint>")).alias("at", "product_id"))
-    offers = likely.join(products.select("product_id"), "product_id").select("customer_id", "product_id", "score").union(
-        sellers.select("customer_id", "product_id", -(F.col("at") + 1.0)))
-    fresh = (offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
-             .join(bought, ["customer_id", "product_id"], "left_anti"))
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id"))
-    return fresh.withColumn("rank", place).where(F.col("rank") <= count).select("customer_id", "rank", "product_id", "score")
+    taken = F.concat(F.coalesce("had", F.array().cast("array<bigint>")), F.coalesce("likely.product_id", F.array().cast("array<bigint>")))
+    ranked = F.transform(sellers, lambda product, at: F.struct((at + 1.0).cast("double").alias("below"), product.alias("product_id")))
+    filling = F.filter(ranked, lambda seller: ~F.array_contains(F.col("taken"), seller["product_id"]))
+    offered = F.slice(F.concat(F.coalesce("likely", F.filter(ranked, lambda _: F.lit(False))), filling), 1, count)
+    return (customers.join(known, "customer_id", "left").withColumn("taken", taken)
+            .select("customer_id", F.posexplode(offered).alias("at", "offer"))
+            .select("customer_id", (F.col("at") + 1).alias("rank"), "offer.product_id", (-F.col("offer.below")).alias("score")))
 
 
 def revenue_trend(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from cartwright.plans import analyses
 from cartwright.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartwright.sources.files import read_tables
 from tests.rows import categories, customers, departments, order_items, orders, products, utc
+from tests.test_plans import plan
 
 
 def rows(df):
@@ -126,3 +127,9 @@ def test_recommendations_are_known_products_not_yet_bought(spark, count):
     for row in analyses.product_recommendations(placed, lines, goods, count).orderBy("customer_id", "rank").collect():
         found.setdefault(row.customer_id, []).append(row.product_id)
     assert found == {customer: wanted[:count] for customer, wanted in {1: [3], 2: [3], 3: [2, 3], 4: [1, 2], 5: [1, 2, 3]}.items()}
+
+
+def test_recommendations_rank_no_best_sellers_for_each_customer(spark):
+    """Best-sellers only fill gaps: sorting them all for each customer takes many times the purchases."""
+    found = analyses.product_recommendations(orders(spark), order_items(spark), products(spark))
+    assert not any(node in plan(found) for node in ("Window", "LeftAnti"))
