@@ -102,8 +102,9 @@ def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
                   .select(F.col("product_id").alias("order_item_product_id"), "department_id"))
     of_order = (orders.join(customers.select(F.col("customer_id").alias("order_customer_id"), "customer_state"), "order_customer_id", "left")
                 .select("order_id", utc_month("order_date").alias("order_month"), "customer_state"))
-    sold = (items.select(F.col("order_item_order_id").alias("order_id"), "order_item_product_id", "order_item_subtotal")
-            .join(of_product, "order_item_product_id", "left").groupBy("order_id", "department_id").agg(money_sum("order_item_subtotal").alias("revenue")))
+    lines = (items.select(F.col("order_item_order_id").alias("order_id"), "order_item_product_id", "order_item_subtotal")
+             .join(of_product, "order_item_product_id", "left").select("order_id", "department_id", "order_item_subtotal"))
+    sold = spread(lines, items.count(), "order_id").groupBy("order_id", "department_id").agg(money_sum("order_item_subtotal").alias("revenue"))
     first = F.row_number().over(Window.partitionBy("order_id").orderBy("department_id")) == 1
     columns = ["order_month", "department_id", "customer_state"]
     finest = (sold.withColumn("first", first).join(of_order, "order_id", "left").groupBy(*columns)
