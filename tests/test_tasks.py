@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from cartwright.operators import tasks
-from cartwright.plans import analyses
+from cartwright.plans import analyses, reports
 from tests.rows import categories, customers, departments, order_items, orders, products
 from tests.test_plans import plan
 
 QUERIES = {
     "sales_cube": lambda spark: analyses.sales_cube(order_items(spark), orders(spark), customers(spark), products(spark),
                                                     categories(spark), departments(spark)),
+    "product_buyers": lambda spark: reports.product_buyers(order_items(spark), orders(spark)),
 }
 
 
@@ -26,7 +27,8 @@ def test_a_task_has_a_bounded_share_of_the_rows(spark, monkeypatch):
 @pytest.mark.parametrize("name", QUERIES)
 def test_more_lines_give_more_tasks_and_the_same_rows(spark, monkeypatch, name):
     plans = []
-    monkeypatch.setattr(analyses, "spread", lambda rows, count, *by: plans.append(plan(dealt := tasks.spread(rows, count, *by))) or dealt)
+    for module in (analyses, reports):
+        monkeypatch.setattr(module, "spread", lambda rows, count, *by: plans.append(plan(dealt := tasks.spread(rows, count, *by))) or dealt)
     few = sorted(map(repr, QUERIES[name](spark).collect()))
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     monkeypatch.setattr(tasks, "TASK_ROWS", 1)
