@@ -230,7 +230,8 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     A score tells in which fifth of all customers the value lies; equal values have equal scores.
     """
-    totals = orders.where(F.col("order_customer_id").isNotNull()).join(order_totals(items), "order_id", "left")
+    lines = spread(items.select("order_item_order_id", "order_item_subtotal"), items.count(), "order_item_order_id")
+    totals = orders.where(F.col("order_customer_id").isNotNull()).join(order_totals(lines), "order_id", "left")
     customers = written(totals.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
         F.max("order_date").alias("last_order"), F.count("*").alias("orders"),
         F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY).alias("spend")), "customers")

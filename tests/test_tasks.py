@@ -13,6 +13,7 @@ QUERIES = {
     "sales_cube": lambda spark: analyses.sales_cube(order_items(spark), orders(spark), customers(spark), products(spark),
                                                     categories(spark), departments(spark)),
     "product_buyers": lambda spark: reports.product_buyers(order_items(spark), orders(spark)),
+    "customer_rfm_segments": lambda spark: analyses.customer_rfm_segments(orders(spark), order_items(spark)),
 }
 
 
