@@ -43,6 +43,8 @@ NUMBERED, SAMPLE_BYTES = 1 << 18, 32 << 20
 #: What is known of a sequence: how often it occurs, behind how many different words, the sum of
 #: the counts of the sequences that are one word longer, and how many of those count 1, 2 and more.
 OCCURS, PRECEDED, TOTAL, ONCE, TWICE, MORE = range(6)
+#: The first number of a row of a saved file that doesn't fit into half a byte with the others.
+RARE = 15
 _IDS = 52
 _ROWS = "bucket int, grams binary, known binary, sums array<bigint>"
 
@@ -120,8 +122,12 @@ def _steps(grams: np.ndarray) -> np.ndarray:
 
 def _merged(grams: np.ndarray, known: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys, the different sequences, and the sums of what is known of each."""
-    keys, at, which = np.unique(sequence_keys(grams, buckets), return_index=True, return_inverse=True)
-    return keys, grams[:, at], np.stack([np.bincount(which, column, len(keys)).astype(np.uint64) for column in known])
+    keys = sequence_keys(grams, buckets)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    sums = np.stack([np.add.reduceat(column[order], first) for column in known]) if len(keys) else known
+    return keys[first], grams[:, order[first]], sums
 
 
 def _dealt(grams: np.ndarray, known: np.ndarray, buckets: int) -> list[tuple]:
@@ -148,15 +154,20 @@ def _save(folder: str, name: str, keys: np.ndarray, known: np.ndarray) -> None:
 
     Of a key's 44 bits the lower 32 are kept, beside an index of where each value of the upper 12
     begins. Most sequences share what is known of them with many others, so each has the number of
-    a row in a table of the different ones.
+    a row in a table of the different ones, the most shared first. Two such numbers fill a byte; the few
+    from ``RARE`` on stand apart, with their places.
     """
     alike = known[0]
     for column in known[1:]:
         alike = mix(alike) + column
-    _, first, row = np.unique(alike, return_index=True, return_inverse=True)
+    _, first, row, shared = np.unique(alike, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-shared)
+    first, row = first[order], np.argsort(order)[row]
+    rare = np.flatnonzero(row >= RARE)
+    short = np.pad(np.minimum(row, RARE).astype(np.uint8), (0, len(row) % 2))
     upper = (keys >> np.uint64(32)) & np.uint64(0xFFF)
     arrays = [np.searchsorted(upper, np.arange(4097, dtype=np.uint64)), keys.astype(np.uint32),
-              row.astype(np.min_scalar_type(len(first))), *known[:, first]]
+              short[::2] | short[1::2] << 4, rare.astype(np.uint32), row[rare].astype(np.uint32), *known[:, first]]
     batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(array)], pa.array(array)) for array in arrays],
                             [str(at) for at in range(len(arrays))])
     part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
@@ -178,6 +189,14 @@ def _find(keys: np.ndarray, starts: np.ndarray, lower: np.ndarray) -> tuple[np.n
     return at, (low < ends) & (lower[at] == wanted)
 
 
+def _rows(at: np.ndarray, short: np.ndarray, places: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The numbers of the rows that hold what is known of the sequences at these places of a saved file."""
+    found = (short[at >> 1] >> (at & 1) * 4 & RARE).astype(np.int64)
+    apart = found == RARE
+    found[apart] = rare[np.searchsorted(places, at[apart].astype(places.dtype))]
+    return found
+
+
 def _merge(table: pa.Table, length: int, order: int, folder: str, buckets: int) -> pa.Table:
     """Write one bucket's sequences of ``length`` words, and return what they say of shorter ones.
 
@@ -245,8 +264,8 @@ class NgramModel:
         for start, end in zip(starts, [*starts[1:], len(keys)]):
             if columns := _mapped(self.folder, f"{length}-{bucket[start]}"):
                 at, has = _find(keys[start:end], *columns[:2])
-                found = columns[2][at[has]]
-                for row, column in zip(out, columns[3:]):
+                found = _rows(at[has], *columns[2:5])
+                for row, column in zip(out, columns[5:]):
                     row[start:end][has] = column[found]
         return out[:, which]
 

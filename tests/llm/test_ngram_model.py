@@ -99,3 +99,13 @@ def test_different_words_of_a_large_model_have_different_keys():
     ids = ngram_model.token_ids(words, 1)[:-1]
     for buckets in (1, 60, 5000):
         assert len(set(ngram_model.sequence_keys(ids[None], buckets).tolist())) == 8
+
+
+def test_a_saved_sequence_takes_less_than_five_bytes(tmp_path):
+    keys = np.arange(200_001, dtype=np.uint64) << np.uint64(20)
+    counts = np.where(np.arange(len(keys)) % 50, 1 + np.arange(len(keys)) % 3, np.arange(len(keys))).astype(np.uint64)
+    ngram_model._save(str(tmp_path), "3-0", keys, counts[None])
+    starts, lower, *rows, known = ngram_model._mapped(str(tmp_path), "3-0")
+    at, has = ngram_model._find(keys, starts, lower)
+    assert has.all() and (known[ngram_model._rows(at, *rows)] == counts).all()
+    assert os.path.getsize(tmp_path / "3-0") < 5 * len(keys)
