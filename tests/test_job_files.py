@@ -10,10 +10,10 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from cartwright.plans.exports import JOBS, run_job
+from cartwright.plans.exports import JOBS, run_job, sales_facts
 from cartwright.plans.io import Input
 from cartwright.sinks import files as sinks
-from tests.rows import customers, order_items, orders, products
+from tests.rows import categories, customers, departments, order_items, orders, products
 
 
 def parts(folder: str) -> list[str]:
@@ -106,6 +106,14 @@ def test_partition_folders_per_state(spark, scratch):
                for f in glob.glob(f"{scratch}/out/customer_state=*"))
 
 
+def test_sales_facts_remove_copies_where_lines_meet_orders(spark):
+    lines = order_items(spark)
+    facts = sales_facts(lines.union(lines), orders(spark), customers(spark), products(spark), categories(spark), departments(spark))
+    assert facts.count() == facts.select("order_item_id").distinct().count() == lines.select("order_item_id").distinct().count()
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(order_item_id" not in plan
+
+
 def test_gzip_parquet_and_fail_if_exists(spark, scratch):
     src = f"{scratch}/orders-csv"
     sinks.write_csv(orders(spark), src)
